@@ -178,7 +178,7 @@ def _filtered_edges(g: Geoms, other: Geoms, pad: float):
     return owner, e, _offsets(count)[:-1], count
 
 
-def _classify(px, py, probe_pair, other: Geoms, f_start, f_count, ox, oy, want_dist):
+def _classify(px, py, probe_pair, other: Geoms, f_edge, f_start, f_count, ox, oy, want_dist):
     """Status of probe points against the other geometry of their pair.
 
     Returns (status, distance): status 2 interior, 1 boundary, 0 exterior;
@@ -193,7 +193,8 @@ def _classify(px, py, probe_pair, other: Geoms, f_start, f_count, ox, oy, want_d
     # against edges (lines and polygons)
     sel = np.nonzero(dim >= 1)[0]
     if len(sel):
-        own, ei = ranges(f_start[probe_pair[sel]], f_count[probe_pair[sel]])
+        own, pos = ranges(f_start[probe_pair[sel]], f_count[probe_pair[sel]])
+        ei = f_edge[pos]
         q = sel[own]
         pp = probe_pair[q]
         x0 = other.ex0[ei] - ox[pp]
@@ -318,9 +319,9 @@ def relate_geoms(A: Geoms, B: Geoms, max_distance: float | None = None) -> dict:
 
     # probe points of each side against the other side
     pa_own, pax, pay = _probes(A)
-    st_a, d_a = _classify(pax, pay, pa_own, B, fb_start, fb_cnt, ox, oy, want_dist)
+    st_a, d_a = _classify(pax, pay, pa_own, B, fb_e, fb_start, fb_cnt, ox, oy, want_dist)
     pb_own, pbx, pby = _probes(B)
-    st_b, d_b = _classify(pbx, pby, pb_own, A, fa_start, fa_cnt, ox, oy, want_dist)
+    st_b, d_b = _classify(pbx, pby, pb_own, A, fa_e, fa_start, fa_cnt, ox, oy, want_dist)
 
     def counts(owner, st):
         return (np.bincount(owner, weights=st == 2, minlength=P),

@@ -29,7 +29,7 @@ KINDS = (
     "GEOMETRYCOLLECTION",
 )
 
-_NUM = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
+_NUM = r"[-+]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][-+]?\d+)?"
 _COORD_RUN = re.compile(rf"\s*{_NUM}\s+{_NUM}\s*(?:,\s*{_NUM}\s+{_NUM}\s*)*")
 _TOKENS = re.compile(r"\(|\)|[^()]+")
 _WORD = re.compile(r"[A-Za-z]+")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators are tuned for; callers may override any of them.
@@ -26,6 +27,47 @@ def build_session(master: str = "local[*]", app: str = "tilewise", **conf) -> Sp
     return b.getOrCreate()
 
 
+_SHIPPED: set = set()
+
+
+def ensure_workers(spark: SparkSession) -> None:
+    """Once per Spark context, ship this package unless it is installed.
+
+    A package imported from a source tree (not an installed distribution)
+    is zipped and added to the session so that executors can import it.
+    """
+    key = id(spark.sparkContext)
+    if key in _SHIPPED:
+        return
+    _SHIPPED.add(key)
+    import importlib.metadata
+
+    try:
+        importlib.metadata.distribution("tilewise")
+    except importlib.metadata.PackageNotFoundError:
+        ship_package(spark)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers that lack it.
+
+    On a cluster the package is normally installed on every node or passed
+    with ``--py-files``; this adds a zip of the installed package to the
+    session when the workers cannot see it.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    import tilewise
+
+    pkg = os.path.dirname(os.path.abspath(tilewise.__file__))
+    out = tempfile.mkdtemp(prefix="tilewise-pkg-")
+    zpath = shutil.make_archive(os.path.join(out, "tilewise"), "zip",
+                                root_dir=os.path.dirname(pkg), base_dir="tilewise")
+    spark.sparkContext.addPyFile(zpath)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -45,9 +87,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
     Cuts the lineage (iterative jobs) and survives the loss of executors,
-    unlike a cache.
+    unlike a cache.  Without a configured checkpoint folder the rows are
+    cached instead (memory and disk; lost blocks are recomputed).
     """
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/tilewise-{name}-{uuid.uuid4().hex}"
+    try:
+        root = checkpoint_root(spark)
+    except RuntimeError:
+        out = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out.count()
+        return out
+    path = f"{root}/tilewise-{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

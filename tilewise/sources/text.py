@@ -86,3 +86,33 @@ def parse_case_list(case_list: DataFrame) -> DataFrame:
             .select(first.alias("case_id"))
             .where((F.col("case_id") != "") & (F.col("case_id") != "case_id"))
             .distinct())
+
+
+# DuckDB statements stating what the scans return, over a view named
+# ``seg_lines`` (used by the tests to check the Spark scans).
+SCAN_WKT_SQL = r"""
+SELECT line_id, algo, case_id,
+       split_part(l, chr(9), 1) AS id,
+       CASE WHEN strpos(l, chr(9)) = 0 THEN NULL
+            ELSE regexp_replace(split_part(l, chr(9), 2), '^\s+|\s+$', '', 'g') END AS wkt
+FROM (SELECT *, regexp_replace(line, '\r$', '') AS l FROM seg_lines)
+WHERE NOT regexp_matches(l, '^\s*$')
+"""
+
+SCAN_WKT_NO_ID_SQL = r"""
+SELECT line_id, algo, case_id, CAST(NULL AS VARCHAR) AS id,
+       CASE WHEN strpos(l, chr(9)) = 0 THEN NULL
+            ELSE regexp_replace(split_part(l, chr(9), 2), '^\s+|\s+$', '', 'g') END AS wkt
+FROM (SELECT *, regexp_replace(line, '\r$', '') AS l FROM seg_lines)
+WHERE NOT regexp_matches(l, '^\s*$')
+"""
+
+SCAN_CATALOG_SQL = r"""
+SELECT line_id, algo, case_id,
+       split_part(l, chr(9), 1) AS id,
+       CASE WHEN strpos(l, chr(9)) = 0 THEN NULL
+            ELSE regexp_replace(split_part(l, chr(9), 2), '^\s+|\s+$', '', 'g') END AS wkt
+FROM (SELECT *, regexp_replace(line, '\r$', '') AS l FROM seg_lines
+      WHERE algo IN ('wshed-v1', 'unet-v2'))
+WHERE NOT regexp_matches(l, '^\s*$')
+"""
