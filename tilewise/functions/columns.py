@@ -10,10 +10,10 @@ from pyspark.sql import types as T
 # the code of every ring (0 point, 1 line path, 2 polygon shell, 3 hole).
 GEOM = T.StructType([
     T.StructField("kind", T.StringType()),
-    T.StructField("xs", T.ArrayType(T.DoubleType(), False)),
-    T.StructField("ys", T.ArrayType(T.DoubleType(), False)),
-    T.StructField("rlen", T.ArrayType(T.IntegerType(), False)),
-    T.StructField("rcode", T.ArrayType(T.IntegerType(), False)),
+    T.StructField("xs", T.ArrayType(T.DoubleType())),
+    T.StructField("ys", T.ArrayType(T.DoubleType())),
+    T.StructField("rlen", T.ArrayType(T.IntegerType())),
+    T.StructField("rcode", T.ArrayType(T.IntegerType())),
 ])
 
 ENVELOPE = ("xmin", "ymin", "xmax", "ymax")

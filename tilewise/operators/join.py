@@ -224,7 +224,7 @@ def relate_pairs(pairs: DataFrame, max_distance: float | None = None) -> DataFra
     return pairs.mapInArrow(_relate_fn(max_distance), schema)
 
 
-def spatial_join(left: DataFrame, right: DataFrame, predicate: str = "intersects",
+def spatial_join(left: DataFrame, right: DataFrame, predicate: str | None = "intersects",
                  distance: float | None = None, by: Sequence[str] = ("case_id",),
                  keep: Sequence[str] = ("line_id", "id"), stats: dict | None = None,
                  with_facts: bool = False) -> DataFrame:
@@ -234,9 +234,11 @@ def spatial_join(left: DataFrame, right: DataFrame, predicate: str = "intersects
     Objects need ``geom`` and envelope columns.  Output: the ``by``
     columns, ``left_<c>`` and ``right_<c>`` for ``c`` in ``keep``, the
     three areas and, for ``dwithin``, the ``distance``.  ``disjoint`` only
-    sees pairs whose envelopes meet.
+    sees pairs whose envelopes meet.  With ``predicate=None`` every pair
+    whose envelopes meet is returned with its fact columns, so that one
+    join can serve several predicates.
     """
-    p = check_predicate(predicate)
+    p = check_predicate(predicate) if predicate is not None else None
     if p == "dwithin":
         if distance is None or distance < 0:
             raise ValueError("dwithin needs a distance >= 0")
@@ -248,8 +250,10 @@ def spatial_join(left: DataFrame, right: DataFrame, predicate: str = "intersects
                         *[F.col(f"l_{c}").alias(f"left_{c}") for c in keep],
                         *[F.col(f"r_{c}").alias(f"right_{c}") for c in keep],
                         "l_geom", "r_geom")
-    facts = relate_pairs(pairs, distance).where(predicate_column(p))
-    if with_facts:
+    facts = relate_pairs(pairs, distance)
+    if p is not None:
+        facts = facts.where(predicate_column(p))
+    if with_facts or p is None:
         return facts
     out = [*by, *[f"left_{c}" for c in keep], *[f"right_{c}" for c in keep],
            "left_area", "right_area", "intersection_area"]

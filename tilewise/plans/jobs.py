@@ -14,7 +14,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilewise.operators import clean, extent, heatmap, join, tiling
+from tilewise.operators import clean, extent, heatmap, join, knn, tiling
+from tilewise.operators import range as rng
+from tilewise.plans import agreement
 from tilewise.sources import text
 from tilewise.sources.tables import read_table
 
@@ -238,3 +240,130 @@ def heatmap_ranked(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RI
     return (heatmap.heatmap_ranked(filled)
             .select("case_id", "rank", "tile_id", "xmin", "ymin", "xmax", "ymax", "value")
             .orderBy("case_id", "rank"))
+
+
+# ---------------------------------------------------------------------------
+# several predicates, projections and dataset pairs
+# ---------------------------------------------------------------------------
+
+PREPARED = ("intersects", "touches", "overlaps", "contains", "within", "equals")
+
+
+def join_prepared(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIGHT,
+                  predicates: Sequence[str] = PREPARED) -> DataFrame:
+    """One scan, one grid and one exact test serve all the predicates."""
+    preds = [join.check_predicate(p) for p in predicates]
+    if "dwithin" in preds:
+        raise ValueError("dwithin needs a distance; use join_dwithin")
+    _, L, R = _sides(spark, root, left_algo, right_algo)
+    facts = join.spatial_join(L, R, None, keep=("line_id",))
+    hits = F.filter(F.array(*[F.when(join.predicate_column(p), F.lit(p)) for p in dict.fromkeys(preds)]),
+                    lambda x: x.isNotNull())
+    return facts.select(F.explode(hits).alias("predicate"), "case_id", "left_line_id", "right_line_id")
+
+
+SCAN_FIELDS = text.SCAN_COLUMNS
+
+
+def join_project(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIGHT,
+                 left_fields: Sequence[str] = ("id", "wkt"), right_fields: Sequence[str] = ("id",)) -> DataFrame:
+    """Intersecting pairs with only the chosen scanned fields of each side."""
+    lf = list(left_fields) or list(SCAN_FIELDS)
+    rf = list(right_fields) or list(SCAN_FIELDS)
+    bad = [f for f in lf + rf if f not in SCAN_FIELDS]
+    if bad:
+        raise ValueError(f"unknown fields {bad}; expected names of {SCAN_FIELDS}")
+    keep = list(dict.fromkeys(["line_id", *lf, *rf]))
+    out = _join(spark, root, left_algo, right_algo, "intersects", keep=keep)
+    return out.select("case_id", "left_line_id", "right_line_id",
+                      *[f"left_{f}" for f in lf], *[f"right_{f}" for f in rf])
+
+
+def join_all_pairs(spark: SparkSession, root: str,
+                   algos: Sequence[str] = ("wshed-v1", "unet-v2", "unet-v3")) -> DataFrame:
+    """Intersecting pairs of every dataset pair i < j, labelled, concatenated."""
+    names = list(dict.fromkeys(algos))
+    objs = load_objects(spark, root, names)
+    parts = []
+    for i in range(len(names)):
+        for j in range(i + 1, len(names)):
+            a, b = names[i], names[j]
+            pj = join.spatial_join(objs.where(F.col("algo") == a), objs.where(F.col("algo") == b),
+                                   "intersects", keep=("line_id",))
+            parts.append(pj.select(F.lit(a).alias("left_algo"), F.lit(b).alias("right_algo"),
+                                   "case_id", "left_line_id", "right_line_id"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# ---------------------------------------------------------------------------
+# nearest neighbours and ranges
+# ---------------------------------------------------------------------------
+
+def knn_bounded(spark: SparkSession, root: str, left_algo="nucdet-v1", right_algo=LEFT,
+                k: int = 3, limit: float = 20.0) -> DataFrame:
+    _, L, R = _sides(spark, root, left_algo, right_algo)
+    return knn.knn_bounded(L, R, k, limit)
+
+
+def knn_join(spark: SparkSession, root: str, left_algo="nucdet-v1", right_algo=LEFT, k: int = 5) -> DataFrame:
+    _, L, R = _sides(spark, root, left_algo, right_algo)
+    return knn.knn_join(L, R, k)
+
+
+def knn_self(spark: SparkSession, root: str, algo="nucdet-v1", k: int = 5) -> DataFrame:
+    objs = load_objects(spark, root, [algo])
+    return knn.knn_join(objs, objs, k, exclude_self=True)
+
+
+def range_query_window(spark: SparkSession, root: str, algo=RIGHT, case_id="SL-0000417-01-DX1",
+                       window=(1000.0, 1000.0, 3000.0, 3000.0), predicate="intersects") -> DataFrame:
+    objs = load_objects(spark, root, [algo]).where(F.col("case_id") == case_id)
+    return rng.range_query_window(objs, *window, predicate=predicate)
+
+
+def range_query_rois(spark: SparkSession, root: str, algo=RIGHT) -> DataFrame:
+    return rng.objects_in_rois(read_table(spark, root, "rois"), load_objects(spark, root, [algo]))
+
+
+def nuclei_per_region(spark: SparkSession, root: str, region_algo="tissue-v1", algo=RIGHT) -> DataFrame:
+    _, regions, nuclei = _sides(spark, root, region_algo, algo)
+    facts = join.spatial_join(regions, nuclei, "intersects", keep=("line_id",), with_facts=True)
+    return agreement.per_region_counts(regions, facts)
+
+
+# ---------------------------------------------------------------------------
+# agreement of two segmentations
+# ---------------------------------------------------------------------------
+
+def best_match_jaccard(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIGHT) -> DataFrame:
+    _, L, R = _sides(spark, root, left_algo, right_algo)
+    scored = heatmap.pair_scores(join.spatial_join(L, R, "intersects", keep=("line_id",)))
+    return agreement.best_match(L, scored)
+
+
+def unmatched_objects(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIGHT) -> DataFrame:
+    _, L, R = _sides(spark, root, left_algo, right_algo)
+    pairs = join.spatial_join(L, R, "intersects", keep=("line_id",))
+    return agreement.unmatched(L, R, pairs)
+
+
+def algo_agreement_summary(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIGHT) -> DataFrame:
+    _, L, R = _sides(spark, root, left_algo, right_algo)
+    scored = heatmap.pair_scores(join.spatial_join(L, R, "intersects", keep=("line_id",)))
+    return agreement.agreement_summary(L, R, scored)
+
+
+def roi_agreement(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIGHT) -> DataFrame:
+    _, L, R = _sides(spark, root, left_algo, right_algo)
+    scored = heatmap.pair_scores(join.spatial_join(L, R, "intersects", keep=("line_id",)))
+    return agreement.roi_agreement(read_table(spark, root, "rois"), L, scored)
+
+
+def catalog_coverage(spark: SparkSession, root: str, algos: Sequence[str] = (LEFT, RIGHT)) -> DataFrame:
+    names = list(dict.fromkeys(algos))
+    cases = text.parse_case_list(read_table(spark, root, "case_list"))
+    parsed = clean.parse_geometries(scanned_lines(spark, root, names))
+    return agreement.catalog_coverage(cases, parsed, names)
