@@ -72,12 +72,19 @@ def measured_columns(kinds: list, parsed: list) -> dict:
     }
 
 
-def _parse_batches(batches):
+def parse_fn(column: str, checker):
+    """An Arrow batch function parsing ``column`` with ``checker``."""
+    def run(batches):
+        return _parse_batches(batches, column, checker)
+    return run
+
+
+def _parse_batches(batches, column, checker):
     for batch in batches:
-        texts = batch.column("wkt").to_pylist()
+        texts = batch.column(column).to_pylist()
         kinds, reasons, parsed = [], [], []
         for t in texts:
-            kind, rings, why = check_geometry(t)
+            kind, rings, why = checker(t)
             kinds.append(kind)
             reasons.append(why)
             parsed.append(rings)
@@ -97,7 +104,7 @@ def parse_geometries(scanned: DataFrame) -> DataFrame:
     ``n_points`` and the planar ``area``.
     """
     schema = add_fields(scanned.schema, PARSED_FIELDS)
-    return scanned.mapInArrow(_parse_batches, schema)
+    return scanned.mapInArrow(parse_fn("wkt", check_geometry), schema)
 
 
 def clean_geometries(scanned: DataFrame) -> DataFrame:

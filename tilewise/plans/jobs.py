@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tilewise.operators import clean, extent, heatmap, join, knn, tiling
 from tilewise.operators import range as rng
 from tilewise.plans import agreement
-from tilewise.sources import text
+from tilewise.sources import documents, text
+from tilewise.sources import wkb as wkbsrc
 from tilewise.sources.tables import read_table
 
 LEFT, RIGHT = "wshed-v1", "unet-v2"
@@ -367,3 +368,74 @@ def catalog_coverage(spark: SparkSession, root: str, algos: Sequence[str] = (LEF
     cases = text.parse_case_list(read_table(spark, root, "case_list"))
     parsed = clean.parse_geometries(scanned_lines(spark, root, names))
     return agreement.catalog_coverage(cases, parsed, names)
+
+
+# ---------------------------------------------------------------------------
+# binary datasets
+# ---------------------------------------------------------------------------
+
+def convert_to_wkb(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted text objects as WKB with envelope columns (see write_wkb_dataset)."""
+    objs = load_objects(spark, root)
+    return wkbsrc.encode_wkb(objs).select("line_id", "algo", "case_id", "id", "wkb",
+                                          "xmin", "ymin", "xmax", "ymax")
+
+
+def parsed_blobs(spark: SparkSession, root: str, algos: Sequence[str] | None = None) -> DataFrame:
+    blobs = read_table(spark, root, "seg_blobs")
+    if algos is not None:
+        blobs = blobs.where(F.col("algo").isin(list(dict.fromkeys(algos))))
+    return wkbsrc.parse_wkb_column(blobs).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def scan_wkb(spark: SparkSession, root: str) -> DataFrame:
+    return parsed_blobs(spark, root).select(
+        "blob_id", "algo", "case_id", "kind", "n_points", "xmin", "ymin", "xmax", "ymax", "reject_reason")
+
+
+def blob_objects(spark: SparkSession, root: str, algos: Sequence[str]) -> DataFrame:
+    """Accepted WKB records as objects identified by blob_id (as line_id)."""
+    return (clean.accepted(parsed_blobs(spark, root, algos))
+            .withColumnRenamed("blob_id", "line_id")
+            .withColumn("id", F.col("line_id").cast("string")))
+
+
+def heatmap_from_wkb(spark: SparkSession, root: str, left_algo="blobseg-a", right_algo="blobseg-b",
+                     n: int = 32) -> DataFrame:
+    objs = blob_objects(spark, root, [left_algo, right_algo])
+    L = objs.where(F.col("algo") == left_algo)
+    R = objs.where(F.col("algo") == right_algo)
+    return heatmap_of(L, R, extent.combined_extent(objs, left_algo, right_algo), n)
+
+
+def heatmap_of(L: DataFrame, R: DataFrame, ext: DataFrame, n: int = 32,
+               predicate: str = "intersects") -> DataFrame:
+    """Filled Jaccard heatmap of two object sets over their per-case grids."""
+    params = tiling.heatmap_grid_params(ext, n)
+    pairs = heatmap.pair_scores(join.spatial_join(L, R, predicate, keep=PAIR_KEYS))
+    tagged = heatmap.join_by_tile(pairs, params)
+    return heatmap.heatmap_fill(params, heatmap.heatmap_mean(tagged, "jaccard"))
+
+
+# ---------------------------------------------------------------------------
+# segmentation documents
+# ---------------------------------------------------------------------------
+
+def imported_documents(spark: SparkSession, root: str, execution_id=None, case_id=None) -> DataFrame:
+    return documents.import_documents(read_table(spark, root, "seg_docs"), read_table(spark, root, "images"),
+                                      execution_id, case_id)
+
+
+def import_segmentations(spark: SparkSession, root: str, execution_id=None, case_id=None) -> DataFrame:
+    """Imported documents (catalog files are written by documents.write_catalog)."""
+    return imported_documents(spark, root, execution_id, case_id).select(*documents.IMPORT_COLUMNS)
+
+
+def heatmap_from_documents(spark: SparkSession, root: str, left_execution="run-seg-alpha-0310",
+                           right_execution="run-seg-beta-0422", n: int = 32) -> DataFrame:
+    imp = imported_documents(spark, root).where(
+        F.col("execution_id").isin(left_execution, right_execution))
+    objs = documents.as_objects(imp).persist(StorageLevel.MEMORY_AND_DISK)
+    L = objs.where(F.col("algo") == left_execution)
+    R = objs.where(F.col("algo") == right_execution)
+    return heatmap_of(L, R, extent.combined_extent(objs, left_execution, right_execution), n)
