@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tilewise.operators import clean, extent, heatmap, join, knn, tiling
 from tilewise.operators import range as rng
-from tilewise.plans import agreement
+from tilewise.plans import agreement, batch
 from tilewise.sources import documents, text
 from tilewise.sources import wkb as wkbsrc
 from tilewise.sources.tables import read_table
@@ -216,6 +216,12 @@ def _tagged_pairs(spark, root, left_algo, right_algo, n, predicate="intersects")
     return heatmap.join_by_tile(pairs, params), params
 
 
+def heatmap_tile_dice(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIGHT, n=32) -> DataFrame:
+    objs, L, R = _sides(spark, root, left_algo, right_algo)
+    ext = extent.combined_extent(objs, left_algo, right_algo)
+    return heatmap.tile_dice(L, R, tiling.heatmap_grid_params(ext, n), ext)
+
+
 def join_by_tile(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIGHT, n=32) -> DataFrame:
     tagged, _ = _tagged_pairs(spark, root, left_algo, right_algo, n)
     return tagged.select("case_id", "tile_id", "left_line_id", "right_line_id")
@@ -439,3 +445,66 @@ def heatmap_from_documents(spark: SparkSession, root: str, left_execution="run-s
     L = objs.where(F.col("algo") == left_execution)
     R = objs.where(F.col("algo") == right_execution)
     return heatmap_of(L, R, extent.combined_extent(objs, left_execution, right_execution), n)
+
+
+# ---------------------------------------------------------------------------
+# batch runs and written outputs
+# ---------------------------------------------------------------------------
+
+def listed_cases(spark: SparkSession, root: str) -> DataFrame:
+    return text.parse_case_list(read_table(spark, root, "case_list"))
+
+
+def heatmap_batch(spark: SparkSession, root: str, algos: Sequence[str] = (LEFT, RIGHT),
+                  case_ids: Sequence[str] | None = None, metric: str = "jaccard",
+                  predicate: str = "intersects", n: int = 32) -> DataFrame:
+    """Ranked heatmaps for every listed case and algorithm pair (see run_heatmap_batch)."""
+    heatmap.check_metric(metric)
+    join.check_predicate(predicate)
+    if n is None or int(n) < 2:
+        raise ValueError("the heatmap grid needs n >= 2")
+    names = list(dict.fromkeys(algos))
+    objs = load_objects(spark, root, names)
+    if case_ids is None:
+        objs = objs.join(listed_cases(spark, root), "case_id", "left_semi")
+    else:
+        objs = objs.where(F.col("case_id").isin(list(dict.fromkeys(case_ids))))
+    return batch.batch_heatmaps(objs, names, metric, predicate, n)
+
+
+def run_heatmap_batch(spark: SparkSession, root: str, out_root: str, job_id: str | None = None,
+                      **params) -> str:
+    """The command-line job: compute all heatmaps, write them, return the job folder.
+
+    Rejected lines are quarantined as Parquet under ``job_folder/_rejected``.
+    """
+    ranked = heatmap_batch(spark, root, **params)
+    job_dir = batch.write_heatmaps(ranked, out_root, job_id)
+    names = list(dict.fromkeys(params.get("algos", (LEFT, RIGHT))))
+    clean.rejected(parsed_lines(spark, root, names)).write.mode("overwrite").parquet(f"{job_dir}/_rejected")
+    return job_dir
+
+
+def write_heatmap(spark: SparkSession, root: str, out_root: str | None = None, job_id: str | None = None,
+                  left_algo=LEFT, right_algo=RIGHT, n: int = 32) -> DataFrame:
+    """Write the ranked heatmaps as TSV files and return the written lines, typed."""
+    ranked = heatmap_ranked(spark, root, left_algo, right_algo, n).select(
+        "case_id", F.lit(left_algo).alias("left_algo"), F.lit(right_algo).alias("right_algo"),
+        "rank", "tile_id", "xmin", "ymin", "xmax", "ymax", "value")
+    job_dir = batch.write_heatmaps(ranked, out_root or batch.default_output_root(spark), job_id)
+    return batch.read_heatmaps(spark, job_dir)
+
+
+def export_pairs(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIGHT,
+                 predicate: str = "intersects", size: int = 512) -> DataFrame:
+    """Pairs of a predicate join per fixed-grid tile, with both objects, areas and scores.
+
+    ``batch.export_lines`` renders these rows as the TSV records of the
+    spatial join job.
+    """
+    p = join.check_predicate(predicate)
+    objs, L, R = _sides(spark, root, left_algo, right_algo)
+    keep = ("line_id", "id", "wkt", "algo", "xmin", "ymin", "xmax", "ymax")
+    pairs = heatmap.pair_scores(join.spatial_join(L, R, p, keep=keep))
+    tiled = batch.pairs_by_fixed_tile(pairs, extent.combined_extent(objs, left_algo, right_algo), size)
+    return tiled.select(*batch.EXPORT_COLUMNS)
