@@ -20,6 +20,7 @@ from tilewise.plans import agreement, batch
 from tilewise.sources import documents, text
 from tilewise.sources import wkb as wkbsrc
 from tilewise.sources.tables import read_table
+from tilewise.streaming import documents as docstream
 
 LEFT, RIGHT = "wshed-v1", "unet-v2"
 PAIR_KEYS = ("line_id", "id", "xmin", "ymin", "xmax", "ymax")
@@ -508,3 +509,45 @@ def export_pairs(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIGH
     pairs = heatmap.pair_scores(join.spatial_join(L, R, p, keep=keep))
     tiled = batch.pairs_by_fixed_tile(pairs, extent.combined_extent(objs, left_algo, right_algo), size)
     return tiled.select(*batch.EXPORT_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# streams
+# ---------------------------------------------------------------------------
+
+def _stream_folder(spark: SparkSession, name: str) -> str:
+    import uuid
+
+    return f"{batch.checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stream_import_segmentations(spark: SparkSession, root: str, out_root: str | None = None,
+                                files_per_batch: int | None = None) -> DataFrame:
+    """Run the document import stream over everything delivered so far; return the result table."""
+    out = out_root or _stream_folder(spark, "import-stream")
+    images = read_table(spark, root, "images")
+    q = docstream.start_import(spark, f"{root.rstrip('/')}/seg_docs.parquet", images, out,
+                               f"{out}/_checkpoint", files_per_batch)
+    q.awaitTermination()
+    return docstream.imported_table(spark, out)
+
+
+def stream_heatmap_new_cases(spark: SparkSession, root: str, left_execution="run-seg-alpha-0310",
+                             right_execution="run-seg-beta-0422", n: int = 32,
+                             out_root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Import documents as they arrive and refresh the heatmap of every case a batch touches."""
+    out = out_root or _stream_folder(spark, "heatmap-stream")
+    images = read_table(spark, root, "images")
+
+    def refresh(imp, batch_id):
+        touched = (imp.where(F.col("reject_reason").isNull()
+                             & F.col("execution_id").isin(left_execution, right_execution))
+                   .select("case_id").distinct())
+        if not touched.isEmpty():
+            docstream.refresh_heatmaps(spark, out, touched, left_execution, right_execution, n)
+
+    q = docstream.start_import(spark, f"{root.rstrip('/')}/seg_docs.parquet", images, out,
+                               f"{out}/_checkpoint", files_per_batch, on_batch=refresh)
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/heatmaps").select(
+        "case_id", "tile_id", "xmin", "ymin", "xmax", "ymax", "value", "n_pairs")
