@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilewise.operators import clean, extent, heatmap, join, knn, tiling
+from tilewise.operators import adaptive, clean, extent, heatmap, join, knn, tiling
 from tilewise.operators import range as rng
 from tilewise.plans import agreement, batch
 from tilewise.sources import documents, text
@@ -551,3 +551,43 @@ def stream_heatmap_new_cases(spark: SparkSession, root: str, left_execution="run
     q.awaitTermination()
     return spark.read.parquet(f"{out}/heatmaps").select(
         "case_id", "tile_id", "xmin", "ymin", "xmax", "ymax", "value", "n_pairs")
+
+
+# ---------------------------------------------------------------------------
+# adaptive tiles over both datasets of each case
+# ---------------------------------------------------------------------------
+
+def _both(spark, root, left_algo, right_algo):
+    return load_objects(spark, root, [left_algo, right_algo])
+
+
+def tiles_strip(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIGHT, size: int = 512) -> DataFrame:
+    return adaptive.tiles_strip(_both(spark, root, left_algo, right_algo), size)
+
+
+def tiles_strip_approx(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIGHT,
+                       size: int = 512) -> DataFrame:
+    return adaptive.tiles_strip_approx(_both(spark, root, left_algo, right_algo), size)
+
+
+def tiles_str(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIGHT, size: int = 512) -> DataFrame:
+    return adaptive.tiles_str(_both(spark, root, left_algo, right_algo), size)
+
+
+def tiles_str_approx(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIGHT,
+                     size: int = 512) -> DataFrame:
+    return adaptive.tiles_str_approx(_both(spark, root, left_algo, right_algo), size)
+
+
+def tiles_quad_tree(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIGHT, size: int = 512,
+                    max_depth: int = 8) -> DataFrame:
+    return adaptive.tiles_quad_tree(_both(spark, root, left_algo, right_algo), size, max_depth)
+
+
+def tiles_binary_space(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIGHT,
+                       size: int = 512) -> DataFrame:
+    return adaptive.tiles_binary_space(_both(spark, root, left_algo, right_algo), size)
+
+
+def tiles_hilbert(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIGHT, size: int = 512) -> DataFrame:
+    return adaptive.tiles_hilbert(_both(spark, root, left_algo, right_algo), size)
