@@ -169,6 +169,15 @@ def measure(geom: pa.Array) -> dict:
     }
 
 
+def _min_into(out: np.ndarray, keys: np.ndarray, values: np.ndarray) -> None:
+    """out[k] = min(out[k], values of key k); ``keys`` must be non-decreasing."""
+    if not len(keys):
+        return
+    starts = np.r_[0, np.nonzero(np.diff(keys))[0] + 1]
+    k = keys[starts]
+    out[k] = np.minimum(out[k], np.minimum.reduceat(values, starts))
+
+
 def _filtered_edges(g: Geoms, other: Geoms, pad: float):
     """Edges of g[p] whose x range meets other[p]'s x range, for every pair p."""
     owner, e = ranges(g.eoff[:-1], np.diff(g.eoff))
@@ -212,7 +221,7 @@ def _classify(px, py, probe_pair, other: Geoms, f_edge, f_start, f_count, ox, oy
         st = np.where(n_on > 0, np.where(d2, 1, 2), np.where(d2 & (n_up % 2 == 1), 2, 0))
         status[sel] = st[sel]
         if want_dist and len(q):
-            np.minimum.at(dist, q, point_segment_distance(qx, qy, x0, y0, x1, y1))
+            _min_into(dist, q, point_segment_distance(qx, qy, x0, y0, x1, y1))
     # against points
     sel = np.nonzero(dim == 0)[0]
     if len(sel):
@@ -223,7 +232,7 @@ def _classify(px, py, probe_pair, other: Geoms, f_edge, f_start, f_count, ox, oy
         hit = np.bincount(q, weights=eq, minlength=m) > 0
         status[sel] = np.where(hit[sel], 2, 0)
         if want_dist and len(q):
-            np.minimum.at(dist, q, np.hypot(other.px[pi] - px[q], other.py[pi] - py[q]))
+            _min_into(dist, q, np.hypot(other.px[pi] - px[q], other.py[pi] - py[q]))
     return status, np.where(status > 0, 0.0, dist)
 
 
@@ -311,7 +320,7 @@ def relate_geoms(A: Geoms, B: Geoms, max_distance: float | None = None) -> dict:
             bx1, by1 = B.ex1[b_] - ox[pk], B.ey1[b_] - oy[pk]
             if want_dist:
                 d = segment_distance(ax0, ay0, ax1, ay1, bx0, by0, bx1, by1)
-                np.minimum.at(dist, pk, d)
+                _min_into(dist, pk, d)
                 hits += np.bincount(pk, weights=(d == 0), minlength=P)
             else:
                 m = segments_meet(ax0, ay0, ax1, ay1, bx0, by0, bx1, by1)
@@ -376,10 +385,8 @@ def relate_geoms(A: Geoms, B: Geoms, max_distance: float | None = None) -> dict:
         "dim_b": dB,
     }
     if want_dist:
-        if len(pa_own):
-            np.minimum.at(dist, pa_own, d_a)
-        if len(pb_own):
-            np.minimum.at(dist, pb_own, d_b)
+        np.minimum.at(dist, pa_own, d_a)
+        np.minimum.at(dist, pb_own, d_b)
         dist = np.where(out["intersects"], 0.0, dist)
         dist = np.where(empty | (dist > max_distance), np.inf, dist)
         out["distance"] = dist

@@ -32,6 +32,9 @@ KINDS = (
 _NUM = r"[-+]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][-+]?\d+)?"
 _COORD_RUN = re.compile(rf"\s*{_NUM}\s+{_NUM}\s*(?:,\s*{_NUM}\s+{_NUM}\s*)*")
 _TOKENS = re.compile(r"\(|\)|[^()]+")
+# the common shapes, parsed without the general tokenizer
+_FAST_POLYGON = re.compile(r"\s*POLYGON\s*\(\s*\(([^()]*)\)\s*\)\s*", re.IGNORECASE)
+_FAST_POINT = re.compile(r"\s*POINT\s*\(([^()]*)\)\s*", re.IGNORECASE)
 _WORD = re.compile(r"[A-Za-z]+")
 
 
@@ -168,10 +171,21 @@ class _Parser:
 
 def parse_wkt(text: str) -> tuple[str, list]:
     """Parse well-known text; raise :class:`WktError` when it is not WKT."""
-    p = _Parser(_tokenize(text))
-    kind, rings = p.geometry()
-    if p.peek() is not None:
-        raise WktError("trailing text")
+    m = _FAST_POLYGON.fullmatch(text)
+    if m:
+        kind, rings = "POLYGON", [(SHELL, *_coords(m.group(1)))]
+    else:
+        m = _FAST_POINT.fullmatch(text)
+        if m:
+            xs, ys = _coords(m.group(1))
+            if len(xs) != 1:
+                raise WktError("a point has one coordinate")
+            kind, rings = "POINT", [(POINT, xs, ys)]
+        else:
+            p = _Parser(_tokenize(text))
+            kind, rings = p.geometry()
+            if p.peek() is not None:
+                raise WktError("trailing text")
     for _, xs, _ in rings:
         if len(xs) == 0:
             raise WktError("empty run")
@@ -218,12 +232,8 @@ def ring_is_valid(xs: np.ndarray, ys: np.ndarray) -> bool:
     return not bool(hit.any())
 
 
-def check_geometry(text: str | None):
-    """Parse and validate; return (kind, rings, reject_reason).
-
-    reject_reason is the first of 'missing_geometry', 'unparsable',
-    'empty', 'invalid' that applies, else None.
-    """
+def parse_checked(text: str | None):
+    """Parse without the ring rule; return (kind, rings, reject_reason)."""
     if text is None or text.strip() == "":
         return None, None, "missing_geometry"
     try:
@@ -232,12 +242,85 @@ def check_geometry(text: str | None):
         return None, None, "unparsable"
     if not rings:
         return kind, None, "empty"
-    for code, xs, ys in rings:
-        if code >= SHELL and not ring_is_valid(xs, ys):
-            return kind, None, "invalid"
     return kind, rings, None
 
 
+# Rings with at most this many edges are checked by testing all their
+# non-adjacent edge pairs at once, across the whole batch.
+SMALL_RING = 96
+
+
+def rings_valid(rings: list) -> np.ndarray:
+    """The ring rule for many polygon rings ``[(xs, ys), ...]`` at once."""
+    R = len(rings)
+    if R == 0:
+        return np.zeros(0, dtype=bool)
+    lens = np.array([len(r[0]) for r in rings], dtype=np.int64)
+    X = np.concatenate([r[0] for r in rings])
+    Y = np.concatenate([r[1] for r in rings])
+    rid = np.repeat(np.arange(R), lens)
+    rep = np.zeros(len(X), dtype=bool)
+    rep[1:] = (X[1:] == X[:-1]) & (Y[1:] == Y[:-1]) & (rid[1:] == rid[:-1])
+    X, Y, rid = X[~rep], Y[~rep], rid[~rep]
+    n = np.bincount(rid, minlength=R)
+    start = np.zeros(R, dtype=np.int64)
+    np.cumsum(n[:-1], out=start[1:])
+    last = start + np.maximum(n, 1) - 1
+    ok = (n >= 4) & (X[start] == X[last]) & (Y[start] == Y[last])
+    m = n - 1
+    small = np.nonzero(ok & (m >= 4) & (m <= SMALL_RING))[0]
+    if len(small):
+        e_ring, li = ranges(np.zeros(len(small), dtype=np.int64), m[small])
+        ring = small[e_ring]
+        cnt = np.maximum(m[ring] - li - 2 - (li == 0), 0)
+        own, lj = ranges(li + 2, cnt)
+        r = ring[own]
+        a = start[r] + li[own]
+        b = start[r] + lj
+        box = ((np.minimum(X[a], X[a + 1]) <= np.maximum(X[b], X[b + 1]))
+               & (np.minimum(X[b], X[b + 1]) <= np.maximum(X[a], X[a + 1]))
+               & (np.minimum(Y[a], Y[a + 1]) <= np.maximum(Y[b], Y[b + 1]))
+               & (np.minimum(Y[b], Y[b + 1]) <= np.maximum(Y[a], Y[a + 1])))
+        r, a, b = r[box], a[box], b[box]
+        hit = segments_meet(X[a], Y[a], X[a + 1], Y[a + 1], X[b], Y[b], X[b + 1], Y[b + 1])
+        bad = np.bincount(r[hit], minlength=R) > 0
+        ok &= ~bad
+    for r in np.nonzero(ok & (m > SMALL_RING))[0]:
+        s0 = start[r]
+        ok[r] = ring_is_valid(X[s0:s0 + n[r]], Y[s0:s0 + n[r]])
+    return ok
+
+
+def check_batch(texts: list) -> tuple[list, list, list]:
+    """Parse and validate many texts; returns kinds, ring lists and reasons.
+
+    Reasons are the first of 'missing_geometry', 'unparsable', 'empty',
+    'invalid' that applies, else None.
+    """
+    kinds, parsed, reasons = [], [], []
+    polys = []
+    for i, t in enumerate(texts):
+        kind, rings, why = parse_checked(t)
+        kinds.append(kind)
+        parsed.append(rings)
+        reasons.append(why)
+        if rings:
+            polys.extend((i, xs, ys) for code, xs, ys in rings if code >= SHELL)
+    if polys:
+        valid = rings_valid([(xs, ys) for _, xs, ys in polys])
+        for (i, _, _), v in zip(polys, valid):
+            if not v and reasons[i] is None:
+                reasons[i] = "invalid"
+                parsed[i] = None
+    return kinds, parsed, reasons
+
+
+def check_geometry(text: str | None):
+    """Parse and validate one text; return (kind, rings, reject_reason)."""
+    kinds, parsed, reasons = check_batch([text])
+    return kinds[0], parsed[0], reasons[0]
+
+
 def _fmt(v: float) -> str:
     r = repr(float(v))
     return r[:-2] if r.endswith(".0") else r

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tilewise.functions.columns import GEOM, add_fields
 from tilewise.functions.geometry import Geoms
-from tilewise.functions.wkt import check_geometry
+from tilewise.functions.wkt import check_batch
 
 PARSED_FIELDS = [
     T.StructField("kind", T.StringType()),
@@ -73,7 +73,10 @@ def measured_columns(kinds: list, parsed: list) -> dict:
 
 
 def parse_fn(column: str, checker):
-    """An Arrow batch function parsing ``column`` with ``checker``."""
+    """An Arrow batch function parsing ``column`` with ``checker``.
+
+    ``checker`` maps a list of values to (kinds, ring lists, reasons).
+    """
     def run(batches):
         return _parse_batches(batches, column, checker)
     return run
@@ -81,13 +84,7 @@ def parse_fn(column: str, checker):
 
 def _parse_batches(batches, column, checker):
     for batch in batches:
-        texts = batch.column(column).to_pylist()
-        kinds, reasons, parsed = [], [], []
-        for t in texts:
-            kind, rings, why = checker(t)
-            kinds.append(kind)
-            reasons.append(why)
-            parsed.append(rings)
+        kinds, parsed, reasons = checker(batch.column(column).to_pylist())
         cols = measured_columns(kinds, parsed)
         arrays = list(batch.columns) + [pa.array(kinds, pa.string()), pa.array(reasons, pa.string())]
         arrays += [cols[f.name] for f in PARSED_FIELDS[2:]]
@@ -104,7 +101,20 @@ def parse_geometries(scanned: DataFrame) -> DataFrame:
     ``n_points`` and the planar ``area``.
     """
     schema = add_fields(scanned.schema, PARSED_FIELDS)
-    return scanned.mapInArrow(parse_fn("wkt", check_geometry), schema)
+    return spread(scanned).mapInArrow(parse_fn("wkt", check_batch), schema)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions.
+
+    A small table read from one file arrives as one partition, and the
+    per-row parsing that follows would run on one core; a large input
+    already has many partitions and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def clean_geometries(scanned: DataFrame) -> DataFrame:

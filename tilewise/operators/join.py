@@ -100,30 +100,34 @@ def _size_class(p: str) -> Column:
 
 
 def grid_statistics(left: DataFrame, right: DataFrame, by: Sequence[str]) -> dict:
-    """Cell size exponent and the levels used on each side (one small action)."""
+    """Cell size exponent and the levels used on each side, in one small action.
+
+    Per group: extent, count, the 90th percentile of object sizes and the
+    size classes present on each side; then one row over all groups.
+    """
     env = ["xmin", "ymin", "xmax", "ymax"]
     both = (left.select(*by, *env, F.lit(0).alias("_side"))
             .unionByName(right.select(*by, *env, F.lit(1).alias("_side"))))
     size = _size("")
     cls = _size_class("")
-    per_case = both.groupBy(*by).agg(
-        F.min("xmin").alias("a"), F.min("ymin").alias("b"),
-        F.max("xmax").alias("c"), F.max("ymax").alias("d"), F.count(F.lit(1)).alias("n"))
-    row = per_case.agg(
-        F.sum((F.col("c") - F.col("a")) * (F.col("d") - F.col("b"))).alias("area"),
-        F.sum("n").alias("n")).first()
-    row2 = both.agg(
+    per_group = both.groupBy(*by).agg(
+        ((F.max("xmax") - F.min("xmin")) * (F.max("ymax") - F.min("ymin"))).alias("area"),
+        F.count(F.lit(1)).alias("n"),
         F.percentile_approx(size, 0.9, 1000).alias("p90"),
         F.collect_set(F.when(F.col("_side") == 0, cls)).alias("lcls"),
-        F.collect_set(F.when(F.col("_side") == 1, cls)).alias("rcls")).first()
+        F.collect_set(F.when(F.col("_side") == 1, cls)).alias("rcls"))
+    row = per_group.agg(
+        F.sum("area").alias("area"), F.sum("n").alias("n"), F.max("p90").alias("p90"),
+        F.array_distinct(F.flatten(F.collect_list("lcls"))).alias("lcls"),
+        F.array_distinct(F.flatten(F.collect_list("rcls"))).alias("rcls")).first()
     n = row["n"] or 0
     if n == 0:
         return {"log2cs": 0, "left": [0], "right": [0], "empty": True}
     density = math.sqrt((row["area"] or 0.0) / n) * 2.0
-    cs = max(row2["p90"] or 0.0, density, 1e-9)
+    cs = max(row["p90"] or 0.0, density, 1e-9)
     k = int(math.ceil(math.log2(cs)))
-    lv = sorted({max(0, c - k) for c in row2["lcls"]} or {0})
-    rv = sorted({max(0, c - k) for c in row2["rcls"]} or {0})
+    lv = sorted({max(0, c - k) for c in row["lcls"]} or {0})
+    rv = sorted({max(0, c - k) for c in row["rcls"]} or {0})
     return {"log2cs": k, "left": lv, "right": rv, "empty": False}
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,22 +68,30 @@ def knn_join(left: DataFrame, right: DataFrame, k: int, exclude_self: bool = Fal
     tot = cases.agg(F.sum("area").alias("a"), F.sum("n_right").alias("n")).first()
     if not tot["n"]:
         return _top_k(_candidates(left.limit(0), right.limit(0), 0.0, exclude_self), k)
-    radius = max(math.sqrt((tot["a"] or 0.0) * k / tot["n"]), 1e-6)
+    # about 4k right objects fall within the first radius at average
+    # density, so that most left objects finish in the first round
+    radius = max(2.0 * math.sqrt((tot["a"] or 0.0) * k / tot["n"]), 1e-6)
     need = F.least(F.lit(k), F.col("n_right") - (1 if exclude_self else 0))
 
     remaining = materialize(left.join(cases.select("case_id"), "case_id", "left_semi"), "knn-left")
     results = []
     for _ in range(max_rounds):
-        cand = materialize(_candidates(remaining, right, radius, exclude_self), "knn-cand")
+        # candidates and status are cached for this round only; the rows
+        # carried to the next round are written out (checkpoint folder)
+        cand = _candidates(remaining, right, radius, exclude_self).persist(StorageLevel.MEMORY_AND_DISK)
         counts = cand.groupBy("left_line_id").agg(F.count(F.lit(1)).alias("n"))
         status = (remaining.select("case_id", F.col("line_id").alias("left_line_id"))
                   .join(counts, "left_line_id", "left")
                   .join(cases, "case_id"))
-        done = status.where((F.coalesce("n", F.lit(0)) >= need) | (F.col("diag") <= F.lit(radius)))
-        done = materialize(done.select("left_line_id"), "knn-done")
+        status = status.select(
+            "left_line_id",
+            ((F.coalesce("n", F.lit(0)) >= need) | (F.col("diag") <= F.lit(radius))).alias("done")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        done = status.where("done").select("left_line_id")
         results.append(_top_k(cand.join(done, "left_line_id", "left_semi"), k))
         remaining = materialize(
-            remaining.join(done.select(F.col("left_line_id").alias("line_id")), "line_id", "left_anti"),
+            remaining.join(status.where("not done").select(F.col("left_line_id").alias("line_id")),
+                           "line_id", "left_semi"),
             "knn-left")
         if remaining.isEmpty():
             break

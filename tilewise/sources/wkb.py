@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 
 from tilewise.functions.columns import add_fields
 from tilewise.functions.geometry import Geoms
-from tilewise.functions.wkb import check_wkb, to_wkb
-from tilewise.operators.clean import PARSED_FIELDS, parse_fn
+from tilewise.functions.wkb import check_wkb_batch, to_wkb
+from tilewise.operators.clean import PARSED_FIELDS, parse_fn, spread
 
 
 def parse_wkb_column(df: DataFrame, column: str = "wkb") -> DataFrame:
@@ -20,7 +20,7 @@ def parse_wkb_column(df: DataFrame, column: str = "wkb") -> DataFrame:
     invalid or NULL), and for accepted rows ``geom``, the envelope,
     ``n_points`` and ``area``, exactly like the text path.
     """
-    return df.mapInArrow(parse_fn(column, check_wkb), add_fields(df.schema, PARSED_FIELDS))
+    return spread(df).mapInArrow(parse_fn(column, check_wkb_batch), add_fields(df.schema, PARSED_FIELDS))
 
 
 def _encode_batches(batches):
