@@ -37,6 +37,9 @@ from tilewise.functions.primitives import (
 )
 
 POINT, LINE, SHELL, HOLE = 0, 1, 2, 3
+# A polygon reduced to some of its edges (see tilewise.operators.join.trim):
+# every edge is a two-vertex run whose code carries its ring's orientation.
+EDGE_POS, EDGE_NEG, EDGE_FLAT = 4, 5, 6
 
 # Edge pairs handled per numpy block; bounds the memory of one block.
 BLOCK = 1 << 19
@@ -146,6 +149,7 @@ class Geoms:
         ring_area = np.bincount(ering, weights=cross, minlength=len(self.rlen)) / 2.0
         mult = np.where(self.rcode == SHELL, np.sign(ring_area),
                         np.where(self.rcode == HOLE, -np.sign(ring_area), 0.0))
+        mult = np.where(self.rcode == EDGE_POS, 1.0, np.where(self.rcode == EDGE_NEG, -1.0, mult))
         self.area = np.bincount(self.ring_geom, weights=mult * ring_area, minlength=n) \
             if len(self.rlen) else np.zeros(n)
         self.ew = -np.sign(self.ex1 - self.ex0) * mult[ering]
@@ -249,7 +253,8 @@ def _probes(g: Geoms):
     return owner, px, py
 
 
-def relate(a_arr: pa.Array, b_arr: pa.Array, max_distance: float | None = None) -> dict:
+def relate(a_arr: pa.Array, b_arr: pa.Array, max_distance: float | None = None,
+           area_a: np.ndarray | None = None, area_b: np.ndarray | None = None) -> dict:
     """Spatial facts for every pair (a[i], b[i]).
 
     Returns numpy arrays: intersects, interiors (the interiors share a
@@ -260,6 +265,11 @@ def relate(a_arr: pa.Array, b_arr: pa.Array, max_distance: float | None = None)
     """
     A = Geoms.from_arrow(a_arr).prepare()
     B = Geoms.from_arrow(b_arr).prepare()
+    # areas of whole objects, needed when a side arrives reduced to some edges
+    if area_a is not None:
+        A.area = np.where(np.isnan(area_a), A.area, area_a)
+    if area_b is not None:
+        B.area = np.where(np.isnan(area_b), B.area, area_b)
     return relate_geoms(A, B, max_distance)
 
 

@@ -194,15 +194,23 @@ def candidate_pairs(left: DataFrame, right: DataFrame, by: Sequence[str] = ("cas
 # exact test
 # ---------------------------------------------------------------------------
 
+def _area(b, name):
+    if name not in b.schema.names:
+        return None
+    return b.column(name).to_numpy(zero_copy_only=False).astype(np.float64)
+
+
 def _relate_fn(max_distance):
     def run(batches):
         for b in batches:
-            f = relate(b.column("l_geom"), b.column("r_geom"), max_distance)
+            f = relate(b.column("l_geom"), b.column("r_geom"), max_distance,
+                       _area(b, "l_area"), _area(b, "r_area"))
             n = b.num_rows
             dist = f.get("distance")
             dist_arr = (pa.array(dist, pa.float64(), mask=~np.isfinite(dist))
                         if dist is not None else pa.nulls(n, pa.float64()))
-            keep = [i for i, name in enumerate(b.schema.names) if name not in ("l_geom", "r_geom")]
+            keep = [i for i, name in enumerate(b.schema.names)
+                    if name not in ("l_geom", "r_geom", "l_area", "r_area")]
             arrays = [b.column(i) for i in keep] + [
                 pa.array(f["intersects"], pa.bool_()),
                 pa.array(f["interiors"], pa.bool_()),
@@ -223,11 +231,72 @@ def _relate_fn(max_distance):
 
 def relate_pairs(pairs: DataFrame, max_distance: float | None = None) -> DataFrame:
     """Add the spatial facts of each (l_geom, r_geom) pair; drop the geometries."""
-    schema = T.StructType([f for f in pairs.schema.fields if f.name not in ("l_geom", "r_geom")]
-                          + FACT_FIELDS)
+    drop = ("l_geom", "r_geom", "l_area", "r_area")
+    schema = T.StructType([f for f in pairs.schema.fields if f.name not in drop] + FACT_FIELDS)
     return pairs.mapInArrow(_relate_fn(max_distance), schema)
 
 
+# Outlines with more vertices than this travel to the exact test reduced to
+# the edges that can matter for the pair (see trim).
+TRIM_VERTICES = 128
+
+
+def ring_orientation(geom: Column) -> Column:
+    """Per ring: +1 / -1 to turn shells counter-clockwise and holes clockwise, 0 else."""
+    starts = F.aggregate(geom["rlen"], F.array(F.lit(0)),
+                         lambda acc, n: F.concat(acc, F.array(F.element_at(acc, -1) + n)))
+
+    def ring_sign(r):
+        s0 = F.element_at(starts, r + 1)
+        n = F.element_at(geom["rlen"], r + 1)
+        twice = F.aggregate(
+            F.sequence(s0, s0 + n - 2), F.lit(0.0),
+            lambda acc, k: acc + F.element_at(geom["xs"], k + 1) * F.element_at(geom["ys"], k + 2)
+            - F.element_at(geom["xs"], k + 2) * F.element_at(geom["ys"], k + 1))
+        code = F.element_at(geom["rcode"], r + 1)
+        role = F.when(code == 2, 1).when(code == 3, -1).otherwise(0)
+        return F.signum(twice).cast("int") * role
+
+    return F.when(F.size(geom["rlen"]) > 0,
+                  F.transform(F.sequence(F.lit(0), F.size(geom["rlen"]) - 1), ring_sign))
+
+
+def trim(geom: Column, rmult: Column, lo: Column, hi: Column) -> Column:
+    """The edges of an outline whose x range meets [lo, hi], as two-vertex runs.
+
+    Every polygon edge keeps its ring's orientation in its code, so the
+    exact test still computes shared areas, crossings and point-in-polygon
+    answers for any partner inside [lo, hi]; the object's area travels in
+    a separate column.  Line paths keep code 1.
+    """
+    xs, ys, rlen, rcode = geom["xs"], geom["ys"], geom["rlen"], geom["rcode"]
+    starts = F.aggregate(rlen, F.array(F.lit(0)),
+                         lambda acc, n: F.concat(acc, F.array(F.element_at(acc, -1) + n)))
+    ks = F.filter(
+        F.sequence(F.lit(0), F.size(xs) - 2),
+        lambda k: ~F.array_contains(starts, k + 1)
+        & (F.greatest(F.element_at(xs, k + 1), F.element_at(xs, k + 2)) >= lo)
+        & (F.least(F.element_at(xs, k + 1), F.element_at(xs, k + 2)) <= hi))
+
+    def code(k):
+        r = F.size(F.filter(starts, lambda s0: s0 <= k))
+        c = F.element_at(rcode, r)
+        m = F.element_at(rmult, r)
+        return F.when(c >= 2, F.when(m > 0, F.lit(4)).when(m < 0, F.lit(5)).otherwise(F.lit(6))) \
+            .otherwise(F.lit(1))
+
+    return F.struct(
+        geom["kind"].alias("kind"),
+        F.flatten(F.transform(ks, lambda k: F.array(F.element_at(xs, k + 1), F.element_at(xs, k + 2)))).alias("xs"),
+        F.flatten(F.transform(ks, lambda k: F.array(F.element_at(ys, k + 1), F.element_at(ys, k + 2)))).alias("ys"),
+        F.transform(ks, lambda k: F.lit(2)).alias("rlen"),
+        F.transform(ks, code).alias("rcode"))
+
+
+def _trimmable(geom: Column) -> Column:
+    return (F.size(geom["xs"]) > TRIM_VERTICES) & F.forall(geom["rcode"], lambda c: c >= 1)
+
+
 def spatial_join(left: DataFrame, right: DataFrame, predicate: str | None = "intersects",
                  distance: float | None = None, by: Sequence[str] = ("case_id",),
                  keep: Sequence[str] = ("line_id", "id"), stats: dict | None = None,
@@ -249,11 +318,28 @@ def spatial_join(left: DataFrame, right: DataFrame, predicate: str | None = "int
     else:
         distance = None
     cols = list(dict.fromkeys([*by, *keep, "geom", "xmin", "ymin", "xmax", "ymax"]))
-    cand = candidate_pairs(left.select(*cols), right.select(*cols), by, distance, stats)
+
+    def side(df):
+        # large outlines get ring orientations once per object, for trimming
+        if "area" not in df.columns:
+            return df.select(*cols, F.lit(None).cast("double").alias("area"),
+                             F.lit(None).cast("array<int>").alias("_rmult"))
+        return df.select(*cols, "area", F.when(_trimmable(F.col("geom")),
+                                               ring_orientation(F.col("geom"))).alias("_rmult"))
+
+    cand = candidate_pairs(side(left), side(right), by, distance, stats)
+    d = float(distance or 0.0)
+
+    def reduced(p, o):
+        g = F.col(f"{p}_geom")
+        keep_g = F.col(f"{p}__rmult").isNull()
+        cut = trim(g, F.col(f"{p}__rmult"), F.col(f"{o}_xmin") - d, F.col(f"{o}_xmax") + d)
+        return F.when(keep_g, g).otherwise(cut).alias(f"{p}_geom")
+
     pairs = cand.select(*[F.col(f"l_{b}").alias(b) for b in by],
                         *[F.col(f"l_{c}").alias(f"left_{c}") for c in keep],
                         *[F.col(f"r_{c}").alias(f"right_{c}") for c in keep],
-                        "l_geom", "r_geom")
+                        reduced("l", "r"), reduced("r", "l"), "l_area", "r_area")
     facts = relate_pairs(pairs, distance)
     if p is not None:
         facts = facts.where(predicate_column(p))
