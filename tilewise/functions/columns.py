@@ -16,6 +16,17 @@ GEOM = T.StructType([
     T.StructField("rcode", T.ArrayType(T.IntegerType())),
 ])
 
+# All edges of a large outline sorted by their smallest x: (xlo, x0, y0,
+# x1, y1, code), the code carrying the ring's orientation.
+EDGE_TABLE = T.ArrayType(T.StructType([
+    T.StructField("xlo", T.DoubleType()),
+    T.StructField("x0", T.DoubleType()),
+    T.StructField("y0", T.DoubleType()),
+    T.StructField("x1", T.DoubleType()),
+    T.StructField("y1", T.DoubleType()),
+    T.StructField("c", T.IntegerType()),
+]))
+
 ENVELOPE = ("xmin", "ymin", "xmax", "ymax")
 
 

@@ -152,7 +152,9 @@ class Geoms:
         mult = np.where(self.rcode == EDGE_POS, 1.0, np.where(self.rcode == EDGE_NEG, -1.0, mult))
         self.area = np.bincount(self.ring_geom, weights=mult * ring_area, minlength=n) \
             if len(self.rlen) else np.zeros(n)
-        self.ew = -np.sign(self.ex1 - self.ex0) * mult[ering]
+        self.emult = mult[ering]
+        self.ering = ering
+        self.ew = -np.sign(self.ex1 - self.ex0) * self.emult
         # points of point geometries
         pr = np.nonzero(self.rcode == POINT)[0]
         self.p_geom = self.ring_geom[pr]

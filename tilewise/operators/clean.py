@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tilewise.functions.columns import GEOM, add_fields
-from tilewise.functions.geometry import Geoms
+from tilewise.functions.columns import EDGE_TABLE, GEOM, add_fields
+from tilewise.functions.geometry import EDGE_FLAT, EDGE_NEG, EDGE_POS, Geoms
+
+# Outlines with more vertices than this also get an edge table, so that joins
+# can send a pair only the edges that can touch the partner.
+EDGE_TABLE_VERTICES = 128
 from tilewise.functions.wkt import check_batch
 
 PARSED_FIELDS = [
@@ -22,6 +26,8 @@ PARSED_FIELDS = [
     T.StructField("ymax", T.DoubleType()),
     T.StructField("n_points", T.LongType()),
     T.StructField("area", T.DoubleType()),
+    T.StructField("edges", EDGE_TABLE),
+    T.StructField("edge_reach", T.DoubleType()),
 ]
 
 
@@ -63,8 +69,10 @@ def measured_columns(kinds: list, parsed: list) -> dict:
     def nul(v, typ):
         return pa.array(v, typ, mask=~ok)
 
+    edges, reach = edge_tables(g, ok)
     return {
         "geom": geom,
+        "edges": edges, "edge_reach": reach,
         "xmin": nul(g.xmin, pa.float64()), "ymin": nul(g.ymin, pa.float64()),
         "xmax": nul(g.xmax, pa.float64()), "ymax": nul(g.ymax, pa.float64()),
         "n_points": nul(g.nverts.astype(np.int64), pa.int64()),
@@ -72,6 +80,43 @@ def measured_columns(kinds: list, parsed: list) -> dict:
     }
 
 
+def edge_tables(g: Geoms, ok: np.ndarray):
+    """Edge tables (sorted by smallest x) of large outlines; NULL for other rows.
+
+    Every edge keeps its ring's orientation in its code (4 positive, 5
+    negative, 6 none for polygon rings; 1 for line paths).  ``edge_reach``
+    is the longest x extent of an edge.
+    """
+    n = g.n
+    codes_ok = np.ones(n, dtype=bool)
+    if len(g.rcode):
+        low = np.bincount(g.ring_geom, weights=(g.rcode < 1), minlength=n) > 0
+        codes_ok = ~low
+    big = ok & codes_ok & (g.nverts > EDGE_TABLE_VERTICES)
+    sel = np.nonzero(big[g.e_geom])[0]
+    owner = g.e_geom[sel]
+    xlo = g.exmin[sel]
+    order = np.lexsort((xlo, owner))
+    sel, owner, xlo = sel[order], owner[order], xlo[order]
+    ring_code = g.rcode[g.ering[sel]]
+    m = g.emult[sel]
+    code = np.where(ring_code >= 2, np.where(m > 0, EDGE_POS, np.where(m < 0, EDGE_NEG, EDGE_FLAT)), 1)
+    counts = np.bincount(owner, minlength=n)
+    offsets = np.zeros(n + 1, dtype=np.int32)
+    np.cumsum(counts, out=offsets[1:])
+    values = pa.StructArray.from_arrays(
+        [pa.array(xlo, pa.float64()), pa.array(g.ex0[sel], pa.float64()), pa.array(g.ey0[sel], pa.float64()),
+         pa.array(g.ex1[sel], pa.float64()), pa.array(g.ey1[sel], pa.float64()),
+         pa.array(code.astype(np.int32), pa.int32())],
+        names=["xlo", "x0", "y0", "x1", "y1", "c"])
+    edges = pa.ListArray.from_arrays(pa.array(offsets), values, mask=pa.array(~big))
+    reach = np.zeros(n)
+    if len(sel):
+        starts = np.r_[0, np.nonzero(np.diff(owner))[0] + 1]
+        reach[owner[starts]] = np.maximum.reduceat(g.exmax[sel] - g.exmin[sel], starts)
+    return edges, pa.array(reach, pa.float64(), mask=~big)
+
+
 def parse_fn(column: str, checker):
     """An Arrow batch function parsing ``column`` with ``checker``.
 

@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tilewise.functions.columns import EDGE_TABLE, GEOM
 from tilewise.functions.geometry import relate
 
 PREDICATES = ("intersects", "touches", "crosses", "contains", "adjacent", "disjoint",
@@ -236,65 +237,41 @@ def relate_pairs(pairs: DataFrame, max_distance: float | None = None) -> DataFra
     return pairs.mapInArrow(_relate_fn(max_distance), schema)
 
 
-# Outlines with more vertices than this travel to the exact test reduced to
-# the edges that can matter for the pair (see trim).
-TRIM_VERTICES = 128
+def _search(edges: Column, value: Column, strict: bool) -> Column:
+    """Number of edges with xlo < value (or <= value when ``strict``), by bisection."""
+    init = F.struct(F.lit(0).alias("lo"), F.size(edges).alias("hi"))
 
+    def step(acc, _):
+        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
+        x = F.element_at(edges, mid + 1)["xlo"]
+        right = (x <= value) if strict else (x < value)
+        done = acc["lo"] >= acc["hi"]
+        return F.struct(F.when(done, acc["lo"]).when(right, mid + 1).otherwise(acc["lo"]).alias("lo"),
+                        F.when(done, acc["hi"]).when(right, acc["hi"]).otherwise(mid).alias("hi"))
 
-def ring_orientation(geom: Column) -> Column:
-    """Per ring: +1 / -1 to turn shells counter-clockwise and holes clockwise, 0 else."""
-    starts = F.aggregate(geom["rlen"], F.array(F.lit(0)),
-                         lambda acc, n: F.concat(acc, F.array(F.element_at(acc, -1) + n)))
+    steps = F.ceil(F.log2(F.size(edges) + 1)).cast("int") + 1
+    return F.aggregate(F.sequence(F.lit(1), steps), init, step)["lo"]
 
-    def ring_sign(r):
-        s0 = F.element_at(starts, r + 1)
-        n = F.element_at(geom["rlen"], r + 1)
-        twice = F.aggregate(
-            F.sequence(s0, s0 + n - 2), F.lit(0.0),
-            lambda acc, k: acc + F.element_at(geom["xs"], k + 1) * F.element_at(geom["ys"], k + 2)
-            - F.element_at(geom["xs"], k + 2) * F.element_at(geom["ys"], k + 1))
-        code = F.element_at(geom["rcode"], r + 1)
-        role = F.when(code == 2, 1).when(code == 3, -1).otherwise(0)
-        return F.signum(twice).cast("int") * role
 
-    return F.when(F.size(geom["rlen"]) > 0,
-                  F.transform(F.sequence(F.lit(0), F.size(geom["rlen"]) - 1), ring_sign))
+def trim(kind: Column, edges: Column, reach: Column, lo: Column, hi: Column) -> Column:
+    """The edges of an outline that can meet the x range [lo, hi], as two-vertex runs.
 
-
-def trim(geom: Column, rmult: Column, lo: Column, hi: Column) -> Column:
-    """The edges of an outline whose x range meets [lo, hi], as two-vertex runs.
-
-    Every polygon edge keeps its ring's orientation in its code, so the
-    exact test still computes shared areas, crossings and point-in-polygon
-    answers for any partner inside [lo, hi]; the object's area travels in
-    a separate column.  Line paths keep code 1.
+    ``edges`` is the object's edge table (made when it is parsed) and ``reach`` its longest
+    edge extent in x: every edge meeting [lo, hi] starts within
+    [lo - reach, hi], a contiguous run of the sorted table found by
+    bisection, so a pair costs O(log n) here instead of O(n).  The exact
+    test only ever uses edges overlapping the partner's x range, so the
+    result is unchanged; the object's area travels in its own column.
     """
-    xs, ys, rlen, rcode = geom["xs"], geom["ys"], geom["rlen"], geom["rcode"]
-    starts = F.aggregate(rlen, F.array(F.lit(0)),
-                         lambda acc, n: F.concat(acc, F.array(F.element_at(acc, -1) + n)))
-    ks = F.filter(
-        F.sequence(F.lit(0), F.size(xs) - 2),
-        lambda k: ~F.array_contains(starts, k + 1)
-        & (F.greatest(F.element_at(xs, k + 1), F.element_at(xs, k + 2)) >= lo)
-        & (F.least(F.element_at(xs, k + 1), F.element_at(xs, k + 2)) <= hi))
-
-    def code(k):
-        r = F.size(F.filter(starts, lambda s0: s0 <= k))
-        c = F.element_at(rcode, r)
-        m = F.element_at(rmult, r)
-        return F.when(c >= 2, F.when(m > 0, F.lit(4)).when(m < 0, F.lit(5)).otherwise(F.lit(6))) \
-            .otherwise(F.lit(1))
-
+    i0 = _search(edges, lo - reach, False)
+    i1 = _search(edges, hi, True)
+    sl = F.when(i1 > i0, F.slice(edges, i0 + 1, i1 - i0)).otherwise(F.slice(edges, 1, 0))
     return F.struct(
-        geom["kind"].alias("kind"),
-        F.flatten(F.transform(ks, lambda k: F.array(F.element_at(xs, k + 1), F.element_at(xs, k + 2)))).alias("xs"),
-        F.flatten(F.transform(ks, lambda k: F.array(F.element_at(ys, k + 1), F.element_at(ys, k + 2)))).alias("ys"),
-        F.transform(ks, lambda k: F.lit(2)).alias("rlen"),
-        F.transform(ks, code).alias("rcode"))
-
-
-def _trimmable(geom: Column) -> Column:
-    return (F.size(geom["xs"]) > TRIM_VERTICES) & F.forall(geom["rcode"], lambda c: c >= 1)
+        kind.alias("kind"),
+        F.flatten(F.transform(sl, lambda e: F.array(e["x0"], e["x1"]))).alias("xs"),
+        F.flatten(F.transform(sl, lambda e: F.array(e["y0"], e["y1"]))).alias("ys"),
+        F.transform(sl, lambda e: F.lit(2)).alias("rlen"),
+        F.transform(sl, lambda e: e["c"]).alias("rcode"))
 
 
 def spatial_join(left: DataFrame, right: DataFrame, predicate: str | None = "intersects",
@@ -320,21 +297,25 @@ def spatial_join(left: DataFrame, right: DataFrame, predicate: str | None = "int
     cols = list(dict.fromkeys([*by, *keep, "geom", "xmin", "ymin", "xmax", "ymax"]))
 
     def side(df):
-        # large outlines get ring orientations once per object, for trimming
-        if "area" not in df.columns:
-            return df.select(*cols, F.lit(None).cast("double").alias("area"),
-                             F.lit(None).cast("array<int>").alias("_rmult"))
-        return df.select(*cols, "area", F.when(_trimmable(F.col("geom")),
-                                               ring_orientation(F.col("geom"))).alias("_rmult"))
+        # a large outline carries its edge table instead of its geometry
+        if "edges" not in df.columns or "area" not in df.columns:
+            return df.select(*cols, (F.col("area") if "area" in df.columns
+                                     else F.lit(None).cast("double")).alias("area"),
+                             F.lit(None).cast(EDGE_TABLE).alias("_edges"),
+                             F.lit(None).cast("double").alias("_reach"))
+        return df.select(*[c for c in cols if c != "geom"],
+                         F.when(F.col("edges").isNull(), F.col("geom")).alias("geom"),
+                         "area", F.col("edges").alias("_edges"), F.col("edge_reach").alias("_reach"))
 
     cand = candidate_pairs(side(left), side(right), by, distance, stats)
     d = float(distance or 0.0)
 
     def reduced(p, o):
         g = F.col(f"{p}_geom")
-        keep_g = F.col(f"{p}__rmult").isNull()
-        cut = trim(g, F.col(f"{p}__rmult"), F.col(f"{o}_xmin") - d, F.col(f"{o}_xmax") + d)
-        return F.when(keep_g, g).otherwise(cut).alias(f"{p}_geom")
+        cut = trim(F.lit("POLYGON"), F.col(f"{p}__edges"), F.col(f"{p}__reach"),
+                   F.col(f"{o}_xmin") - d, F.col(f"{o}_xmax") + d)
+        return F.when(F.col(f"{p}__edges").isNull(), g).otherwise(cut.cast(GEOM)) \
+            .alias(f"{p}_geom")
 
     pairs = cand.select(*[F.col(f"l_{b}").alias(b) for b in by],
                         *[F.col(f"l_{c}").alias(f"left_{c}") for c in keep],
