@@ -286,7 +286,9 @@ def spatial_join(left: DataFrame, right: DataFrame, predicate: str | None = "int
     three areas and, for ``dwithin``, the ``distance``.  ``disjoint`` only
     sees pairs whose envelopes meet.  With ``predicate=None`` every pair
     whose envelopes meet is returned with its fact columns, so that one
-    join can serve several predicates.
+    join can serve several predicates.  ``stats`` (from
+    :func:`grid_statistics`) may be passed to reuse one measurement; its
+    level lists must hold every level present on each side.
     """
     p = check_predicate(predicate) if predicate is not None else None
     if p == "dwithin":
