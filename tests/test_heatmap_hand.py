@@ -78,5 +78,5 @@ def test_step_below_one_fails(spark):
     ext = spark.createDataFrame([("c", 0.0, 0.0, 3.0, 3.0, 4, 3.0, 3.0)],
                                 "case_id string, xmin double, ymin double, xmax double, ymax double, "
                                 "n_objects long, span_x double, span_y double")
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="step below 1"):
         tiling.heatmap_tiles(tiling.heatmap_grid_params(ext, 32)).collect()

@@ -36,13 +36,14 @@ def heatmap_grid_params(extent: DataFrame, n: int = 32) -> DataFrame:
     n = int(n)
     sx = F.col("span_x") / F.lit(n - 1)
     sy = F.col("span_y") / F.lit(n - 1)
-    step_ok = (F.col("sx") >= 1) & (F.col("sy") >= 1)
     checked = extent.select("case_id", "xmin", "ymin", "xmax", "ymax",
-                            sx.alias("sx"), sy.alias("sy"))
-    checked = checked.select(
-        "*", F.when(step_ok, F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("heatmap step below 1 pixel for case "), F.col("case_id")))
-        ).alias("_ok"))
+                            sx.alias("_sx"), sy.alias("_sy"))
+    error = F.raise_error(F.concat(F.lit("heatmap step below 1 pixel for case "), F.col("case_id")))
+    ok = (F.col("_sx") >= 1) & (F.col("_sy") >= 1)
+    # the steps themselves carry the check, so it cannot be pruned away
+    checked = checked.select("case_id", "xmin", "ymin", "xmax", "ymax",
+                             F.when(ok, F.col("_sx")).otherwise(error.cast("double")).alias("sx"),
+                             F.when(ok, F.col("_sy")).otherwise(error.cast("double")).alias("sy"))
     return checked.select(
         "case_id", "sx", "sy",
         _origins("xmin", "xmax", "sx").alias("ox"),
