@@ -85,3 +85,17 @@ def test_batch_matches_single_pair_heatmap(spark, root):
     cases = {r.case_id for r in jobs.listed_cases(spark, root).collect()}
     batch = {(r.case_id, r.tile_id): (r.rank, r.value) for r in jobs.heatmap_batch(spark, root).collect()}
     assert batch == {k: v for k, v in single.items() if k[0] in cases}
+
+
+def test_nucleus_size_summary(spark, root):
+    areas = defaultdict(list)
+    for r in jobs.object_areas(spark, root).collect():
+        if r.area > 0:
+            areas[(r.algo, r.case_id)].append(r.area)
+    got = {(r.algo, r.case_id): r for r in jobs.nucleus_size_summary(spark, root).collect()}
+    assert set(got) == set(areas)
+    for k, v in areas.items():
+        r = got[k]
+        assert r.n_objects == len(v)
+        assert r.total_area == pytest.approx(sum(v))
+        assert min(v) <= r.p25_area <= r.median_area <= r.p75_area <= max(v)

@@ -283,8 +283,10 @@ def join_project(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIGH
         raise ValueError(f"unknown fields {bad}; expected names of {SCAN_FIELDS}")
     keep = list(dict.fromkeys(["line_id", *lf, *rf]))
     out = _join(spark, root, left_algo, right_algo, "intersects", keep=keep)
+    # line ids lead every row already; a requested line_id field is not repeated
     return out.select("case_id", "left_line_id", "right_line_id",
-                      *[f"left_{f}" for f in lf], *[f"right_{f}" for f in rf])
+                      *[f"left_{f}" for f in lf if f != "line_id"],
+                      *[f"right_{f}" for f in rf if f != "line_id"])
 
 
 def join_all_pairs(spark: SparkSession, root: str,
@@ -591,3 +593,25 @@ def tiles_binary_space(spark: SparkSession, root: str, left_algo=LEFT, right_alg
 
 def tiles_hilbert(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIGHT, size: int = 512) -> DataFrame:
     return adaptive.tiles_hilbert(_both(spark, root, left_algo, right_algo), size)
+
+
+# ---------------------------------------------------------------------------
+# object statistics
+# ---------------------------------------------------------------------------
+
+def nucleus_size_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per algorithm and case: object count, total and mean area, and area quartiles.
+
+    The quartiles come from mergeable sketches (``percentile_approx``), so
+    a case holding a large share of all objects is summarised map-side.
+    """
+    objs = load_objects(spark, root).where(F.col("area") > 0)
+    return objs.groupBy("algo", "case_id").agg(
+        F.count(F.lit(1)).alias("n_objects"),
+        F.sum("area").alias("total_area"),
+        F.avg("area").alias("mean_area"),
+        F.percentile_approx("area", [0.25, 0.5, 0.75], 10000).alias("_q"),
+        F.avg("n_points").alias("mean_points"),
+    ).select("algo", "case_id", "n_objects", "total_area", "mean_area",
+             F.col("_q")[0].alias("p25_area"), F.col("_q")[1].alias("median_area"),
+             F.col("_q")[2].alias("p75_area"), "mean_points")
