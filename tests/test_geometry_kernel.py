@@ -37,6 +37,9 @@ CASES = [
     # a box lying in a hole, touching its corners, is not contained
     (box(1, 1, 2, 2), "POLYGON ((0 0,6 0,6 6,0 6,0 0),(1 1,3 1,3 3,1 3,1 1))", {"intersects", "touches"}, 0.0),
     (S, "POLYGON ((0 0,2 0,4 0,4 4,0 4,0 0))", {"intersects", "equals", "contains", "within"}, 16.0),
+    # the second part lies inside the box without touching its boundary
+    ("MULTIPOLYGON (((20 20,21 20,21 21,20 20)),((1 1,2 1,2 2,1 1)))", S, {"intersects", "overlaps"}, 0.5),
+    ("MULTILINESTRING ((20 20,21 21),(1 1,2 2))", S, {"intersects", "crosses"}, 0.0),
 ]
 
 

@@ -243,16 +243,16 @@ def _classify(px, py, probe_pair, other: Geoms, f_edge, f_start, f_count, ox, oy
 
 
 def _probes(g: Geoms):
-    """Probe points per geometry: all points of point sets, else the first vertex."""
-    is_pts = g.dim == 0
-    own_p = g.p_geom[is_pts[g.p_geom]]
-    px_p = g.px[is_pts[g.p_geom]]
-    py_p = g.py[is_pts[g.p_geom]]
-    first = np.nonzero((g.dim >= 1) & g.nonempty)[0]
-    owner = np.concatenate([own_p, first])
-    px = np.concatenate([px_p, g.x[g.voff[first]]])
-    py = np.concatenate([py_p, g.y[g.voff[first]]])
-    return owner, px, py
+    """Probe points per geometry, grouped by geometry.
+
+    All points of a point set; for lines and polygons the first vertex of
+    every path and shell, so that every part of a multi-geometry is
+    probed.
+    """
+    rings = np.nonzero((g.rcode != HOLE) & (g.rlen > 0))[0]
+    owner = g.ring_geom[rings]
+    v = g.rstart[rings]
+    return owner, g.x[v], g.y[v]
 
 
 def relate(a_arr: pa.Array, b_arr: pa.Array, max_distance: float | None = None,
@@ -361,6 +361,8 @@ def relate_geoms(A: Geoms, B: Geoms, max_distance: float | None = None) -> dict:
     tol = 1e-9 * np.maximum(np.maximum(area_a, area_b), 1e-300)
     # polygon / polygon
     poly = (dA == 2) & (dB == 2)
+    # a part of one polygon lying inside the other without any boundary contact
+    intersects = intersects | (poly & (area_i > tol))
     interiors = np.where(poly, area_i > tol, False)
     a_in_b = np.where(poly, intersects & (area_a - area_i <= tol), False)
     b_in_a = np.where(poly, intersects & (area_b - area_i <= tol), False)
@@ -375,13 +377,15 @@ def relate_geoms(A: Geoms, B: Geoms, max_distance: float | None = None) -> dict:
     # line is approximated by its probe and the absence of boundary crossings
     line = ((dA == 1) | (dB == 1)) & ~pa_ & ~pb_
     interiors = np.where(line, intersects, interiors)
-    a_in_b = np.where(line & (dA <= dB), intersects & ~edge_hit & (a_in > 0), a_in_b)
-    b_in_a = np.where(line & (dB <= dA), intersects & ~edge_hit & (b_in > 0), b_in_a)
+    a_in_b = np.where(line & (dA <= dB), intersects & ~edge_hit & (a_in > 0) & (a_out == 0), a_in_b)
+    b_in_a = np.where(line & (dB <= dA), intersects & ~edge_hit & (b_in > 0) & (b_out == 0), b_in_a)
 
     crosses = np.zeros(P, dtype=bool)
     crosses |= (dA == 0) & (dB >= 1) & (a_in > 0) & (a_out > 0)
     crosses |= (dB == 0) & (dA >= 1) & (b_in > 0) & (b_out > 0)
     crosses |= line & (dA != dB) & edge_hit & ~a_in_b & ~b_in_a
+    crosses |= (dA == 1) & (dB == 2) & (a_in > 0) & (a_out > 0)
+    crosses |= (dB == 1) & (dA == 2) & (b_in > 0) & (b_out > 0)
     crosses |= (dA == 1) & (dB == 1) & edge_hit & ~a_in_b & ~b_in_a
 
     out = {
