@@ -92,3 +92,24 @@ def test_document_stream_restarts_without_loss_or_repeats(spark, data_dir):
     assert len(got) == len(set(got))
     assert {g[0] for g in got} == {w[0] for w in want}
     assert set(got) == want
+
+
+def test_catalog_files_round_trip(spark, data_dir):
+    from tilewise.operators import clean
+    from tilewise.sources import documents, text
+
+    root = os.path.join(data_dir, "sf0.001")
+    imported = jobs.imported_documents(spark, root)
+    out = tempfile.mkdtemp(prefix="catalog-")
+    written = {(r.execution_id, r.case_id): r.n_lines for r in documents.write_catalog(imported, out).collect()}
+    assert written
+    lines = text.read_catalog_files(spark, out, algos=sorted({e for e, _ in written}))
+    parsed = clean.parse_geometries(text.scan_wkt(lines))
+    got = {}
+    for r in parsed.collect():
+        assert r.reject_reason is None, (r.id, r.reject_reason)
+        got[(r.algo, r.case_id)] = got.get((r.algo, r.case_id), 0) + 1
+    assert got == written
+    n_ok = imported.where("reject_reason IS NULL").count()
+    assert sum(got.values()) == n_ok
+    assert spark.read.parquet(os.path.join(out, "_rejected")).count() == imported.count() - n_ok

@@ -164,17 +164,6 @@ class Geoms:
         return self
 
 
-def measure(geom: pa.Array) -> dict:
-    """Per-row kind-independent measures: area, vertex count and envelope."""
-    g = Geoms.from_arrow(geom).prepare()
-    return {
-        "area": g.area,
-        "n_points": g.nverts,
-        "xmin": g.xmin, "ymin": g.ymin, "xmax": g.xmax, "ymax": g.ymax,
-        "dim": g.dim,
-    }
-
-
 def _min_into(out: np.ndarray, keys: np.ndarray, values: np.ndarray) -> None:
     """out[k] = min(out[k], values of key k); ``keys`` must be non-decreasing."""
     if not len(keys):

@@ -164,12 +164,13 @@ FROM u
 
 
 def write_catalog(imported: DataFrame, root: str) -> DataFrame:
-    """Write accepted polygons as ``id<TAB>WKT`` lines under ``root/execution_id/case_id``.
+    """Write accepted polygons as ``id<TAB>WKT`` files ``root/execution_id/case_id``.
 
     Rejected documents go to ``root/_rejected`` (Parquet, with their
-    reason).  Files are written with one partitioned write; the
-    ``execution_id=``/``case_id=`` folders Spark names are then renamed to
-    the plain catalog layout.  Returns the written (execution_id, case_id)
+    reason).  Files are written with one partitioned write, one partition
+    per run and case; each part file is then moved to its plain catalog
+    path, the layout :func:`tilewise.sources.text.read_catalog_files`
+    reads.  Returns the written (execution_id, case_id)
     pairs with their line counts.
     """
     spark = imported.sparkSession
@@ -198,8 +199,13 @@ def write_catalog(imported: DataFrame, root: str) -> DataFrame:
             if not cname.startswith("case_id="):
                 continue
             dest = jvm.org.apache.hadoop.fs.Path(f"{root}/{run}/{cname[len('case_id='):]}")
+            # one partition per (run, case), so one part file becomes the case file
+            parts = [st.getPath() for st in fs.listStatus(case_dir.getPath())
+                     if st.getPath().getName().startswith("part-")]
+            if len(parts) != 1:
+                raise RuntimeError(f"expected one file for {run}/{cname}, found {len(parts)}")
             if fs.exists(dest):
                 fs.delete(dest, True)
-            fs.rename(case_dir.getPath(), dest)
+            fs.rename(parts[0], dest)
     fs.delete(src_root, True)
     return written
