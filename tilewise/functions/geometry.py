@@ -173,10 +173,10 @@ def _min_into(out: np.ndarray, keys: np.ndarray, values: np.ndarray) -> None:
     out[k] = np.minimum(out[k], np.minimum.reduceat(values, starts))
 
 
-def _filtered_edges(g: Geoms, other: Geoms, pad: float):
+def _filtered_edges(g: Geoms, other: Geoms, pad: np.ndarray):
     """Edges of g[p] whose x range meets other[p]'s x range, for every pair p."""
     owner, e = ranges(g.eoff[:-1], np.diff(g.eoff))
-    keep = (g.exmax[e] >= other.xmin[owner] - pad) & (g.exmin[e] <= other.xmax[owner] + pad)
+    keep = (g.exmax[e] >= other.xmin[owner] - pad[owner]) & (g.exmin[e] <= other.xmax[owner] + pad[owner])
     owner, e = owner[keep], e[keep]
     count = np.bincount(owner, minlength=g.n)
     return owner, e, _offsets(count)[:-1], count
@@ -244,15 +244,15 @@ def _probes(g: Geoms):
     return owner, g.x[v], g.y[v]
 
 
-def relate(a_arr: pa.Array, b_arr: pa.Array, max_distance: float | None = None,
+def relate(a_arr: pa.Array, b_arr: pa.Array, max_distance=None,
            area_a: np.ndarray | None = None, area_b: np.ndarray | None = None) -> dict:
     """Spatial facts for every pair (a[i], b[i]).
 
     Returns numpy arrays: intersects, interiors (the interiors share a
     point), a_in_b / b_in_a (no point of one outside the other), crosses,
     area_a, area_b, area_i (shared area), dim_a, dim_b and, when
-    ``max_distance`` is given, ``distance`` (exact when at most
-    ``max_distance``, else +inf).
+    ``max_distance`` is given (one number, or one per pair), ``distance``
+    (exact when at most ``max_distance``, else +inf).
     """
     A = Geoms.from_arrow(a_arr).prepare()
     B = Geoms.from_arrow(b_arr).prepare()
@@ -264,10 +264,12 @@ def relate(a_arr: pa.Array, b_arr: pa.Array, max_distance: float | None = None,
     return relate_geoms(A, B, max_distance)
 
 
-def relate_geoms(A: Geoms, B: Geoms, max_distance: float | None = None) -> dict:
+def relate_geoms(A: Geoms, B: Geoms, max_distance=None) -> dict:
     P = A.n
-    pad = float(max_distance) if max_distance is not None else 0.0
     want_dist = max_distance is not None
+    pad = (np.broadcast_to(np.asarray(max_distance, dtype=np.float64), (P,)).copy()
+           if want_dist else np.zeros(P))
+    pad = np.nan_to_num(pad, nan=0.0)
     ox = np.nan_to_num(np.fmin(A.xmin, B.xmin))
     oy = np.nan_to_num(np.fmin(A.ymin, B.ymin))
 
@@ -311,7 +313,8 @@ def relate_geoms(A: Geoms, B: Geoms, max_distance: float | None = None) -> dict:
             ) * wa[k] * wb[k]
             area_i += np.bincount(pk, weights=contrib, minlength=P)
         # boundaries meeting (closed segments), and distances
-        near = (lo <= hi + pad) & (A.eymin[ia] <= B.eymax[ib] + pad) & (B.eymin[ib] <= A.eymax[ia] + pad)
+        pp = pad[p]
+        near = (lo <= hi + pp) & (A.eymin[ia] <= B.eymax[ib] + pp) & (B.eymin[ib] <= A.eymax[ia] + pp)
         k = np.nonzero(near)[0]
         if len(k):
             pk, a_, b_ = p[k], ia[k], ib[k]
@@ -393,7 +396,7 @@ def relate_geoms(A: Geoms, B: Geoms, max_distance: float | None = None) -> dict:
         np.minimum.at(dist, pa_own, d_a)
         np.minimum.at(dist, pb_own, d_b)
         dist = np.where(out["intersects"], 0.0, dist)
-        dist = np.where(empty | (dist > max_distance), np.inf, dist)
+        dist = np.where(empty | (dist > pad), np.inf, dist)
         out["distance"] = dist
     return out
 

@@ -146,19 +146,20 @@ def _cells(df: DataFrame, p: str, other_levels: list[int], k: int) -> DataFrame:
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame, by: Sequence[str] = ("case_id",),
-                    distance: float | None = None, stats: dict | None = None) -> DataFrame:
+                    distance: float | str | None = None, stats: dict | None = None) -> DataFrame:
     """Pairs whose closed envelopes meet (left grown by ``distance``), once each.
 
     ``left`` and ``right`` need ``xmin, ymin, xmax, ymax`` and the ``by``
     columns; every other column comes out with an ``l_`` or ``r_`` prefix.
+    ``distance`` is a number or the name of a column of ``left``.
     """
-    d = float(distance or 0.0)
+    d = F.col(f"l_{distance}") if isinstance(distance, str) else F.lit(float(distance or 0.0))
     lcols = [c for c in left.columns]
     rcols = [c for c in right.columns]
     L = left.select(*[F.col(c).alias(f"l_{c}") for c in lcols])
     R = right.select(*[F.col(c).alias(f"r_{c}") for c in rcols])
     # the envelope the grid sees: the left one grown by the distance
-    L = L.select("*", *[(F.col(f"l_{c}") + F.lit(s * d)).alias(f"l_g{c}")
+    L = L.select("*", *[(F.col(f"l_{c}") + F.lit(s) * d).alias(f"l_g{c}")
                         for c, s in (("xmin", -1), ("ymin", -1), ("xmax", 1), ("ymax", 1))])
     R = R.select("*", *[F.col(f"r_{c}").alias(f"r_g{c}") for c in ("xmin", "ymin", "xmax", "ymax")])
     if stats is None:
@@ -204,14 +205,16 @@ def _area(b, name):
 def _relate_fn(max_distance):
     def run(batches):
         for b in batches:
-            f = relate(b.column("l_geom"), b.column("r_geom"), max_distance,
+            maxd = (b.column(max_distance).to_numpy(zero_copy_only=False).astype(np.float64)
+                    if isinstance(max_distance, str) else max_distance)
+            f = relate(b.column("l_geom"), b.column("r_geom"), maxd,
                        _area(b, "l_area"), _area(b, "r_area"))
             n = b.num_rows
             dist = f.get("distance")
             dist_arr = (pa.array(dist, pa.float64(), mask=~np.isfinite(dist))
                         if dist is not None else pa.nulls(n, pa.float64()))
             keep = [i for i, name in enumerate(b.schema.names)
-                    if name not in ("l_geom", "r_geom", "l_area", "r_area")]
+                    if name not in ("l_geom", "r_geom", "l_area", "r_area", "_maxd")]
             arrays = [b.column(i) for i in keep] + [
                 pa.array(f["intersects"], pa.bool_()),
                 pa.array(f["interiors"], pa.bool_()),
@@ -230,9 +233,12 @@ def _relate_fn(max_distance):
     return run
 
 
-def relate_pairs(pairs: DataFrame, max_distance: float | None = None) -> DataFrame:
-    """Add the spatial facts of each (l_geom, r_geom) pair; drop the geometries."""
-    drop = ("l_geom", "r_geom", "l_area", "r_area")
+def relate_pairs(pairs: DataFrame, max_distance: float | str | None = None) -> DataFrame:
+    """Add the spatial facts of each (l_geom, r_geom) pair; drop the geometries.
+
+    ``max_distance`` is a number or ``"_maxd"``, a column with one per pair.
+    """
+    drop = ("l_geom", "r_geom", "l_area", "r_area", "_maxd")
     schema = T.StructType([f for f in pairs.schema.fields if f.name not in drop] + FACT_FIELDS)
     return pairs.mapInArrow(_relate_fn(max_distance), schema)
 
@@ -292,13 +298,15 @@ def spatial_join(left: DataFrame, right: DataFrame, predicate: str | None = "int
     """
     p = check_predicate(predicate) if predicate is not None else None
     if p == "dwithin":
-        if distance is None or distance < 0:
-            raise ValueError("dwithin needs a distance >= 0")
+        if distance is None or (not isinstance(distance, str) and distance < 0):
+            raise ValueError("dwithin needs a distance >= 0 (or a column of distances)")
     else:
         distance = None
-    cols = list(dict.fromkeys([*by, *keep, "geom", "xmin", "ymin", "xmax", "ymax"]))
+    per_row = isinstance(distance, str)
+    base = list(dict.fromkeys([*by, *keep, "geom", "xmin", "ymin", "xmax", "ymax"]))
 
-    def side(df):
+    def side(df, extra=()):
+        cols = base + [c for c in extra if c not in base]
         # a large outline carries its edge table instead of its geometry
         if "edges" not in df.columns or "area" not in df.columns:
             return df.select(*cols, (F.col("area") if "area" in df.columns
@@ -309,8 +317,8 @@ def spatial_join(left: DataFrame, right: DataFrame, predicate: str | None = "int
                          F.when(F.col("edges").isNull(), F.col("geom")).alias("geom"),
                          "area", F.col("edges").alias("_edges"), F.col("edge_reach").alias("_reach"))
 
-    cand = candidate_pairs(side(left), side(right), by, distance, stats)
-    d = float(distance or 0.0)
+    cand = candidate_pairs(side(left, [distance] if per_row else []), side(right), by, distance, stats)
+    d = F.col(f"l_{distance}") if per_row else F.lit(float(distance or 0.0))
 
     def reduced(p, o):
         g = F.col(f"{p}_geom")
@@ -322,8 +330,9 @@ def spatial_join(left: DataFrame, right: DataFrame, predicate: str | None = "int
     pairs = cand.select(*[F.col(f"l_{b}").alias(b) for b in by],
                         *[F.col(f"l_{c}").alias(f"left_{c}") for c in keep],
                         *[F.col(f"r_{c}").alias(f"right_{c}") for c in keep],
-                        reduced("l", "r"), reduced("r", "l"), "l_area", "r_area")
-    facts = relate_pairs(pairs, distance)
+                        reduced("l", "r"), reduced("r", "l"), "l_area", "r_area",
+                        *([d.alias("_maxd")] if p == "dwithin" else []))
+    facts = relate_pairs(pairs, "_maxd" if p == "dwithin" else None)
     if p is not None:
         facts = facts.where(predicate_column(p))
     if with_facts or p is None:

@@ -11,7 +11,6 @@ the lineage stays short and a lost executor recomputes one round at most.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -64,38 +63,43 @@ def knn_join(left: DataFrame, right: DataFrame, k: int, exclude_self: bool = Fal
         F.sum("_r").alias("n_right"),
         F.hypot(F.max("xmax") - F.min("xmin"), F.max("ymax") - F.min("ymin")).alias("diag"),
         ((F.max("xmax") - F.min("xmin")) * (F.max("ymax") - F.min("ymin"))).alias("area"))
-    cases = materialize(cases.where(F.col("n_right") > (1 if exclude_self else 0)), "knn-cases")
-    tot = cases.agg(F.sum("area").alias("a"), F.sum("n_right").alias("n")).first()
-    if not tot["n"]:
-        return _top_k(_candidates(left.limit(0), right.limit(0), 0.0, exclude_self), k)
-    # about 4k right objects fall within the first radius at average
-    # density, so that most left objects finish in the first round
-    radius = max(2.0 * math.sqrt((tot["a"] or 0.0) * k / tot["n"]), 1e-6)
-    need = F.least(F.lit(k), F.col("n_right") - (1 if exclude_self else 0))
+    # a first search radius per case, from its own density: about 2k right
+    # objects fall within it on average, so most left objects finish in
+    # the first round and the rest in the next (the radius doubles); a
+    # sparse case does not widen the search of a dense one
+    own = 1 if exclude_self else 0
+    cases = cases.where(F.col("n_right") > own).select(
+        "case_id", "n_right", "diag",
+        F.greatest(F.sqrt(F.col("area") * (2.0 * k / 3.141592653589793) / F.col("n_right")),
+                   F.col("diag") / (4.0 * F.sqrt(F.col("n_right").cast("double"))),
+                   F.lit(1e-6)).alias("_r0"))
+    cases = materialize(cases, "knn-cases")
+    need = F.least(F.lit(k), F.col("n_right") - own)
 
-    remaining = materialize(left.join(cases.select("case_id"), "case_id", "left_semi"), "knn-left")
+    remaining = materialize(left.join(cases.select("case_id", F.col("_r0").alias("_radius")), "case_id"),
+                            "knn-left")
     results = []
     for _ in range(max_rounds):
         # candidates and status are cached for this round only; the rows
         # carried to the next round are written out (checkpoint folder)
-        cand = _candidates(remaining, right, radius, exclude_self).persist(StorageLevel.MEMORY_AND_DISK)
+        cand = _candidates(remaining, right, "_radius", exclude_self).persist(StorageLevel.MEMORY_AND_DISK)
         counts = cand.groupBy("left_line_id").agg(F.count(F.lit(1)).alias("n"))
-        status = (remaining.select("case_id", F.col("line_id").alias("left_line_id"))
+        status = (remaining.select("case_id", F.col("line_id").alias("left_line_id"), "_radius")
                   .join(counts, "left_line_id", "left")
                   .join(cases, "case_id"))
         status = status.select(
             "left_line_id",
-            ((F.coalesce("n", F.lit(0)) >= need) | (F.col("diag") <= F.lit(radius))).alias("done")
+            ((F.coalesce("n", F.lit(0)) >= need) | (F.col("diag") <= F.col("_radius"))).alias("done")
         ).persist(StorageLevel.MEMORY_AND_DISK)
         done = status.where("done").select("left_line_id")
         results.append(_top_k(cand.join(done, "left_line_id", "left_semi"), k))
+        if status.where("not done").isEmpty():
+            break
         remaining = materialize(
             remaining.join(status.where("not done").select(F.col("left_line_id").alias("line_id")),
-                           "line_id", "left_semi"),
+                           "line_id", "left_semi")
+            .withColumn("_radius", F.col("_radius") * 2.0),
             "knn-left")
-        if remaining.isEmpty():
-            break
-        radius *= 2.0
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
