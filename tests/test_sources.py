@@ -113,3 +113,19 @@ def test_catalog_files_round_trip(spark, data_dir):
     n_ok = imported.where("reject_reason IS NULL").count()
     assert sum(got.values()) == n_ok
     assert spark.read.parquet(os.path.join(out, "_rejected")).count() == imported.count() - n_ok
+
+
+def test_heatmap_job_rerun_replaces_its_files(spark, data_dir):
+    from tilewise.plans import batch
+
+    root = os.path.join(data_dir, "sf0.001")
+    out = tempfile.mkdtemp(prefix="heatmaps-")
+    first = jobs.run_heatmap_batch(spark, root, out, "job-a")
+    again = jobs.run_heatmap_batch(spark, root, out, "job-a")
+    assert first == again
+    rows = batch.read_heatmaps(spark, again).collect()
+    keys = [(r.case_id, r.left_algo, r.right_algo, r.tile_id) for r in rows]
+    assert len(keys) == len(set(keys))
+    want = jobs.heatmap_batch(spark, root).count()
+    assert len(rows) == want
+    assert spark.read.parquet(os.path.join(again, "_rejected")).count() > 0
