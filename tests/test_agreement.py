@@ -99,3 +99,28 @@ def test_nucleus_size_summary(spark, root):
         assert r.n_objects == len(v)
         assert r.total_area == pytest.approx(sum(v))
         assert min(v) <= r.p25_area <= r.median_area <= r.p75_area <= max(v)
+
+
+def test_range_queries_against_direct_checks(spark, root):
+    from tilewise.functions.geometry import Geoms, relate_geoms
+    from tilewise.functions.wkt import check_geometry
+
+    objs = jobs.load_objects(spark, root, ["unet-v2"]).select("case_id", "line_id", "wkt").collect()
+    rois = [r for r in spark.read.parquet(os.path.join(root, "rois.parquet")).collect()
+            if None not in (r.xmin, r.ymin, r.xmax, r.ymax) and r.xmin <= r.xmax and r.ymin <= r.ymax]
+    pairs = [(roi, o) for roi in rois for o in objs if o.case_id == roi.case_id]
+    if not pairs:
+        pytest.skip("no usable region of interest")
+
+    def box(r):
+        if r.xmin == r.xmax or r.ymin == r.ymax:
+            return check_geometry(f"LINESTRING ({r.xmin} {r.ymin},{r.xmax} {r.ymax})")[1]
+        return check_geometry(f"POLYGON (({r.xmin} {r.ymin},{r.xmax} {r.ymin},{r.xmax} {r.ymax},"
+                              f"{r.xmin} {r.ymax},{r.xmin} {r.ymin}))")[1]
+
+    A = Geoms.from_rings([box(r) for r, _ in pairs]).prepare()
+    B = Geoms.from_rings([check_geometry(o.wkt)[1] for _, o in pairs]).prepare()
+    hit = relate_geoms(A, B)["intersects"]
+    want = {(r.roi_id, o.line_id) for (r, o), h in zip(pairs, hit) if h}
+    got = {(r.roi_id, r.line_id) for r in jobs.range_query_rois(spark, root).collect()}
+    assert got == want
