@@ -124,3 +124,28 @@ def test_range_queries_against_direct_checks(spark, root):
     want = {(r.roi_id, o.line_id) for (r, o), h in zip(pairs, hit) if h}
     got = {(r.roi_id, r.line_id) for r in jobs.range_query_rois(spark, root).collect()}
     assert got == want
+
+
+def test_assign_tiles_and_occupancy_against_direct_checks(spark, root):
+    tiles = {}
+    for t in jobs.grid_heatmap(spark, root).collect():
+        tiles.setdefault(t.case_id, []).append(t)
+    objs = jobs.load_objects(spark, root, ["wshed-v1", "unet-v2"]).select(
+        "algo", "case_id", "line_id", "xmin", "ymin", "xmax", "ymax").collect()
+    want = set()
+    for o in objs:
+        for t in tiles.get(o.case_id, []):
+            if t.xmin <= o.xmax and o.xmin <= t.xmax and t.ymin <= o.ymax and o.ymin <= t.ymax:
+                want.add((o.case_id, "left" if o.algo == "wshed-v1" else "right", o.line_id, t.tile_id))
+    got = {tuple(r) for r in jobs.assign_tiles(spark, root).collect()}
+    assert got == want
+    occ = {r.case_id: r for r in jobs.tile_occupancy(spark, root).collect()}
+    assert set(occ) == set(tiles)
+    for case, r in occ.items():
+        rows = [w for w in want if w[0] == case]
+        assert r.n_tiles == len(tiles[case])
+        assert r.n_left == sum(1 for w in rows if w[1] == "left")
+        assert r.n_right == sum(1 for w in rows if w[1] == "right")
+        occupied = {w[3] for w in rows}
+        both = {w[3] for w in rows if w[1] == "left"} & {w[3] for w in rows if w[1] == "right"}
+        assert (r.n_occupied, r.n_both) == (len(occupied), len(both))
