@@ -86,3 +86,35 @@ def test_binary_space_tiles_are_small_or_unsplittable(spark, objs):
         if t.n_objects > SIZE:
             inside = [r for r in rows if r["case_id"] == t.case_id]
             assert inside
+
+
+def test_quad_tree_matches_recursive_split(spark, objs):
+    o, rows = objs
+    size, depth_limit = SIZE, 3
+    want = set()
+    for case, rs in _by_case(rows).items():
+        x0, y0 = min(r["xmin"] for r in rs), min(r["ymin"] for r in rs)
+        x1, y1 = max(r["xmax"] for r in rs), max(r["ymax"] for r in rs)
+        full = 2 ** depth_limit
+        cells = [(min(int((r["cx"] - x0) / (x1 - x0) * full), full - 1),
+                  min(int((r["cy"] - y0) / (y1 - y0) * full), full - 1)) for r in rs]
+
+        def split(d, qx, qy):
+            shift = depth_limit - d
+            n = sum(1 for cx, cy in cells if cx >> shift == qx and cy >> shift == qy)
+            if n > size and d < depth_limit:
+                for i in (0, 1):
+                    for j in (0, 1):
+                        split(d + 1, 2 * qx + i, 2 * qy + j)
+            else:
+                want.add((case, d, qx, qy, n))
+
+        split(0, 0, 0)
+    got = set()
+    for t in adaptive.tiles_quad_tree(o, size, depth_limit).collect():
+        ext = [r for r in rows if r["case_id"] == t.case_id]
+        x0, y0 = min(r["xmin"] for r in ext), min(r["ymin"] for r in ext)
+        w = (max(r["xmax"] for r in ext) - x0) / 2 ** t.depth
+        h = (max(r["ymax"] for r in ext) - y0) / 2 ** t.depth
+        got.add((t.case_id, t.depth, round((t.xmin - x0) / w), round((t.ymin - y0) / h), t.n_objects))
+    assert got == want
