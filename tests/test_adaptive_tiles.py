@@ -118,3 +118,32 @@ def test_quad_tree_matches_recursive_split(spark, objs):
         h = (max(r["ymax"] for r in ext) - y0) / 2 ** t.depth
         got.add((t.case_id, t.depth, round((t.xmin - x0) / w), round((t.ymin - y0) / h), t.n_objects))
     assert got == want
+
+
+def test_binary_space_matches_recursive_split(spark, objs):
+    o, rows = objs
+    want = set()
+    for case, rs in _by_case(rows).items():
+        def split(pts, b):
+            if len(pts) > SIZE:
+                use_y = (b[3] - b[1]) > (b[2] - b[0])
+                key = "cy" if use_y else "cx"
+                vals = sorted((p[key], p["line_id"]) for p in pts)
+                m = vals[math.ceil(len(pts) / 2) - 1][0]
+                low = [p for p in pts if p[key] <= m]
+                high = [p for p in pts if p[key] > m]
+                if low and high:
+                    if use_y:
+                        split(low, (b[0], b[1], b[2], m))
+                        split(high, (b[0], m, b[2], b[3]))
+                    else:
+                        split(low, (b[0], b[1], m, b[3]))
+                        split(high, (m, b[1], b[2], b[3]))
+                    return
+            want.add((case, *b, len(pts)))
+
+        split(rs, (min(r["xmin"] for r in rs), min(r["ymin"] for r in rs),
+                   max(r["xmax"] for r in rs), max(r["ymax"] for r in rs)))
+    got = {(t.case_id, t.xmin, t.ymin, t.xmax, t.ymax, t.n_objects)
+           for t in adaptive.tiles_binary_space(o, SIZE).collect()}
+    assert got == want
