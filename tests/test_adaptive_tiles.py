@@ -147,3 +147,28 @@ def test_binary_space_matches_recursive_split(spark, objs):
     got = {(t.case_id, t.xmin, t.ymin, t.xmax, t.ymax, t.n_objects)
            for t in adaptive.tiles_binary_space(o, SIZE).collect()}
     assert got == want
+
+
+def test_str_exact(spark, objs):
+    o, rows = objs
+    want = set()
+    for case, rs in _by_case(rows).items():
+        n = len(rs)
+        k = math.ceil(math.sqrt(math.ceil(n / SIZE)))
+        ymin, ymax = min(r["ymin"] for r in rs), max(r["ymax"] for r in rs)
+        xs = sorted(rs, key=lambda r: (r["cx"], r["line_id"]))
+        for s in range(1, k + 1):
+            a, b = (s - 1) * n // k, s * n // k
+            x0 = min(r["xmin"] for r in rs) if s == 1 else xs[a]["cx"]
+            x1 = max(r["xmax"] for r in rs) if s == k else xs[b]["cx"]
+            strip = sorted(xs[a:b], key=lambda r: (r["cy"], r["line_id"]))
+            m = len(strip)
+            runs = math.ceil(m / SIZE)
+            for t in range(1, runs + 1):
+                c, d = (t - 1) * m // runs, t * m // runs
+                y0 = ymin if t == 1 else strip[c]["cy"]
+                y1 = ymax if t == runs else strip[d]["cy"]
+                want.add((case, s, t, x0, y0, x1, y1, d - c))
+    got = {(r.case_id, r.strip, r.run, r.xmin, r.ymin, r.xmax, r.ymax, r.n_objects)
+           for r in adaptive.tiles_str(o, SIZE).collect()}
+    assert got == want
