@@ -149,3 +149,25 @@ def test_assign_tiles_and_occupancy_against_direct_checks(spark, root):
         occupied = {w[3] for w in rows}
         both = {w[3] for w in rows if w[1] == "left"} & {w[3] for w in rows if w[1] == "right"}
         assert (r.n_occupied, r.n_both) == (len(occupied), len(both))
+
+
+def test_nuclei_per_region_against_direct_checks(spark, root):
+    from tilewise.functions.geometry import Geoms, predicate_mask, relate_geoms
+    from tilewise.functions.wkt import check_geometry
+
+    objs = jobs.load_objects(spark, root, ["tissue-v1", "unet-v2"]).select(
+        "algo", "case_id", "line_id", "wkt").collect()
+    regions = [o for o in objs if o.algo == "tissue-v1"]
+    nuclei = [o for o in objs if o.algo == "unet-v2"]
+    pairs = [(r, n) for r in regions for n in nuclei if r.case_id == n.case_id]
+    A = Geoms.from_rings([check_geometry(r.wkt)[1] for r, _ in pairs]).prepare()
+    B = Geoms.from_rings([check_geometry(n.wkt)[1] for _, n in pairs]).prepare()
+    f = relate_geoms(A, B)
+    within, meet = predicate_mask(f, "contains"), predicate_mask(f, "intersects")
+    want = {r.line_id: [0, 0] for r in regions}
+    for (r, _), w, m in zip(pairs, within, meet):
+        want[r.line_id][0] += int(w)
+        want[r.line_id][1] += int(m)
+    got = {r.region_line_id: [r.n_within, r.n_intersecting] for r in jobs.nuclei_per_region(spark, root).collect()}
+    assert got == want
+    assert all(w <= m for w, m in got.values())
