@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import weakref
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators are tuned for; callers may override any of them.
@@ -72,31 +73,52 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs cut long lineages by writing tables under this folder, which on a
-    cluster must be shared storage.  It is read from the session and never
-    invented here.
+    cluster must be shared storage, so a cluster session without it is an
+    error.  A local session without it gets a temporary folder of its own.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-    if d.startswith("file:"):
-        d = d[len("file:"):]
-    return d.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        master = spark.sparkContext.master
+        if master.startswith("local-cluster") or not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="tilewise-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
     Cuts the lineage (iterative jobs) and survives the loss of executors,
-    unlike a cache.  Without a configured checkpoint folder the rows are
-    cached instead (memory and disk; lost blocks are recomputed).
+    unlike a cache.  The folder is removed by ``discard``, or when the
+    session's JVM ends.
     """
     spark = df.sparkSession
-    try:
-        root = checkpoint_root(spark)
-    except RuntimeError:
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
-        out.count()
-        return out
-    path = f"{root}/tilewise-{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/tilewise-{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    hadoop_path, fs = _hadoop(spark, path)
+    fs.deleteOnExit(hadoop_path)
+    out = spark.read.schema(df.schema).parquet(path)
+    _WRITTEN[id(out)] = (weakref.ref(out), path)
+    return out
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files behind tables that ``materialize`` returned in this run.
+
+    Only for tables that nothing reads any more; other DataFrames are ignored.
+    """
+    for df in tables:
+        ref, path = _WRITTEN.pop(id(df), (None, None))
+        if ref is not None and ref() is df:
+            hadoop_path, fs = _hadoop(df.sparkSession, path)
+            fs.delete(hadoop_path, True)
+
+
+# folders that materialize made, by the identity of the DataFrame it returned
+_WRITTEN: dict = {}
+
+
+def _hadoop(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
