@@ -29,7 +29,7 @@ from tilewise.llm.sampling import labelled_texts
 
 BUCKETS = 4096
 RANK = 8
-SAMPLE_ROWS = 4000
+SAMPLE_ROWS = 3000
 THRESHOLD = 0.3
 LENGTH_CLASSES = 24
 
