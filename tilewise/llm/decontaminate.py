@@ -89,15 +89,15 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     chosen = items.select(F.col(item_id).cast("string").alias("name"), F.col(item_text).alias("text")).distinct()
     size = chosen.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = size // BLOCK_CHARS + 1
+    docs = docs.drop("n_words", "hit_words", "hit_items")
     columns = docs.columns
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     out = docs.withColumns({"n_words": F.lit(0).cast("bigint"), "hit_words": F.lit(None).cast(_RANGES_SQL),
                             "hit_items": F.lit(None).cast("array<string>")})
     for block in range(blocks):
         rows = chosen.where(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == block).collect()
         search = spark.sparkContext.broadcast(WindowSearch([tuple(r) for r in rows], window))
         out = tables.map_batches(out, _searcher(search, columns.index(text), len(columns)),
-                                 f"{schema}, n_words bigint, hit_words {_RANGES_SQL}, hit_items array<string>")
+                                 tables.extended(docs, f"n_words bigint, hit_words {_RANGES_SQL}, hit_items array<string>"))
     return out
 
 
@@ -113,7 +113,8 @@ def contamination(spark: SparkSession, root: str) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents of ``docs`` in which no window of a benchmark item occurs."""
-    return find_items(docs, items).where(F.size("hit_words") == 0).select(*docs.columns)
+    found = find_items(tables.apart(docs, "text"), items)
+    return tables.rejoined(found.where(F.size("hit_words") == 0), docs.columns)
 
 
 def _searcher(search, at: int, width: int):

@@ -141,6 +141,7 @@ def _on(found: list[tuple[str, str]], path: str) -> list[str]:
 
 def extract(pages: DataFrame, page: str = "html", url: str = "url") -> DataFrame:
     """``pages`` with the column ``main_text``."""
+    pages = pages.drop("main_text", "_host", "_path")
     hosts = pages.select(host_of(F.col(url)).alias("host"), page)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,8 +168,7 @@ def extract(pages: DataFrame, page: str = "html", url: str = "url") -> DataFrame
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())],
                                              [*columns, "main_text"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema)
-    return tables.map_batches(joined, run, f"{schema}, main_text string")
+    return tables.map_batches(joined, run, tables.extended(pages, "main_text string"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -34,6 +34,7 @@ _REMOVED = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
 def remove_repeated_units(docs: DataFrame, key: str = "doc_id", text: str = "text", separator: str = LINE,
                           min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with ``kept_text``, ``n_units`` and ``removed`` (start and length in characters)."""
+    docs = docs.drop("kept_text", "n_units", "removed", "_cut", *_ROW)
     named = with_row_name(docs, key, text)
     units = materialize(_units(named.select(*_ROW, F.col(key).alias("id"), text), separator, min_words,
                                dict(docs.dtypes)[key]), "units")
@@ -55,9 +56,8 @@ def remove_repeated_units(docs: DataFrame, key: str = "doc_id", text: str = "tex
                  pa.array([d[1] for d in done], pa.int64()), pa.array([d[2] for d in done], _REMOVED)],
                 [*columns, "kept_text", "n_units", "removed"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return tables.map_batches(joined, run, f"{schema}, kept_text string, n_units bigint, "
-                                           "removed array<struct<start: bigint, length: bigint>>")
+    return tables.map_batches(joined, run, tables.extended(
+        docs, "kept_text string, n_units bigint, removed array<struct<start: bigint, length: bigint>>"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -95,12 +95,14 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_mix(docs: DataFrame) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as it is taken, numbered by ``copy``."""
+    columns = [c for c in docs.columns if c != "copy"]
     taken = mix(docs).where("copies > 0 and size > 0").groupBy("doc_id", "text_hash", "source").agg(
         F.max("copies").alias("copies"))
     same = [F.col(f"d.{c}").eqNullSafe(F.col(f"t.{c}")) for c in ("doc_id", "text_hash", "source")]
-    rows = docs.withColumn("text_hash", F.xxhash64("text")).alias("d").join(taken.alias("t"), same)
-    return rows.select(*[F.col(f"d.`{c}`") for c in docs.columns],
-                       F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    own = tables.apart(docs.select(*[f"`{c}`" for c in columns]), "doc_id", "text", "source")
+    rows = own.withColumn("text_hash", F.xxhash64("text")).alias("d").join(taken.alias("t"), same)
+    rows = rows.select("d.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    return rows.select(*tables.together(rows, columns), "copy")
 
 
 def _pivot(units: DataFrame, most_documents: int) -> DataFrame:

@@ -80,7 +80,7 @@ def fingerprints_with_next(docs: DataFrame, key: str = "doc_id", text: str = "te
     rows = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("tie"), F.col(text).alias("text"))
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.approxQuantile(key, [i / parts for i in range(1, parts)], 1 / (4 * parts))
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     bucket = Bucketizer(splits=splits, inputCol="_id", outputCol="_part", handleInvalid="keep")
 
     def dealt(table: DataFrame) -> DataFrame:

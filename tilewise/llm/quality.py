@@ -134,6 +134,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int
 def score(docs: DataFrame, machine: FactorisationMachine, text: str = "text") -> DataFrame:
     """``docs`` with the column ``score``, the probability of good quality."""
     model = docs.sparkSession.sparkContext.broadcast(machine)
+    docs = docs.drop("score")
     at, columns = docs.columns.index(text), docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,8 +142,7 @@ def score(docs: DataFrame, machine: FactorisationMachine, text: str = "text") ->
             scores = [model.value.score(*features(t.as_py())) for t in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*columns, "score"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return tables.map_batches(docs, run, f"{schema}, score double")
+    return tables.map_batches(docs, run, tables.extended(docs, "score double"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -155,4 +155,5 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the classifier accepts."""
-    return score(docs, train(docs, labels)).where(F.col("score") >= THRESHOLD).select(*docs.columns)
+    scored = score(tables.apart(docs, "doc_id", "text"), train(docs, labels))
+    return tables.rejoined(scored.where(F.col("score") >= THRESHOLD), docs.columns)

@@ -19,7 +19,7 @@ positions that loses nothing:
 
 Defined results: a null text is empty; texts shorter than ``min_bytes`` are
 kept whole; rows that repeat both id and text count as separate occurrences;
-a cut inside a character drops the broken bytes from the text form only.
+the text form also drops characters that a cut broke, and replacement characters.
 """
 
 from __future__ import annotations
@@ -73,6 +73,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ``removed`` lists the maximal removed runs as (start, length) in bytes of
     the original UTF-8 text.
     """
+    docs = docs.drop("kept", "removed", "_runs", *_ROW)
     starts = repeated_starts(docs, key, text, min_bytes)
     runs = starts.groupBy(*_ROW).agg(F.collect_set(F.struct("first", "last")).alias("_runs"))
     named = with_row_name(docs, key, text)
@@ -93,9 +94,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 [*batch.columns[:-1], pa.array(kept, pa.binary()), pa.array(removed, _SPANS)],
                 [*columns, "kept", "removed"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return tables.map_batches(joined, run,
-                              f"{schema}, kept binary, removed array<struct<start: bigint, length: bigint>>")
+    return tables.map_batches(joined, run, tables.extended(
+        docs, "kept binary, removed array<struct<start: bigint, length: bigint>>"))
 
 
 def removed_passages(spark: SparkSession, root: str) -> DataFrame:
@@ -109,13 +109,14 @@ def removed_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text`` and ``n_chars`` counted again."""
-    found = remove_repeats(docs)
-    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.try_validate_utf8(F.col("kept").cast("string")))
-    text = F.coalesce(text, F.make_valid_utf8(F.col("kept").cast("string")))
+    own = [c for c in ("doc_id", "text", "n_chars") if c in docs.columns]
+    found = remove_repeats(tables.apart(docs, *own))
+    cut = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(cut)
     out = found.withColumn("text", text)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length(tables.text_or_empty()).cast(dict(docs.dtypes)["n_chars"]))
-    return out.select(*docs.columns)
+    return tables.rejoined(out, docs.columns)
 
 
 def with_row_name(docs: DataFrame, key: str, text: str) -> DataFrame:

@@ -130,10 +130,10 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     found = near_duplicates(docs.select("text", name.alias("_name")), "_name")
     kept = materialize(found.where("_name = component").groupBy("_name").agg(F.count("*").alias("_rows")),
                        "simhash-kept")
-    rows = docs.withColumn("_name", name).join(kept.select("_name"), "_name", "left_semi")
+    rows = tables.apart(docs, "doc_id", "text").withColumn("_name", name).join(kept.select("_name"), "_name", "left_semi")
     if not kept.where("_rows > 1").isEmpty():
         rows = rows.dropDuplicates(["_name"])
-    return rows.select(*docs.columns)
+    return tables.rejoined(rows, docs.columns)
 
 
 def _block_count(total: int, max_bits: int) -> int:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from tilewise.session import ensure_workers
 
@@ -18,19 +19,41 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def held_out(doc_id: Column | str = "doc_id") -> Column:
+def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document belongs to the held-out fold; a null id does not."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == 0
-                      if isinstance(doc_id, str) else
-                      F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def extended(df: DataFrame, columns: str) -> StructType:
+    """Schema of ``df`` followed by ``columns`` in DDL."""
+    return StructType([*df.schema.fields, *DataType.fromDDL(columns).fields])
+
+
+def apart(docs: DataFrame, *own: str) -> DataFrame:
+    """``own`` columns beside one struct of all others, whose names then clash with nothing."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in own]
+    return docs.select(*own, *([F.struct(*rest).alias("_others")] if rest else []))
+
+
+def rejoined(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Undo ``apart``: ``columns`` in their order, the own ones from ``df``."""
+    return df.select(*together(df, columns))
+
+
+def together(df: DataFrame, columns: list[str]) -> list[Column]:
+    return [F.col(c) if c in df.columns and c not in _inner(df) else F.col(f"_others.`{c}`").alias(c) for c in columns]
+
+
+def _inner(df: DataFrame) -> list[str]:
+    return df.schema["_others"].dataType.names if "_others" in df.columns else []
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                schema: str) -> DataFrame:
+                schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with this package made importable on the executors."""
     ensure_workers(df.sparkSession)
     return df.mapInArrow(function, schema)

@@ -167,6 +167,7 @@ def _fit_curve(rows: np.ndarray, steps: int = 50) -> tuple[float, float, float]:
 def score(docs: DataFrame, grammar: Grammar, text: str = "text") -> DataFrame:
     """``docs`` with the column ``score``, the probability that the text is toxic."""
     model = docs.sparkSession.sparkContext.broadcast(grammar)
+    docs = docs.drop("score")
     at, columns = docs.columns.index(text), docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,8 +175,7 @@ def score(docs: DataFrame, grammar: Grammar, text: str = "text") -> DataFrame:
             scores = [model.value.score(t.as_py()) for t in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*columns, "score"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return tables.map_batches(docs, run, f"{schema}, score double")
+    return tables.map_batches(docs, run, tables.extended(docs, "score double"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -38,8 +38,6 @@ ORDER = 4
 # Strength with which a longer context leans on the next shorter one.
 SMOOTHING = 5.0
 SYMBOLS = "abcdefghijklmnopqrstuvwxyz0./-_~^"
-# Share of accepted training URLs that the threshold may cost.
-ACCEPTED_LOSS = 0.001
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -93,18 +91,18 @@ def score_urls(shapes: DataFrame, junk: tuple = JUNK_WORDS) -> DataFrame:
 
 
 def threshold(scores: DataFrame) -> float:
-    """Between the classes where they part; else at the accepted URLs' lowest ``ACCEPTED_LOSS``."""
-    low, high = scores.agg(
-        F.percentile_approx(F.when(~F.col("rejected"), F.col("ratio")), ACCEPTED_LOSS, 10_000),
-        F.percentile_approx(F.when(F.col("rejected"), F.col("ratio")), 1 - ACCEPTED_LOSS, 10_000)).first()
-    if low is None or high is None:
+    """Half way between the median ratios of the accepted and the rejected URLs."""
+    accepted, rejected = scores.agg(F.percentile_approx(F.when(~F.col("rejected"), F.col("ratio")), 0.5),
+                                    F.percentile_approx(F.when(F.col("rejected"), F.col("ratio")), 0.5)).first()
+    if accepted is None or rejected is None:
         return float("-inf")
-    return (low + high) / 2 if high < low else low
+    return (accepted + rejected) / 2
 
 
 def filter_urls(pages: DataFrame, url: str = "url", rules: tuple = RULES, junk: tuple = JUNK_WORDS) -> DataFrame:
     """``pages`` with host, path, rule, verdict and the model's ``ratio``."""
     host, path = host_of(F.col(url)), path_of(F.col(url))
+    pages = pages.drop("host", "path", "rule", "verdict", "ratio", "_shape")
     placed = pages.withColumns({"host": host, "path": path})
     placed = placed.withColumn("_shape", shape_of(F.col("host"), F.col("path")))
     scores = score_urls(placed.select(F.col("_shape").alias("shape")), junk)
