@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from helpers import objects
 from tilewise.operators import adaptive
 from tilewise.plans import jobs
 
@@ -95,9 +96,16 @@ def test_quad_tree_matches_recursive_split(spark, objs):
     for case, rs in _by_case(rows).items():
         x0, y0 = min(r["xmin"] for r in rs), min(r["ymin"] for r in rs)
         x1, y1 = max(r["xmax"] for r in rs), max(r["ymax"] for r in rs)
-        full = 2 ** depth_limit
-        cells = [(min(int((r["cx"] - x0) / (x1 - x0) * full), full - 1),
-                  min(int((r["cy"] - y0) / (y1 - y0) * full), full - 1)) for r in rs]
+
+        def cell(v, low, high):
+            number = 0
+            for _ in range(depth_limit):  # a centre on a split line goes to the upper half
+                middle = (low + high) / 2
+                number = 2 * number + (v >= middle)
+                low, high = (middle, high) if v >= middle else (low, middle)
+            return number
+
+        cells = [(cell(r["cx"], x0, x1), cell(r["cy"], y0, y1)) for r in rs]
 
         def split(d, qx, qy):
             shift = depth_limit - d
@@ -172,3 +180,26 @@ def test_str_exact(spark, objs):
     got = {(r.case_id, r.strip, r.run, r.xmin, r.ymin, r.xmax, r.ymax, r.n_objects)
            for r in adaptive.tiles_str(o, SIZE).collect()}
     assert got == want
+
+
+def test_many_approximate_strips_stay_balanced(spark):
+    rows = [(i, "a", "c", f"POINT ({(i * 7919) % 10007} {i % 101})") for i in range(4000)]
+    tiles = adaptive.tiles_strip_approx(objects(spark, rows), 4).collect()
+    assert len(tiles) == 1000 and sum(t.n_objects for t in tiles) == 4000
+    assert max(t.n_objects for t in tiles) <= 8
+    assert sum(t.n_objects == 0 for t in tiles) <= 10
+
+
+def test_centres_on_split_lines_go_up(spark):
+    rows = [(i, "a", "c", f"POINT ({x} {y})") for i, (x, y) in enumerate(
+        [(0.1, 0.1), (0.7, 0.7), (0.4, 0.2), (0.2, 0.4), (0.4, 0.4)])]
+    low, high = 0.1, 0.7
+    middle = (low + high) / 2
+    found = {(round(t.xmin, 6), round(t.ymin, 6)): t.n_objects for t in
+             adaptive.tiles_quad_tree(objects(spark, rows), 1, 1).collect()}
+    want = {}
+    for _, _, _, wkt in rows:
+        x, y = map(float, wkt[7:-1].split())
+        key = (round(middle if x >= middle else low, 6), round(middle if y >= middle else low, 6))
+        want[key] = want.get(key, 0) + 1
+    assert {k: n for k, n in found.items() if n} == want

@@ -350,7 +350,8 @@ def relate_geoms(A: Geoms, B: Geoms, max_distance=None) -> dict:
     intersects = edge_hit | (a_in + a_bd > 0) | (b_in + b_bd > 0)
 
     area_a, area_b = A.area, B.area
-    tol = 1e-9 * np.maximum(np.maximum(area_a, area_b), 1e-300)
+    # relative to the smaller shape: a nucleus may stick out of a large outline by very little
+    tol = 1e-9 * np.maximum(np.minimum(area_a, area_b), 1e-300)
     # polygon / polygon
     poly = (dA == 2) & (dB == 2)
     # a part of one polygon lying inside the other without any boundary contact

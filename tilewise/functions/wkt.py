@@ -262,9 +262,12 @@ def rings_valid(rings: list) -> np.ndarray:
     rep = np.zeros(len(X), dtype=bool)
     rep[1:] = (X[1:] == X[:-1]) & (Y[1:] == Y[:-1]) & (rid[1:] == rid[:-1])
     X, Y, rid = X[~rep], Y[~rep], rid[~rep]
+    if not len(X):
+        return np.zeros(R, dtype=bool)
     n = np.bincount(rid, minlength=R)
     start = np.zeros(R, dtype=np.int64)
     np.cumsum(n[:-1], out=start[1:])
+    start = np.minimum(start, len(X) - 1)  # a ring without points at the end starts nowhere
     last = start + np.maximum(n, 1) - 1
     ok = (n >= 4) & (X[start] == X[last]) & (Y[start] == Y[last])
     m = n - 1

@@ -111,7 +111,8 @@ def tiles_str(objects: DataFrame, size: int = 512) -> DataFrame:
 # approximate strips (quantile sketches)
 # ---------------------------------------------------------------------------
 
-QUANTILES = 400
+# Quantiles that a sketch returns for each cut a group needs, and at least.
+QUANTILES_PER_CUT, LEAST_QUANTILES = 20, 400
 
 
 def _position(cuts: str, value: Column, steps: int = 32) -> Column:
@@ -129,14 +130,21 @@ def _position(cuts: str, value: Column, steps: int = 32) -> Column:
 
 
 def _approx_cuts(c: DataFrame, groups: list[str], coord: str, k: Column) -> DataFrame:
-    """Per group: ``k - 1`` cut values from a grid of sketch quantiles."""
-    ps = [i / QUANTILES for i in range(1, QUANTILES)]
-    q = c.groupBy(*groups).agg(F.percentile_approx(coord, ps, 10000).alias("_q"),
+    """Per group: ``k - 1`` cut values from a grid of sketch quantiles.
+
+    The grid is as fine as the group with the most cuts needs, so that strips
+    stay balanced however many there are.
+    """
+    sizes = c.groupBy(*groups).agg(F.count(F.lit(1)).alias("_cnt"))
+    most = sizes.agg(F.max(k)).first()[0] or 1
+    quantiles = max(LEAST_QUANTILES, QUANTILES_PER_CUT * most)
+    ps = [i / quantiles for i in range(1, quantiles)]
+    q = c.groupBy(*groups).agg(F.percentile_approx(coord, ps, max(10_000, 10 * quantiles)).alias("_q"),
                                F.count(F.lit(1)).alias("_cnt"))
     q = q.withColumn("_k", k)
     cuts = F.transform(F.sequence(F.lit(1), F.greatest(F.col("_k") - 1, F.lit(0))),
                        lambda s: F.element_at("_q", F.greatest(F.least(
-                           F.round(s * QUANTILES / F.col("_k")).cast("int"), F.lit(QUANTILES - 1)), F.lit(1))))
+                           F.round(s * quantiles / F.col("_k")).cast("int"), F.lit(quantiles - 1)), F.lit(1))))
     return q.select(*groups, "_k", "_cnt", F.when(F.col("_k") > 1, cuts).otherwise(F.array()).alias("_cuts"))
 
 
@@ -193,19 +201,32 @@ def tiles_str_approx(objects: DataFrame, size: int = 512) -> DataFrame:
 # quad tree
 # ---------------------------------------------------------------------------
 
+def _halvings(value: Column, low: Column, high: Column, depth: int) -> Column:
+    """Cell number of ``value`` after halving the range ``depth`` times.
+
+    Values are compared with the split lines themselves: one on a line goes to
+    the upper half.
+    """
+    def halve(state, _):
+        middle = (state["low"] + state["high"]) / 2
+        upper = (value >= middle) & (state["high"] > state["low"])
+        return F.struct(F.when(upper, middle).otherwise(state["low"]).alias("low"),
+                        F.when(upper, state["high"]).otherwise(middle).alias("high"),
+                        (state["cell"] * 2 + upper.cast("bigint")).alias("cell"))
+
+    start = F.struct(low.alias("low"), high.alias("high"), F.lit(0).cast("bigint").alias("cell"))
+    return F.aggregate(F.array(*[F.lit(0)] * depth), start, halve)["cell"]
+
+
 def tiles_quad_tree(objects: DataFrame, size: int = 512, max_depth: int = 8) -> DataFrame:
     """Leaves of a quad tree per case: split tiles above ``size`` centres into
     quadrants, down to ``max_depth``; empty leaves included."""
     D = int(max_depth)
     c = centres(objects)
     ext = _case_extent(objects)
-    full = 2 ** D
     cell = c.join(ext, "case_id").select(
-        "case_id",
-        F.least(F.floor(F.try_divide(F.col("cx") - F.col("exmin"), F.col("exmax") - F.col("exmin")) * full),
-                F.lit(full - 1)).alias("qx"),
-        F.least(F.floor(F.try_divide(F.col("cy") - F.col("eymin"), F.col("eymax") - F.col("eymin")) * full),
-                F.lit(full - 1)).alias("qy"))
+        "case_id", _halvings(F.col("cx"), F.col("exmin"), F.col("exmax"), D).alias("qx"),
+        _halvings(F.col("cy"), F.col("eymin"), F.col("eymax"), D).alias("qy"))
     cell = cell.fillna(0, ["qx", "qy"]).groupBy("case_id", "qx", "qy").agg(F.count(F.lit(1)).alias("n"))
     levels = []
     cur = cell
@@ -246,7 +267,7 @@ def tiles_quad_tree(objects: DataFrame, size: int = 512, max_depth: int = 8) ->
 # binary space partition
 # ---------------------------------------------------------------------------
 
-def tiles_binary_space(objects: DataFrame, size: int = 512, max_levels: int = 64) -> DataFrame:
+def tiles_binary_space(objects: DataFrame, size: int = 512) -> DataFrame:
     """Split every tile with more than ``size`` centres at the median of its
     longer side (x on a tie), level by level, until no tile splits.
 
@@ -262,7 +283,7 @@ def tiles_binary_space(objects: DataFrame, size: int = 512, max_levels: int = 64
         F.col("exmax").alias("bx1"), F.col("eymax").alias("by1"))
     cur = materialize(cur, "bsp")
     finished = []
-    for _ in range(max_levels):
+    while True:  # ends: every split leaves both children smaller
         stats = cur.groupBy("case_id", "tile").agg(F.count(F.lit(1)).alias("c"))
         big = stats.where(F.col("c") > size)
         if big.isEmpty():

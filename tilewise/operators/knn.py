@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,7 +49,7 @@ def knn_bounded(left: DataFrame, right: DataFrame, k: int, limit: float,
 
 
 def knn_join(left: DataFrame, right: DataFrame, k: int, exclude_self: bool = False,
-             by: Sequence[str] = ("case_id",), max_rounds: int = 60) -> DataFrame:
+             by: Sequence[str] = ("case_id",)) -> DataFrame:
     """The ``k`` nearest right objects of the same case for every left object."""
     if k < 1:
         raise ValueError("k must be >= 1")
@@ -79,18 +78,16 @@ def knn_join(left: DataFrame, right: DataFrame, k: int, exclude_self: bool = Fal
     remaining = materialize(left.join(cases.select("case_id", F.col("_r0").alias("_radius")), "case_id"),
                             "knn-left")
     results = []
-    for _ in range(max_rounds):
-        # candidates and status are cached for this round only; the rows
-        # carried to the next round are written out (checkpoint folder)
-        cand = _candidates(remaining, right, "_radius", exclude_self).persist(StorageLevel.MEMORY_AND_DISK)
+    while True:  # ends: the radius doubles until it spans the case
+        cand = materialize(_candidates(remaining, right, "_radius", exclude_self), "knn-candidates")
         counts = cand.groupBy("left_line_id").agg(F.count(F.lit(1)).alias("n"))
         status = (remaining.select("case_id", F.col("line_id").alias("left_line_id"), "_radius")
                   .join(counts, "left_line_id", "left")
                   .join(cases, "case_id"))
-        status = status.select(
+        status = materialize(status.select(
             "left_line_id",
             ((F.coalesce("n", F.lit(0)) >= need) | (F.col("diag") <= F.col("_radius"))).alias("done")
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        ), "knn-status")
         done = status.where("done").select("left_line_id")
         results.append(_top_k(cand.join(done, "left_line_id", "left_semi"), k))
         if status.where("not done").isEmpty():

@@ -24,12 +24,13 @@ def _origins(lo: str, hi: str, step: str) -> Column:
         f" o -> o <= ceil({hi}))")
 
 
-def heatmap_grid_params(extent: DataFrame, n: int = 32) -> DataFrame:
+def heatmap_grid_params(extent: DataFrame, n: int = 32, skip_small: bool = False) -> DataFrame:
     """Per case: steps and tile origins of the ``n`` by ``n`` heatmap grid.
 
     The step is span / (n - 1) per axis and origins advance by whole pixels
     from trunc(min), so neighbouring tiles may overlap by the fraction of
-    the step.  A case whose step is below 1 fails the job.
+    the step.  A case whose step is below 1 has no grid: it fails the job, or
+    with ``skip_small`` is left out so that the other cases go on.
     """
     if n is None or int(n) < 2:
         raise ValueError("the heatmap grid needs n >= 2")
@@ -38,12 +39,15 @@ def heatmap_grid_params(extent: DataFrame, n: int = 32) -> DataFrame:
     sy = F.col("span_y") / F.lit(n - 1)
     checked = extent.select("case_id", "xmin", "ymin", "xmax", "ymax",
                             sx.alias("_sx"), sy.alias("_sy"))
-    error = F.raise_error(F.concat(F.lit("heatmap step below 1 pixel for case "), F.col("case_id")))
     ok = (F.col("_sx") >= 1) & (F.col("_sy") >= 1)
-    # the steps themselves carry the check, so it cannot be pruned away
-    checked = checked.select("case_id", "xmin", "ymin", "xmax", "ymax",
-                             F.when(ok, F.col("_sx")).otherwise(error.cast("double")).alias("sx"),
-                             F.when(ok, F.col("_sy")).otherwise(error.cast("double")).alias("sy"))
+    if skip_small:
+        sx, sy = F.col("_sx"), F.col("_sy")
+        checked = checked.where(ok)
+    else:
+        # the steps themselves carry the check, so it cannot be pruned away
+        error = F.raise_error(F.concat(F.lit("heatmap step below 1 pixel for case "), F.col("case_id")))
+        sx, sy = (F.when(ok, F.col(c)).otherwise(error.cast("double")) for c in ("_sx", "_sy"))
+    checked = checked.select("case_id", "xmin", "ymin", "xmax", "ymax", sx.alias("sx"), sy.alias("sy"))
     return checked.select(
         "case_id", "sx", "sy",
         _origins("xmin", "xmax", "sx").alias("ox"),
@@ -51,6 +55,11 @@ def heatmap_grid_params(extent: DataFrame, n: int = 32) -> DataFrame:
     ).select("*", F.size("ox").alias("nx"), F.size("oy").alias("ny"))
 
 
+def too_small_for_grid(extent: DataFrame, n: int) -> DataFrame:
+    """The rows of ``extent`` whose step in an ``n`` by ``n`` heatmap grid is below one pixel."""
+    return extent.where(F.least("span_x", "span_y") < n - 1)
+
+
 def heatmap_tiles(params: DataFrame) -> DataFrame:
     """One row per tile: ``case_id, tile_id, xmin, ymin, xmax, ymax``.
 

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewise.operators import adaptive, clean, extent, heatmap, join, knn, tiling
 from tilewise.operators import range as rng
 from tilewise.plans import agreement, batch
+from tilewise.session import discard, materialize
 from tilewise.sources import documents, text
 from tilewise.sources import wkb as wkbsrc
 from tilewise.sources.tables import read_table
@@ -30,25 +30,35 @@ PAIR_KEYS = ("line_id", "id", "xmin", "ymin", "xmax", "ymax")
 # inputs
 # ---------------------------------------------------------------------------
 
-def scanned_lines(spark: SparkSession, root: str, algos: Sequence[str] | None = None) -> DataFrame:
+def scanned_lines(spark: SparkSession, root: str, algos: Sequence[str] | None = None,
+                  case_ids: Sequence[str] | None = None) -> DataFrame:
+    """Lines of the chosen algorithms and cases; both filters reach the file scan."""
     lines = read_table(spark, root, "seg_lines")
-    if algos is not None:
-        lines = lines.where(F.col("algo").isin(list(dict.fromkeys(algos))))
+    for column, chosen in (("algo", algos), ("case_id", case_ids)):
+        if chosen is not None:
+            lines = lines.where(F.col(column).isin(list(dict.fromkeys(chosen))))
     return text.scan_wkt(lines)
 
 
-def parsed_lines(spark: SparkSession, root: str, algos: Sequence[str] | None = None) -> DataFrame:
-    """Parsed and validated lines, cached: later stages read them several times."""
-    return clean.parse_geometries(scanned_lines(spark, root, algos)).persist(StorageLevel.MEMORY_AND_DISK)
+def parsed_lines(spark: SparkSession, root: str, algos: Sequence[str] | None = None,
+                 case_ids: Sequence[str] | None = None) -> DataFrame:
+    return clean.parse_geometries(scanned_lines(spark, root, algos, case_ids))
+
+
+def load_objects(spark: SparkSession, root: str, algos: Sequence[str] | None = None,
+                 case_ids: Sequence[str] | None = None) -> DataFrame:
+    """Accepted objects of the chosen algorithms and cases, parsed as they are read."""
+    return clean.accepted(parsed_lines(spark, root, algos, case_ids))
 
 
-def load_objects(spark: SparkSession, root: str, algos: Sequence[str] | None = None) -> DataFrame:
-    """Accepted objects of the chosen algorithms."""
-    return clean.accepted(parsed_lines(spark, root, algos))
+def shared_objects(spark: SparkSession, root: str, algos: Sequence[str] | None = None,
+                   case_ids: Sequence[str] | None = None) -> DataFrame:
+    """Accepted objects written once as a table, for jobs that read them several times."""
+    return materialize(load_objects(spark, root, algos, case_ids), "objects")
 
 
 def _sides(spark, root, left_algo, right_algo):
-    objs = load_objects(spark, root, [left_algo, right_algo])
+    objs = shared_objects(spark, root, [left_algo, right_algo])
     return objs, objs.where(F.col("algo") == left_algo), objs.where(F.col("algo") == right_algo)
 
 
@@ -181,7 +191,7 @@ def join_dwithin(spark: SparkSession, root: str, left_algo="nucdet-v1", right_al
 
 
 def join_self(spark: SparkSession, root: str, algo=LEFT) -> DataFrame:
-    objs = load_objects(spark, root, [algo])
+    objs = shared_objects(spark, root, [algo])
     out = join.spatial_join(objs, objs, "intersects")
     return _pair_columns(out.where(F.col("left_line_id") != F.col("right_line_id")))
 
@@ -293,7 +303,7 @@ def join_all_pairs(spark: SparkSession, root: str,
                    algos: Sequence[str] = ("wshed-v1", "unet-v2", "unet-v3")) -> DataFrame:
     """Intersecting pairs of every dataset pair i < j, labelled, concatenated."""
     names = list(dict.fromkeys(algos))
-    objs = load_objects(spark, root, names)
+    objs = shared_objects(spark, root, names)
     parts = []
     for i in range(len(names)):
         for j in range(i + 1, len(names)):
@@ -324,13 +334,13 @@ def knn_join(spark: SparkSession, root: str, left_algo="nucdet-v1", right_algo=L
 
 
 def knn_self(spark: SparkSession, root: str, algo="nucdet-v1", k: int = 5) -> DataFrame:
-    objs = load_objects(spark, root, [algo])
+    objs = shared_objects(spark, root, [algo])
     return knn.knn_join(objs, objs, k, exclude_self=True)
 
 
 def range_query_window(spark: SparkSession, root: str, algo=RIGHT, case_id="SL-0000417-01-DX1",
                        window=(1000.0, 1000.0, 3000.0, 3000.0), predicate="intersects") -> DataFrame:
-    objs = load_objects(spark, root, [algo]).where(F.col("case_id") == case_id)
+    objs = load_objects(spark, root, [algo], [case_id])
     return rng.range_query_window(objs, *window, predicate=predicate)
 
 
@@ -394,7 +404,7 @@ def parsed_blobs(spark: SparkSession, root: str, algos: Sequence[str] | None = N
     blobs = read_table(spark, root, "seg_blobs")
     if algos is not None:
         blobs = blobs.where(F.col("algo").isin(list(dict.fromkeys(algos))))
-    return wkbsrc.parse_wkb_column(blobs).persist(StorageLevel.MEMORY_AND_DISK)
+    return wkbsrc.parse_wkb_column(blobs)
 
 
 def scan_wkb(spark: SparkSession, root: str) -> DataFrame:
@@ -411,7 +421,7 @@ def blob_objects(spark: SparkSession, root: str, algos: Sequence[str]) -> DataFr
 
 def heatmap_from_wkb(spark: SparkSession, root: str, left_algo="blobseg-a", right_algo="blobseg-b",
                      n: int = 32) -> DataFrame:
-    objs = blob_objects(spark, root, [left_algo, right_algo])
+    objs = materialize(blob_objects(spark, root, [left_algo, right_algo]), "objects")
     L = objs.where(F.col("algo") == left_algo)
     R = objs.where(F.col("algo") == right_algo)
     return heatmap_of(L, R, extent.combined_extent(objs, left_algo, right_algo), n)
@@ -444,7 +454,7 @@ def heatmap_from_documents(spark: SparkSession, root: str, left_execution="run-s
                            right_execution="run-seg-beta-0422", n: int = 32) -> DataFrame:
     imp = imported_documents(spark, root).where(
         F.col("execution_id").isin(left_execution, right_execution))
-    objs = documents.as_objects(imp).persist(StorageLevel.MEMORY_AND_DISK)
+    objs = materialize(documents.as_objects(imp), "objects")
     L = objs.where(F.col("algo") == left_execution)
     R = objs.where(F.col("algo") == right_execution)
     return heatmap_of(L, R, extent.combined_extent(objs, left_execution, right_execution), n)
@@ -466,25 +476,42 @@ def heatmap_batch(spark: SparkSession, root: str, algos: Sequence[str] = (LEFT,
     join.check_predicate(predicate)
     if n is None or int(n) < 2:
         raise ValueError("the heatmap grid needs n >= 2")
-    names = list(dict.fromkeys(algos))
-    objs = load_objects(spark, root, names)
-    if case_ids is None:
-        objs = objs.join(listed_cases(spark, root), "case_id", "left_semi")
-    else:
-        objs = objs.where(F.col("case_id").isin(list(dict.fromkeys(case_ids))))
-    return batch.batch_heatmaps(objs, names, metric, predicate, n)
+    return batch.batch_heatmaps(_batch_objects(spark, root, algos, case_ids), list(dict.fromkeys(algos)),
+                                metric, predicate, n)
+
+
+def _batch_lines(spark, root, algos, case_ids) -> DataFrame:
+    lines = scanned_lines(spark, root, algos, case_ids)
+    if case_ids is None:  # unlisted cases are dropped before their lines are parsed
+        lines = lines.join(listed_cases(spark, root), "case_id", "left_semi")
+    return lines
+
+
+def _batch_objects(spark, root, algos, case_ids) -> DataFrame:
+    return materialize(clean.accepted(clean.parse_geometries(_batch_lines(spark, root, algos, case_ids))), "objects")
+
+
+def heatmap_batch_tile_dice(spark: SparkSession, root: str) -> DataFrame:
+    """Heatmaps of every pair of three algorithms by the Dice score of each tile's united objects."""
+    return heatmap_batch(spark, root, (LEFT, RIGHT, "unet-v3"), metric="tile_dice")
 
 
 def run_heatmap_batch(spark: SparkSession, root: str, out_root: str, job_id: str | None = None,
                       **params) -> str:
     """The command-line job: compute all heatmaps, write them, return the job folder.
 
-    Rejected lines are quarantined as Parquet under ``job_folder/_rejected``.
+    Rejected lines are quarantined as Parquet under ``job_folder/_rejected``;
+    cases whose grid step would be below one pixel get no heatmap and are named
+    in ``job_folder/_without_grid``.
     """
     ranked = heatmap_batch(spark, root, **params)
     job_dir = batch.write_heatmaps(ranked, out_root, job_id)
-    names = list(dict.fromkeys(params.get("algos", (LEFT, RIGHT))))
-    clean.rejected(parsed_lines(spark, root, names)).write.mode("overwrite").parquet(f"{job_dir}/_rejected")
+    algos, case_ids = list(dict.fromkeys(params.get("algos", (LEFT, RIGHT)))), params.get("case_ids")
+    parsed = materialize(clean.parse_geometries(_batch_lines(spark, root, algos, case_ids)), "objects")
+    clean.rejected(parsed).write.mode("overwrite").parquet(f"{job_dir}/_rejected")
+    batch.cases_without_grid(clean.accepted(parsed), algos, params.get("n", 32)).coalesce(1).write.mode(
+        "overwrite").option("sep", "\t").csv(f"{job_dir}/_without_grid")
+    discard(parsed)
     return job_dir
 
 
@@ -560,7 +587,7 @@ def stream_heatmap_new_cases(spark: SparkSession, root: str, left_execution="run
 # ---------------------------------------------------------------------------
 
 def _both(spark, root, left_algo, right_algo):
-    return load_objects(spark, root, [left_algo, right_algo])
+    return shared_objects(spark, root, [left_algo, right_algo])
 
 
 def tiles_strip(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIGHT, size: int = 512) -> DataFrame:

@@ -114,7 +114,7 @@ def refresh_heatmaps(spark: SparkSession, out_root: str, touched: DataFrame, lef
     L = objs.where(F.col("algo") == left_execution)
     R = objs.where(F.col("algo") == right_execution)
     ext = extent.combined_extent(objs, left_execution, right_execution)
-    params = tiling.heatmap_grid_params(ext, n)
+    params = tiling.heatmap_grid_params(ext, n, skip_small=True)
     pairs = heatmap.pair_scores(join.spatial_join(
         L, R, "intersects", keep=("line_id", "xmin", "ymin", "xmax", "ymax")))
     filled = heatmap.heatmap_fill(params, heatmap.heatmap_mean(heatmap.join_by_tile(pairs, params), "jaccard"))
