@@ -81,9 +81,10 @@ def test_heatmap_fill_has_every_tile(spark, root):
 
 
 def test_batch_matches_single_pair_heatmap(spark, root):
-    single = {(r.case_id, r.tile_id): (r.rank, r.value) for r in jobs.heatmap_ranked(spark, root).collect()}
+    # means add up in the order in which rows arrive, so the last digits may differ
+    single = {(r.case_id, r.tile_id): (r.rank, round(r.value, 12)) for r in jobs.heatmap_ranked(spark, root).collect()}
     cases = {r.case_id for r in jobs.listed_cases(spark, root).collect()}
-    batch = {(r.case_id, r.tile_id): (r.rank, r.value) for r in jobs.heatmap_batch(spark, root).collect()}
+    batch = {(r.case_id, r.tile_id): (r.rank, round(r.value, 12)) for r in jobs.heatmap_batch(spark, root).collect()}
     assert batch == {k: v for k, v in single.items() if k[0] in cases}
 
 

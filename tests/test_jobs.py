@@ -90,3 +90,16 @@ def test_rings_without_points_are_invalid():
     assert list(rings_valid([square, empty])) == [True, False]
     assert list(rings_valid([empty, square, empty])) == [False, True, False]
     assert list(rings_valid([empty])) == [False]
+
+
+def test_rerun_leaves_only_its_own_heatmaps(spark, tmp_path):
+    rows_of = lambda *cases: spark.createDataFrame(
+        [(c, "a", "b", rank, 10 - rank, 0.0, 0.0, 1.0, 1.0, value) for c in cases
+         for rank, value in ((1, 0.1), (2, 0.7), (3, 0.4))],  # not sorted by value: the file order must be kept
+        "case_id string, left_algo string, right_algo string, rank int, tile_id bigint, xmin double, ymin double, "
+        "xmax double, ymax double, value double")
+    batch.write_heatmaps(rows_of("one", "two"), str(tmp_path), "job")
+    folder = batch.write_heatmaps(rows_of("two"), str(tmp_path), "job")
+    found = sorted((r.case_id, r.rank, r.tile_id, r.value) for r in batch.read_heatmaps(spark, folder).collect())
+    assert found == [("two", 1, 9, 0.1), ("two", 2, 8, 0.7), ("two", 3, 7, 0.4)]
+    assert not list(tmp_path.glob("_staging*"))
