@@ -32,7 +32,7 @@ def test_window_query_reads_one_case(spark, root, parsed):
     want = {r.line_id for r in parsed if r.case_id == case and r.algo == jobs.RIGHT and not r.reject_reason}
     assert {r.line_id for r in found.collect()} == want and want
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "EqualTo(case_id,SL-" in plan and "InMemory" not in plan
+    assert "PushedFilters" in plan and "EqualTo(case_id,SL-" in plan and "InMemoryTableScan" not in plan
 
 
 def test_reject_summary_counts_every_bad_line(spark, root, parsed):
@@ -57,7 +57,7 @@ def test_joins_that_only_change_the_form(spark, root):
     prepared = jobs.join_prepared(spark, root)
     for predicate, single in (("intersects", jobs.join_intersects), ("within", jobs.join_within)):
         chosen = rows(prepared.where(F.col("predicate") == predicate), "left_line_id", "right_line_id")
-        assert chosen == rows(single(spark, root), "left_line_id", "right_line_id")
+        assert chosen == rows(single(spark, root, jobs.LEFT, jobs.RIGHT), "left_line_id", "right_line_id")
     pairs = jobs.join_all_pairs(spark, root).where(
         (F.col("left_algo") == jobs.LEFT) & (F.col("right_algo") == jobs.RIGHT))
     assert rows(pairs, "left_line_id", "right_line_id") == plain

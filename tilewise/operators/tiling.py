@@ -41,7 +41,8 @@ def heatmap_grid_params(extent: DataFrame, n: int = 32, skip_small: bool = False
                             sx.alias("_sx"), sy.alias("_sy"))
     ok = (F.col("_sx") >= 1) & (F.col("_sy") >= 1)
     if skip_small:
-        sx, sy = F.col("_sx"), F.col("_sy")
+        # null where too small, since the filter may run after the divisions by the step
+        sx, sy = F.when(ok, F.col("_sx")), F.when(ok, F.col("_sy"))
         checked = checked.where(ok)
     else:
         # the steps themselves carry the check, so it cannot be pruned away
