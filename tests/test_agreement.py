@@ -153,7 +153,7 @@ def test_assign_tiles_and_occupancy_against_direct_checks(spark, root):
 
 
 def test_nuclei_per_region_against_direct_checks(spark, root):
-    from tilewise.functions.geometry import Geoms, predicate_mask, relate_geoms
+    from tilewise.functions.geometry import Geoms, satisfies, relate_geoms
     from tilewise.functions.wkt import check_geometry
 
     objs = jobs.load_objects(spark, root, ["tissue-v1", "unet-v2"]).select(
@@ -164,7 +164,7 @@ def test_nuclei_per_region_against_direct_checks(spark, root):
     A = Geoms.from_rings([check_geometry(r.wkt)[1] for r, _ in pairs]).prepare()
     B = Geoms.from_rings([check_geometry(n.wkt)[1] for _, n in pairs]).prepare()
     f = relate_geoms(A, B)
-    within, meet = predicate_mask(f, "contains"), predicate_mask(f, "intersects")
+    within, meet = satisfies(f, "contains"), satisfies(f, "intersects")
     want = {r.line_id: [0, 0] for r in regions}
     for (r, _), w, m in zip(pairs, within, meet):
         want[r.line_id][0] += int(w)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tilewise.functions.geometry import Geoms, predicate_mask, relate_geoms
+from tilewise.functions.geometry import Geoms, satisfies, relate_geoms
 from tilewise.functions.wkt import check_geometry
 
 S = "POLYGON ((0 0,4 0,4 4,0 4,0 0))"
@@ -48,7 +48,7 @@ def test_hand_worked_predicates_and_areas():
     B = Geoms.from_rings([rings(b) for _, b, _, _ in CASES]).prepare()
     f = relate_geoms(A, B, max_distance=10.0)
     for i, (_, _, want, area) in enumerate(CASES):
-        got = {p for p in PREDICATES if predicate_mask(f, p)[i]}
+        got = {p for p in PREDICATES if satisfies(f, p)[i]}
         assert got == want, (i, got, want)
         assert f["area_i"][i] == pytest.approx(area, abs=1e-9)
     assert f["distance"][6] == pytest.approx(np.sqrt(2))

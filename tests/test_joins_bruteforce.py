@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from tilewise.functions.geometry import Geoms, predicate_mask, relate_geoms
+from tilewise.functions.geometry import Geoms, satisfies, relate_geoms
 from tilewise.operators import join, knn
 from tilewise.plans import jobs
 
@@ -58,7 +58,7 @@ def test_predicate_joins_match_brute_force(spark, root, left, right, preds):
     A, B = _geoms([a for a, _ in pairs]), _geoms([b for _, b in pairs])
     facts = relate_geoms(A, B)
     for p in preds:
-        want = {(a["line_id"], b["line_id"]) for (a, b), ok in zip(pairs, predicate_mask(facts, p)) if ok}
+        want = {(a["line_id"], b["line_id"]) for (a, b), ok in zip(pairs, satisfies(facts, p)) if ok}
         got = join.spatial_join(L, R, p, keep=("line_id",)).select("left_line_id", "right_line_id").collect()
         got_set = {(r[0], r[1]) for r in got}
         assert len(got) == len(got_set), p

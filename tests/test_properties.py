@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from helpers import box, objects
-from tilewise.functions.geometry import Geoms, predicate_mask, relate_geoms
+from tilewise.functions.geometry import Geoms, satisfies, relate_geoms
 from tilewise.functions.wkt import check_geometry
 from tilewise.operators import join
 
@@ -41,7 +41,7 @@ def test_box_areas_and_laws(pairs):
         assert bool(f["intersects"][i]) == meet
     for p, q in [("contains", "within"), ("intersects", "intersects"), ("touches", "touches"),
                  ("overlaps", "overlaps"), ("equals", "equals")]:
-        assert (predicate_mask(f, p) == predicate_mask(g, q)).all()
+        assert (satisfies(f, p) == satisfies(g, q)).all()
 
 
 @settings(max_examples=60, deadline=None)

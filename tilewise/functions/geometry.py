@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tilewise.functions.lines import run_against
 from tilewise.functions.primitives import (
     integral_of_min,
     line_at,
@@ -366,20 +367,22 @@ def relate_geoms(A: Geoms, B: Geoms, max_distance=None) -> dict:
     interiors = np.where(pb_, b_in > 0, interiors)
     a_in_b = np.where(pa_, (a_out == 0) & (a_in + a_bd > 0), a_in_b)
     b_in_a = np.where(pb_, (b_out == 0) & (b_in + b_bd > 0), b_in_a)
-    # lines: boundaries meeting or probes inside decide; containment of a
-    # line is approximated by its probe and the absence of boundary crossings
-    line = ((dA == 1) | (dB == 1)) & ~pa_ & ~pb_
-    interiors = np.where(line, intersects, interiors)
-    a_in_b = np.where(line & (dA <= dB), intersects & ~edge_hit & (a_in > 0) & (a_out == 0), a_in_b)
-    b_in_a = np.where(line & (dB <= dA), intersects & ~edge_hit & (b_in > 0) & (b_out == 0), b_in_a)
-
-    crosses = np.zeros(P, dtype=bool)
-    crosses |= (dA == 0) & (dB >= 1) & (a_in > 0) & (a_out > 0)
-    crosses |= (dB == 0) & (dA >= 1) & (b_in > 0) & (b_out > 0)
-    crosses |= line & (dA != dB) & edge_hit & ~a_in_b & ~b_in_a
-    crosses |= (dA == 1) & (dB == 2) & (a_in > 0) & (a_out > 0)
-    crosses |= (dB == 1) & (dA == 2) & (b_in > 0) & (b_out > 0)
-    crosses |= (dA == 1) & (dB == 1) & edge_hit & ~a_in_b & ~b_in_a
+    crosses = (pa_ & (dB >= 1) & (a_in > 0) & (a_out > 0)) | (pb_ & (dA >= 1) & (b_in > 0) & (b_out > 0))
+    # lines: their pieces between the partner's edges, and the first vertex of
+    # every path, which stands for a path without length
+    a_line, b_line = (dA == 1) & (dB >= 1), (dB == 1) & (dA >= 1)
+    if (a_line | b_line).any():
+        a_run, b_run = run_against(A, B, a_line), run_against(B, A, b_line)
+        a_leaves, b_leaves = a_run["outside"] | (a_out > 0), b_run["outside"] | (b_out > 0)
+        both = a_line & b_line
+        enters = np.where(both, a_run["along"] | a_run["cross"],
+                          np.where(a_line, a_run["inside"] | (a_in > 0), b_run["inside"] | (b_in > 0)))
+        line = a_line | b_line
+        interiors = np.where(line, enters, interiors)
+        a_in_b = np.where(line, a_line & intersects & ~a_leaves, a_in_b)
+        b_in_a = np.where(line, b_line & intersects & ~b_leaves, b_in_a)
+        partly = np.where(both, ~a_run["along"] & ~a_in_b & ~b_in_a, np.where(a_line, a_leaves, b_leaves))
+        crosses |= line & enters & partly
 
     out = {
         "intersects": intersects & ~empty,
@@ -402,8 +405,11 @@ def relate_geoms(A: Geoms, B: Geoms, max_distance=None) -> dict:
     return out
 
 
-def predicate_mask(facts: dict, predicate: str) -> np.ndarray:
-    """Boolean mask of pairs satisfying a named predicate (left = a)."""
+def satisfies(facts: dict, predicate: str):
+    """Whether pairs satisfy a named predicate (a first), from their facts.
+
+    The facts are numpy arrays or Spark columns; the result is of the same sort.
+    """
     it, ii = facts["intersects"], facts["interiors"]
     ab, ba = facts["a_in_b"], facts["b_in_a"]
     da, db = facts["dim_a"], facts["dim_b"]
@@ -420,9 +426,7 @@ def predicate_mask(facts: dict, predicate: str) -> np.ndarray:
     if predicate == "equals":
         return ab & ba
     if predicate == "overlaps":
-        return (da == db) & ii & ~ab & ~ba
+        return (da == db) & ii & ~ab & ~ba & ~facts["crosses"]
     if predicate == "crosses":
         return facts["crosses"]
-    if predicate == "dwithin":
-        return np.isfinite(facts["distance"])
     raise ValueError(f"unknown predicate {predicate!r}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tilewise.functions.columns import EDGE_TABLE, GEOM, add_fields
-from tilewise.functions.geometry import EDGE_FLAT, EDGE_NEG, EDGE_POS, Geoms
+from tilewise.functions.geometry import EDGE_FLAT, EDGE_NEG, EDGE_POS, SHELL, Geoms
 
 # Outlines with more vertices than this also get an edge table, so that joins
 # can send a pair only the edges that can touch the partner.
@@ -83,14 +83,15 @@ def measured_columns(kinds: list, parsed: list) -> dict:
 def edge_tables(g: Geoms, ok: np.ndarray):
     """Edge tables (sorted by smallest x) of large outlines; NULL for other rows.
 
+    Lines have none: whether one leaves its partner shows only in the whole line.
     Every edge keeps its ring's orientation in its code (4 positive, 5
-    negative, 6 none for polygon rings; 1 for line paths).  ``edge_reach``
+    negative, 6 none).  ``edge_reach``
     is the longest x extent of an edge.
     """
     n = g.n
     codes_ok = np.ones(n, dtype=bool)
     if len(g.rcode):
-        low = np.bincount(g.ring_geom, weights=(g.rcode < 1), minlength=n) > 0
+        low = np.bincount(g.ring_geom, weights=(g.rcode < SHELL), minlength=n) > 0
         codes_ok = ~low
     big = ok & codes_ok & (g.nverts > EDGE_TABLE_VERTICES)
     sel = np.nonzero(big[g.e_geom])[0]
@@ -98,9 +99,8 @@ def edge_tables(g: Geoms, ok: np.ndarray):
     xlo = g.exmin[sel]
     order = np.lexsort((xlo, owner))
     sel, owner, xlo = sel[order], owner[order], xlo[order]
-    ring_code = g.rcode[g.ering[sel]]
     m = g.emult[sel]
-    code = np.where(ring_code >= 2, np.where(m > 0, EDGE_POS, np.where(m < 0, EDGE_NEG, EDGE_FLAT)), 1)
+    code = np.where(m > 0, EDGE_POS, np.where(m < 0, EDGE_NEG, EDGE_FLAT))
     counts = np.bincount(owner, minlength=n)
     offsets = np.zeros(n + 1, dtype=np.int32)
     np.cumsum(counts, out=offsets[1:])

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tilewise.functions.columns import EDGE_TABLE, GEOM
-from tilewise.functions.geometry import relate
+from tilewise.functions.geometry import relate, satisfies
 
 PREDICATES = ("intersects", "touches", "crosses", "contains", "adjacent", "disjoint",
               "equals", "dwithin", "within", "overlaps")
@@ -64,27 +64,11 @@ def check_predicate(predicate: str) -> str:
 
 def predicate_column(predicate: str) -> Column:
     """Boolean column over the fact columns for a named predicate (left first)."""
-    it, ii = F.col("_intersects"), F.col("_interiors")
-    ab, ba = F.col("_a_in_b"), F.col("_b_in_a")
-    da, db = F.col("_dim_a"), F.col("_dim_b")
     p = check_predicate(predicate)
-    if p in ("intersects", "adjacent"):
-        return it
-    if p == "disjoint":
-        return ~it
-    if p == "touches":
-        return it & ~ii & ~((da == 0) & (db == 0))
-    if p == "within":
-        return ab & ii
-    if p == "contains":
-        return ba & ii
-    if p == "equals":
-        return ab & ba
-    if p == "overlaps":
-        return (da == db) & ii & ~ab & ~ba
-    if p == "crosses":
-        return F.col("_crosses")
-    return F.col("distance").isNotNull()
+    if p == "dwithin":
+        return F.col("distance").isNotNull()
+    facts = ("intersects", "interiors", "a_in_b", "b_in_a", "crosses", "dim_a", "dim_b")
+    return satisfies({f: F.col(f"_{f}") for f in facts}, p)
 
 
 # ---------------------------------------------------------------------------

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilewise.operators import adaptive, clean, extent, heatmap, join, knn, tiling
+from tilewise.operators import adaptive, clean, cutting, extent, heatmap, join, knn, tiling
 from tilewise.operators import range as rng
 from tilewise.plans import agreement, batch
 from tilewise.session import discard, materialize
@@ -196,6 +196,22 @@ def join_self(spark: SparkSession, root: str, algo=LEFT) -> DataFrame:
     return _pair_columns(out.where(F.col("left_line_id") != F.col("right_line_id")))
 
 
+def _cuts(spark, root, algo):
+    lines = cutting.planned_paths(read_table(spark, root, "cut_lines"))
+    return lines, cutting.path_hits(lines, load_objects(spark, root, [algo]))
+
+
+def join_crosses_lines(spark: SparkSession, root: str, algo=LEFT) -> DataFrame:
+    """Pairs of a cutting path and a nucleus outline that it runs through and leaves."""
+    _, hits = _cuts(spark, root, algo)
+    return hits.where(F.col("contact") == "crossed").select("case_id", "cut_id", "line_id", "id")
+
+
+def cut_line_damage(spark: SparkSession, root: str, algo=LEFT) -> DataFrame:
+    """Length of every cutting path and how many nuclei it crosses, touches or lies within."""
+    return cutting.damage(*_cuts(spark, root, algo))
+
+
 # ---------------------------------------------------------------------------
 # pair measures and heatmaps
 # ---------------------------------------------------------------------------
