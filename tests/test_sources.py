@@ -129,3 +129,12 @@ def test_heatmap_job_rerun_replaces_its_files(spark, data_dir):
     want = jobs.heatmap_batch(spark, root).count()
     assert len(rows) == want
     assert spark.read.parquet(os.path.join(again, "_rejected")).count() > 0
+
+
+def test_collections_keep_the_order_of_their_parts():
+    text = "GEOMETRYCOLLECTION (POINT (1 1),POLYGON ((0 0,4 0,4 4,0 0)),LINESTRING (5 5,6 6),POLYGON ((7 7,9 7,9 9,7 7)))"
+    kind, rings, _ = check_geometry(text)
+    again, parts, why = check_wkb(to_wkb(kind, rings))
+    assert why is None and again == kind
+    assert [(c, list(xs), list(ys)) for c, xs, ys in parts] == [(c, list(xs), list(ys)) for c, xs, ys in rings]
+    assert [r[0] for r in parts] == [0, 2, 1, 2]

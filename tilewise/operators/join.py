@@ -101,19 +101,22 @@ def grid_statistics(left: DataFrame, right: DataFrame, by: Sequence[str]) -> dic
         F.percentile_approx(size, 0.9, 1000).alias("p90"),
         F.collect_set(F.when(F.col("_side") == 0, cls)).alias("lcls"),
         F.collect_set(F.when(F.col("_side") == 1, cls)).alias("rcls"))
-    row = per_group.agg(
-        F.sum("area").alias("area"), F.sum("n").alias("n"), F.max("p90").alias("p90"),
-        F.array_distinct(F.flatten(F.collect_list("lcls"))).alias("lcls"),
-        F.array_distinct(F.flatten(F.collect_list("rcls"))).alias("rcls")).first()
+    # one row per group and size class, so that no row gathers the classes of all groups
+    tagged = F.concat(*[F.transform(c, lambda x, side=side: F.struct(F.lit(side).alias("side"), x.alias("cls")))
+                        for side, c in enumerate(("lcls", "rcls"))])
+    first = F.col("i") == 0
+    row = per_group.select("area", "n", "p90", F.posexplode(tagged).alias("i", "c")).agg(
+        F.sum(F.when(first, F.col("area"))).alias("area"), F.sum(F.when(first, F.col("n"))).alias("n"),
+        F.max("p90").alias("p90"), F.collect_set("c").alias("classes")).first()
     n = row["n"] or 0
     if n == 0:
         return {"log2cs": 0, "left": [0], "right": [0], "empty": True}
     density = math.sqrt((row["area"] or 0.0) / n) * 2.0
     cs = max(row["p90"] or 0.0, density, 1e-9)
     k = int(math.ceil(math.log2(cs)))
-    lv = sorted({max(0, c - k) for c in row["lcls"]} or {0})
-    rv = sorted({max(0, c - k) for c in row["rcls"]} or {0})
-    return {"log2cs": k, "left": lv, "right": rv, "empty": False}
+    left_levels, right_levels = (sorted({max(0, c["cls"] - k) for c in row["classes"] if c["side"] == side} or {0})
+                                 for side in (0, 1))
+    return {"log2cs": k, "left": left_levels, "right": right_levels, "empty": False}
 
 
 def _cells(df: DataFrame, p: str, other_levels: list[int], k: int) -> DataFrame:
