@@ -1,9 +1,11 @@
 """Grid joins and nearest neighbours against brute force over all same-case pairs."""
 
 import os
+import random
 
 import numpy as np
 import pytest
+from helpers import box, objects
 
 from tilewise.functions.geometry import Geoms, satisfies, relate_geoms
 from tilewise.operators import join, knn
@@ -115,3 +117,19 @@ def test_join_self_both_orders(spark, root):
     rows = {(r.left_line_id, r.right_line_id) for r in jobs.join_self(spark, root).collect()}
     assert all(a != b for a, b in rows)
     assert all((b, a) in rows for a, b in rows)
+
+
+def test_sizes_of_many_classes_on_both_sides(spark):
+    rng = random.Random(2)
+
+    def boxes(first, algo, sizes):
+        for i in range(150):
+            x, y, w, h = rng.randrange(3000), rng.randrange(3000), rng.choice(sizes), rng.choice(sizes)
+            yield first + i, algo, "c", (x, y, x + w, y + h)
+
+    left, right = list(boxes(0, "a", (2, 9, 70, 900))), list(boxes(1000, "b", (1, 30, 2500)))
+    sides = [objects(spark, [(i, a, c, box(*b)) for i, a, c, b in side]) for side in (left, right)]
+    want = {(i, j) for i, _, _, p in left for j, _, _, q in right
+            if p[0] <= q[2] and q[0] <= p[2] and p[1] <= q[3] and q[1] <= p[3]}
+    found = [(r.left_line_id, r.right_line_id) for r in join.spatial_join(*sides, "intersects").collect()]
+    assert len(found) == len(want) and set(found) == want

@@ -102,8 +102,8 @@ def grid_statistics(left: DataFrame, right: DataFrame, by: Sequence[str]) -> dic
         F.collect_set(F.when(F.col("_side") == 0, cls)).alias("lcls"),
         F.collect_set(F.when(F.col("_side") == 1, cls)).alias("rcls"))
     # one row per group and size class, so that no row gathers the classes of all groups
-    tagged = F.concat(*[F.transform(c, lambda x, side=side: F.struct(F.lit(side).alias("side"), x.alias("cls")))
-                        for side, c in enumerate(("lcls", "rcls"))])
+    tagged = F.concat(F.transform("lcls", lambda c: F.struct(F.lit(0).alias("side"), c.alias("cls"))),
+                      F.transform("rcls", lambda c: F.struct(F.lit(1).alias("side"), c.alias("cls"))))
     first = F.col("i") == 0
     row = per_group.select("area", "n", "p90", F.posexplode(tagged).alias("i", "c")).agg(
         F.sum(F.when(first, F.col("area"))).alias("area"), F.sum(F.when(first, F.col("n"))).alias("n"),
