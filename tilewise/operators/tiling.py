@@ -102,6 +102,24 @@ def tag_boxes(boxes: DataFrame, params: DataFrame, prefix: str = "") -> DataFram
     return out.drop("_gcase", "_sx", "_sy", "_ox", "_oy", "_ny", "_ix", "_iy")
 
 
+def exact_grid_tiles(extent: DataFrame, n: int) -> DataFrame:
+    """``case_id`` and bounds of ``n`` by ``n`` tiles with steps of span / (n - 1), of any size.
+
+    An axis without span has one tile.
+    """
+    if n is None or int(n) < 2:
+        raise ValueError("the grid needs n >= 2")
+
+    def place(axis: str) -> Column:
+        span = F.col(f"span_{axis}")
+        return F.explode(F.sequence(F.lit(0), F.when(span > 0, int(n) - 1).otherwise(0)))
+
+    cells = extent.withColumn("i", place("x")).withColumn("j", place("y"))
+    return cells.select("case_id", *[
+        (F.col(f"{axis}min") + (F.col(k) + step) * F.col(f"span_{axis}") / (int(n) - 1)).alias(f"{axis}{end}")
+        for step, end in ((0, "min"), (1, "max")) for axis, k in (("x", "i"), ("y", "j"))])
+
+
 def fixed_grid_shape(extent: DataFrame, size: int = 512) -> DataFrame:
     """Per case: origin, spans and the tile counts ``nx``, ``ny`` of the join grid.
 

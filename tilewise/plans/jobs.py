@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilewise.operators import adaptive, clean, cutting, extent, heatmap, join, knn, tiling
+from tilewise.operators import adaptive, clean, clusters, coverage, cutting, extent, heatmap, join, knn, tiling
 from tilewise.operators import range as rng
-from tilewise.plans import agreement, batch
+from tilewise.plans import agreement, batch, partitioned
 from tilewise.session import discard, materialize
 from tilewise.sources import documents, text
 from tilewise.sources import wkb as wkbsrc
@@ -276,6 +276,15 @@ def heatmap_ranked(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RI
             .orderBy("case_id", "rank"))
 
 
+def heatmap_partitioned(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIGHT, tilesize: int = 32,
+                        partitioners: Sequence[str] = partitioned.PARTITIONERS) -> DataFrame:
+    """Jaccard heatmaps on chosen tilings: finer tiles for crowded areas, a grid for small cases."""
+    names = partitioned.check_partitioners(partitioners)
+    objs, L, R = _sides(spark, root, left_algo, right_algo)
+    scored = heatmap.pair_scores(join.spatial_join(L, R, "intersects", keep=PAIR_KEYS))
+    return partitioned.heatmaps(objs, extent.combined_extent(objs, left_algo, right_algo), scored, names, tilesize)
+
+
 # ---------------------------------------------------------------------------
 # several predicates, projections and dataset pairs
 # ---------------------------------------------------------------------------
@@ -398,6 +407,40 @@ def roi_agreement(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIG
     return agreement.roi_agreement(read_table(spark, root, "rois"), L, scored)
 
 
+def segmentation_score(spark: SparkSession, root: str, truth_algo=LEFT, found_algo=RIGHT,
+                       threshold: float = 0.5) -> DataFrame:
+    """Object-by-object score of one segmentation against a reference one, per case."""
+    _, truth, found = _sides(spark, root, truth_algo, found_algo)
+    scored = heatmap.pair_scores(join.spatial_join(truth, found, "intersects", keep=("line_id",)))
+    return agreement.segmentation_score(truth, found, scored, threshold)
+
+
+def consensus_nuclei(spark: SparkSession, root: str, algos: Sequence[str] = (LEFT, RIGHT, "unet-v3"),
+                     threshold: float = 0.5) -> DataFrame:
+    """Outlines of the same nucleus by several algorithms, grouped, with who found it."""
+    objs = shared_objects(spark, root, algos)
+    left, right = batch.pair_tagged(objs, algos)
+    scored = heatmap.pair_scores(join.spatial_join(left, right, "intersects", keep=("line_id",)))
+    return agreement.consensus(objs, scored, threshold)
+
+
+def _points(spark, root, algo):
+    return load_objects(spark, root, [algo]).where(F.col("kind") == "POINT").select(
+        "line_id", "case_id", "xmin", "ymin", "xmax", "ymax")
+
+
+def nucleus_clusters(spark: SparkSession, root: str, algo="nucdet-v1", radius: float = 40.0,
+                     min_points: int = 8) -> DataFrame:
+    """Dense clusters of detected nuclei, and the nuclei outside any."""
+    return clusters.density_clusters(materialize(_points(spark, root, algo), "points"), radius, min_points)
+
+
+def density_by_tissue(spark: SparkSession, root: str, algo="nucdet-v1") -> DataFrame:
+    """Nuclei per square millimetre in each tissue class outlined on a slide."""
+    return coverage.density_by_label(read_table(spark, root, "rois"), read_table(spark, root, "images"),
+                                     materialize(_points(spark, root, algo), "points"))
+
+
 def catalog_coverage(spark: SparkSession, root: str, algos: Sequence[str] = (LEFT, RIGHT)) -> DataFrame:
     names = list(dict.fromkeys(algos))
     cases = text.parse_case_list(read_table(spark, root, "case_list"))
