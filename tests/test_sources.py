@@ -5,12 +5,13 @@ import tempfile
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
+from helpers import box, objects
 
-
-from helpers import objects
 from tilewise.functions.wkb import check_wkb, to_wkb
 from tilewise.functions.wkt import check_geometry
-from tilewise.plans import jobs
+from tilewise.plans import batch, jobs
+from tilewise.sources import text
 from tilewise.sources import wkb as wkbsrc
 from tilewise.streaming import documents as docstream
 
@@ -121,7 +122,9 @@ def test_heatmap_job_rerun_replaces_its_files(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     out = tempfile.mkdtemp(prefix="heatmaps-")
     first = jobs.run_heatmap_batch(spark, root, out, "job-a")
-    again = jobs.run_heatmap_batch(spark, root, out, "job-a")
+    with pytest.raises(FileExistsError):
+        jobs.run_heatmap_batch(spark, root, out, "job-a")
+    again = jobs.run_heatmap_batch(spark, root, out, "job-a", force=True)
     assert first == again
     rows = batch.read_heatmaps(spark, again).collect()
     keys = [(r.case_id, r.left_algo, r.right_algo, r.tile_id) for r in rows]
@@ -138,3 +141,25 @@ def test_collections_keep_the_order_of_their_parts():
     assert why is None and again == kind
     assert [(c, list(xs), list(ys)) for c, xs, ys in parts] == [(c, list(xs), list(ys)) for c, xs, ys in rings]
     assert [r[0] for r in parts] == [0, 2, 1, 2]
+
+
+def test_heatmap_job_reads_text_files(spark, tmp_path):
+    """Made-up lines; one case is a plain file per algorithm, one a folder of part files."""
+    files = {"a/one": [f"1\t{box(0, 0, 100, 100)}\r", "", "2\tPOLYGON ((0 0"], "b/one": [f"1\t{box(0, 50, 100, 150)}"],
+             "a/two [x]/part-0": [f"1\t{box(0, 0, 90, 90)}"], "b/two [x]/part-0": [f"1\t{box(0, 0, 90, 90)}"],
+             "a/only": [f"1\t{box(0, 0, 90, 90)}"], "a/unlisted": ["1\tx"], "a/tiny": [f"1\t{box(0, 0, 2, 2)}"],
+             "b/tiny": [f"1\t{box(0, 0, 2, 2)}"]}
+    for name, lines in files.items():
+        file = tmp_path / "in" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    job = jobs.run_heatmap_batch(spark, "", str(tmp_path / "out"), "job", ["a", "b", "missing"], catalog=str(tmp_path / "in"),
+                                 case_ids=["one", "two [x]", "only", "tiny", "absent"], n=4)
+    rows = batch.read_heatmaps(spark, job).collect()
+    assert len({r.case_id for r in rows}) == 2
+    assert max(r.value for r in rows if r.case_id == "one") == pytest.approx(1 / 3)
+    assert [(r.case_id, r.reject_reason) for r in spark.read.parquet(f"{job}/_rejected").collect()] == [("one", "unparsable")]
+    assert [r.value for r in spark.read.text(f"{job}/_without_grid").collect()] == ["tiny\ta\tb"]
+    assert text.read_catalog_files(spark, str(tmp_path / "nowhere")).isEmpty()
+    found = {(r.algo, r.case_id) for r in text.read_catalog_files(spark, str(tmp_path / "in")).collect()}
+    assert found == {tuple(f.split("/")[:2]) for f in files}

@@ -5,7 +5,7 @@ Jobs:
 * ``heatmap`` — heatmaps of every algorithm pair on every listed case,
   written as one TSV file set per case and pair under ``OUT/JOB_ID``.
 * ``join`` — a spatial join of two algorithms written as TSV records
-  (both objects, areas, scores, join tile) under ``OUT``.
+  (both objects, areas, scores, join tile) to the new folder ``OUT``.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--n", type=int, default=32, help="heatmap grid size")
     ap.add_argument("--size", type=int, default=512, help="objects per join tile")
     ap.add_argument("--job-id", default=None)
+    ap.add_argument("--catalog", default=None,
+                    help="folder of algorithm/case text files to read instead of the seg_lines table (heatmap)")
+    ap.add_argument("--force", action="store_true", help="replace the folder of a finished job (heatmap)")
     ap.add_argument("--master", default=None)
     args = ap.parse_args(argv)
 
@@ -46,13 +49,14 @@ def main(argv: list[str] | None = None) -> int:
         cases = args.cases.split(",") if args.cases else None
         job_dir = jobs.run_heatmap_batch(spark, args.root, args.out, args.job_id, algos=algos,
                                          case_ids=cases, metric=args.metric,
-                                         predicate=args.predicate, n=args.n)
+                                         predicate=args.predicate, n=args.n,
+                                         catalog=args.catalog, force=args.force)
         print(job_dir)
     else:
         if len(algos) != 2:
             ap.error("join takes exactly two algorithms")
         pairs = jobs.export_pairs(spark, args.root, algos[0], algos[1], args.predicate, args.size)
-        batch.export_lines(pairs).write.mode("overwrite").text(args.out)
+        batch.export_lines(pairs).write.text(args.out)
         print(args.out)
     return 0
 

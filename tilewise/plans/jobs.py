@@ -556,20 +556,37 @@ def heatmap_batch_tile_dice(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_heatmap_batch(spark: SparkSession, root: str, out_root: str, job_id: str | None = None,
-                      **params) -> str:
+                      algos: Sequence[str] = (LEFT, RIGHT), case_ids: Sequence[str] | None = None,
+                      metric: str = "jaccard", predicate: str = "intersects", n: int = 32,
+                      catalog: str | None = None, force: bool = False) -> str:
     """The command-line job: compute all heatmaps, write them, return the job folder.
 
-    Rejected lines are quarantined as Parquet under ``job_folder/_rejected``;
-    cases whose grid step would be below one pixel get no heatmap and are named
-    in ``job_folder/_without_grid``.
+    Lines come from the text files ``catalog/algo/case_id`` if given (missing
+    ones are skipped), else from the ``seg_lines`` table; cases default to the
+    case list in ``root``.  Rejected lines are quarantined as Parquet under
+    ``job_folder/_rejected``; cases whose grid step would be below one pixel get
+    no heatmap and are named in ``job_folder/_without_grid``.  The folder of a
+    finished job is only replaced by ``force``, that of a stopped one always.
     """
-    ranked = heatmap_batch(spark, root, **params)
-    job_dir = batch.write_heatmaps(ranked, out_root, job_id)
-    algos, case_ids = list(dict.fromkeys(params.get("algos", (LEFT, RIGHT)))), params.get("case_ids")
-    parsed = materialize(clean.parse_geometries(_batch_lines(spark, root, algos, case_ids)), "objects")
-    clean.rejected(parsed).write.mode("overwrite").parquet(f"{job_dir}/_rejected")
-    batch.cases_without_grid(clean.accepted(parsed), algos, params.get("n", 32)).coalesce(1).write.mode(
-        "overwrite").option("sep", "\t").csv(f"{job_dir}/_without_grid")
+    heatmap.check_metric(metric)
+    join.check_predicate(predicate)
+    if n is None or int(n) < 2:
+        raise ValueError("the heatmap grid needs n >= 2")
+    if job_id and not force and batch.finished(spark, f"{out_root.rstrip('/')}/{job_id}"):
+        raise FileExistsError(f"job {job_id} has finished; force replaces its folder")
+    names = list(dict.fromkeys(algos))
+    if catalog is None:
+        lines = _batch_lines(spark, root, names, case_ids)
+    else:
+        lines = text.scan_wkt(text.read_catalog_files(spark, catalog, names, case_ids))
+        if case_ids is None:
+            lines = lines.join(listed_cases(spark, root), "case_id", "left_semi")
+    parsed = materialize(clean.parse_geometries(lines), "objects")
+    objs = clean.accepted(parsed)
+    job_dir = batch.write_heatmaps(batch.batch_heatmaps(objs, names, metric, predicate, n), out_root, job_id)
+    clean.rejected(parsed).write.parquet(f"{job_dir}/_rejected")
+    batch.cases_without_grid(objs, names, n).coalesce(1).write.option("sep", "\t").csv(
+        f"{job_dir}/_without_grid")
     discard(parsed)
     return job_dir
 

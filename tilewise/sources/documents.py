@@ -8,6 +8,8 @@ per document.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -164,13 +166,13 @@ FROM u
 
 
 def write_catalog(imported: DataFrame, root: str) -> DataFrame:
-    """Write accepted polygons as ``id<TAB>WKT`` files ``root/execution_id/case_id``.
+    """Write accepted polygons as ``id<TAB>WKT`` lines under ``root/execution_id/case_id``.
 
-    Rejected documents go to ``root/_rejected`` (Parquet, with their
-    reason).  Files are written with one partitioned write, one partition
-    per run and case; each part file is then moved to its plain catalog
-    path, the layout :func:`tilewise.sources.text.read_catalog_files`
-    reads.  Returns the written (execution_id, case_id)
+    Each case is a folder of part files, written by as many tasks as its rows
+    need, in the layout that :func:`tilewise.sources.text.read_catalog_files`
+    reads.  Rejected documents go to ``root/_rejected`` (Parquet, with their
+    reason).  Files of an earlier import of the same run and case are set aside
+    under ``root/_replaced-...``.  Returns the written (execution_id, case_id)
     pairs with their line counts.
     """
     spark = imported.sparkSession
@@ -178,34 +180,27 @@ def write_catalog(imported: DataFrame, root: str) -> DataFrame:
     ok = imported.where(F.col("reject_reason").isNull())
     lines = ok.select("execution_id", "case_id",
                       F.concat_ws("\t", F.col("doc_id"), polygon_wkt(F.col("xs"), F.col("ys"))).alias("value"))
-    staging = f"{root}/_staging"
-    (lines.repartition("execution_id", "case_id")
-     .write.mode("overwrite").partitionBy("execution_id", "case_id").text(staging))
-    (imported.where(F.col("reject_reason").isNotNull()).drop("xs", "ys", "geom")
-     .write.mode("overwrite").parquet(f"{root}/_rejected"))
-    written = ok.groupBy("execution_id", "case_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src_root = jvm.org.apache.hadoop.fs.Path(staging)
-    fs = src_root.getFileSystem(conf)
-    for ex_dir in fs.listStatus(src_root):
-        name = ex_dir.getPath().getName()
-        if not name.startswith("execution_id="):
-            continue
-        run = name[len("execution_id="):]
-        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{root}/{run}"))
-        for case_dir in fs.listStatus(ex_dir.getPath()):
-            cname = case_dir.getPath().getName()
-            if not cname.startswith("case_id="):
-                continue
-            dest = jvm.org.apache.hadoop.fs.Path(f"{root}/{run}/{cname[len('case_id='):]}")
-            # one partition per (run, case), so one part file becomes the case file
-            parts = [st.getPath() for st in fs.listStatus(case_dir.getPath())
-                     if st.getPath().getName().startswith("part-")]
-            if len(parts) != 1:
-                raise RuntimeError(f"expected one file for {run}/{cname}, found {len(parts)}")
-            if fs.exists(dest):
-                fs.delete(dest, True)
-            fs.rename(parts[0], dest)
-    fs.delete(src_root, True)
-    return written
+    run = uuid.uuid4().hex
+    staging, replaced = f"{root}/_staging-{run}", f"{root}/_replaced-{run}"
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def set_aside(name):
+        if fs.exists(path(f"{root}/{name}")):
+            fs.mkdirs(path(f"{replaced}/{name}").getParent())
+            fs.rename(path(f"{root}/{name}"), path(f"{replaced}/{name}"))
+
+    def folders(parent, key):
+        return [(f.getPath(), f.getPath().getName()[len(key) + 1:]) for f in fs.listStatus(parent)
+                if f.getPath().getName().startswith(f"{key}=")]
+
+    lines.write.partitionBy("execution_id", "case_id").text(staging)
+    set_aside("_rejected")
+    imported.where(F.col("reject_reason").isNotNull()).drop("xs", "ys", "geom").write.parquet(f"{root}/_rejected")
+    for run_dir, execution in folders(path(staging), "execution_id"):
+        fs.mkdirs(path(f"{root}/{execution}"))
+        for case_dir, case in folders(run_dir, "case_id"):
+            set_aside(f"{execution}/{case}")
+            fs.rename(case_dir, path(f"{root}/{execution}/{case}"))
+    fs.delete(path(staging), True)
+    return ok.groupBy("execution_id", "case_id").agg(F.count("*").alias("n_lines"))

@@ -9,6 +9,7 @@ both paths end in the same scanned rows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,23 +22,35 @@ def read_catalog_files(spark: SparkSession, root: str, algos: Iterable[str] | No
                        case_ids: Iterable[str] | None = None) -> DataFrame:
     """Read ``root/algo/case_id`` text files into ``line_id, algo, case_id, line``.
 
-    Only the chosen algorithm directories and case files are listed, each
-    once; ``line_id`` is unique and increases with the position in a file.
+    A case may also be a folder of ``part-`` files, as Spark writes them.  Only
+    the chosen algorithms and cases are read, each once; missing ones are
+    skipped.  ``line_id`` is unique and increases with the position in a file.
     """
-    root = root.rstrip("/")
-    algos = list(dict.fromkeys(algos)) if algos is not None else ["*"]
-    cases = list(dict.fromkeys(case_ids)) if case_ids is not None else ["*"]
-    paths = [f"{root}/{a}/{c}" for a in algos for c in cases]
-    df = (spark.read.option("pathGlobFilter", "*").text(paths)
-          if paths else spark.createDataFrame([], "value string"))
-    path = F.col("_metadata.file_path")
-    parts = F.split(path, "/")
-    return df.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.element_at(parts, -2).alias("algo"),
-        F.element_at(parts, -1).alias("case_id"),
-        F.col("value").alias("line"),
-    )
+    paths = _catalog_paths(spark, root, algos, case_ids)
+    if not paths:
+        return spark.createDataFrame([], "line_id long, algo string, case_id string, line string")
+    # a trailing CR belongs to the line, so only LF ends one
+    lines = spark.read.option("lineSep", "\n").text(paths)
+    place = F.regexp_replace("_metadata.file_path", "/part-[^/]*$", "")
+    names = F.transform(F.split(place, "/"), lambda x: F.url_decode(F.replace(x, F.lit("+"), F.lit("%2B"))))
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), F.element_at(names, -2).alias("algo"),
+                        F.element_at(names, -1).alias("case_id"), F.col("value").alias("line"))
+
+
+def _catalog_paths(spark: SparkSession, root: str, algos, case_ids) -> list[str]:
+    """Existing case files, with one listing per algorithm folder; hidden names are left out."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(folder):
+        found = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        return sorted(n for n in found if n[0] not in "._")
+
+    wanted = None if case_ids is None else set(case_ids)
+    chosen = names(path(root)) if algos is None else dict.fromkeys(algos)
+    # a glob would read brackets in names as patterns, so they are escaped
+    return [re.sub(r"([\[\]{}*?\\])", r"\\\1", f"{root.rstrip('/')}/{a}/{c}")
+            for a in chosen for c in names(path(path(root), a)) if wanted is None or c in wanted]
 
 
 def scan_wkt(lines: DataFrame, delimiter: str = "\t", index: int = 1, keep_id: bool = True) -> DataFrame:
