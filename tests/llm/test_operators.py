@@ -190,6 +190,15 @@ def test_removed_lines(docs, texts):
     assert found[6].kept_text == texts[6] and found[15].kept_text == texts[15]
 
 
+def test_short_lines_and_scripts_without_spaces(spark):
+    rows = [(1, "All rights reserved.\n\n版权所有不得转载\nfirst"), (2, "second\n\nall  rights reserved.\n版权所有不得转载")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r.kept_text for r in line_dedup.remove_repeated_units(table).collect()}
+    assert found == {1: rows[0][1], 2: "second\n"}
+    spared = {r.doc_id: r.kept_text for r in line_dedup.remove_repeated_units(table, min_words=5).collect()}
+    assert spared == dict(rows)
+
+
 def test_fingerprints(docs, texts):
     prints = [piecewise_hash.fingerprint(t) for t in texts]
     assert prints[0] == prints[1] and piecewise_hash.likeness(prints[2], prints[3]) > 0.7

@@ -1,12 +1,13 @@
 """Removal of repeated lines or paragraphs.
 
-Texts are cut into units at a separator.  Each unit of at least ``MIN_WORDS``
-words is normalised (lower case, single spaces) and hashed; Spark groups equal
-digests over the whole corpus and the occurrence that ranks first (smallest
-document id, then place in the text) stays.  All others are removed with their
-separator, and where they stood in the original text is returned.
-
-Defined results: null texts are empty and keep a row; shorter units always stay;
+Texts are cut into units at a separator.  Each unit that is not blank is
+normalised (lower case, single spaces) and hashed; Spark groups equal digests
+over the whole corpus and the occurrence that ranks first (smallest document id,
+then place in the text) stays.  All others are removed with their separator, and
+where they stood in the original text is returned.  ``min_words`` can spare short
+units; scripts without spaces have one word a line, so it spares all their lines.
+
+Defined results: null texts are empty and keep a row; blank units always stay;
 of whole repeated rows none is told from another, so each keeps what the first
 would keep; a null id ranks last.
 """
@@ -25,14 +26,13 @@ from tilewise.llm.repeats import with_row_name
 from tilewise.session import discard, materialize
 
 LINE, PARAGRAPH = "\n", "\n\n"
-MIN_WORDS = 5
 
 _ROW = ["row_a", "row_b"]
 _REMOVED = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
 
 
 def remove_repeated_units(docs: DataFrame, key: str = "doc_id", text: str = "text", separator: str = LINE,
-                          min_words: int = MIN_WORDS) -> DataFrame:
+                          min_words: int = 1) -> DataFrame:
     """``docs`` with ``kept_text``, ``n_units`` and ``removed`` (start and length in characters)."""
     docs = docs.drop("kept_text", "n_units", "removed", "_cut", *_ROW)
     named = with_row_name(docs, key, text)
@@ -74,7 +74,7 @@ def _units(named: DataFrame, separator: str, min_words: int, kind: str) -> DataF
             for i, value in enumerate(batch.column(3)):
                 for number, part in enumerate((value.as_py() or "").split(separator)):
                     words = part.lower().split()
-                    if len(words) >= min_words:
+                    if len(words) >= max(1, min_words):
                         digest = xxhash.xxh3_128_intdigest(" ".join(words).encode("utf-8", "surrogatepass"))
                         source.append(i)
                         unit.append(number)
