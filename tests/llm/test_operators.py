@@ -213,6 +213,20 @@ def test_fingerprints(docs, texts):
     assert Counter((r.doc_id, r.n_chars, r.edited_sha256, r.fingerprint) for r in found) == want
 
 
+def test_fingerprints_of_repeated_phrases():
+    phrases = [prose(i, 4) + " " for i in range(300, 340)]
+    prints = [piecewise_hash.fingerprint(p * 200) for p in phrases]
+    for i, phrase in enumerate(phrases):
+        text = phrase * 200
+        size = len(text) // 4
+        for other in (prose(i, 2000), phrases[i - 1] * 200):
+            edited = piecewise_hash.fingerprint(text[:-size] + other[:size])
+            assert piecewise_hash.likeness(prints[i], edited) > 0.4
+        assert piecewise_hash.likeness(prints[i], prints[i - 1]) < 0.3
+    short = {piecewise_hash.fingerprint(f"no {i}") for i in range(100)}
+    assert len(short) == 100
+
+
 def page(body, css="post-12"):
     return (f"<html><head><title>t</title><script>var a='</p>'</script></head><body><nav><li>menu</nav>"
             f"<div class='{css}'>{body}<form>sign up</form></div><div id=comments><p>{'nice ' * 50}</div>"

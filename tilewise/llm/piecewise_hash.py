@@ -2,12 +2,18 @@
 
 A rolling hash over ``WINDOW`` bytes cuts a text wherever the hash ends in
 ``level`` zero bits, so a cut depends on the bytes around it alone and an edit
-changes only the pieces it touches.  Each piece becomes one of 64 letters.  The
-level is the smallest with at most ``MOST_PIECES`` cuts; the fingerprint holds the
-letters at that level and at the next, so texts of similar length always share
-one.  Likeness is the edit distance (insertions and deletions) of letters at a
-common level, as a share of their number; signatures that share no run of
-``COMMON_RUN`` letters have likeness 0.
+changes only the pieces it touches; at level 0 every byte is a piece.  Each piece
+becomes one of 64 letters.
+
+Where a text repeats a phrase all its cuts vanish at the same level.  The level of
+a fingerprint is therefore the highest that leaves at least ``LEAST_PIECES``
+pieces, none longer than a share of ``WIDEST`` of the text, and all of them are
+kept.  The fingerprint also holds the letters at every higher level with a cut:
+the level of an edited text can be another one, but the higher of both is in both.
+
+Likeness is the edit distance (insertions and deletions) of letters at the lowest
+common level, as a share of their number; letters that share no run of
+``COMMON_RUN`` have likeness 0.
 
 Defined results: null texts are empty; the empty fingerprint is like itself only.
 """
@@ -15,6 +21,7 @@ Defined results: null texts are empty; the empty fingerprint is like itself only
 from __future__ import annotations
 
 import hashlib
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -27,7 +34,8 @@ from pyspark.sql import functions as F
 from tilewise.llm import tables
 
 WINDOW = 7
-MOST_PIECES = 64
+LEAST_PIECES = 32
+WIDEST = 1 / 6
 COMMON_RUN = 3
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
@@ -36,23 +44,26 @@ _POWERS = [np.uint64(pow(0x9E3779B97F4A7C15, n, 2**64)) for n in range(4)]
 
 
 def fingerprint(text: str | None) -> str:
-    """``level:letters:letters at the next level``."""
+    """``level:letters:letters at the next level:...``."""
     data = (text or "").encode("utf-8", "surrogatepass")
-    if len(data) < WINDOW:
-        return f"0:{_letter(data) if data else ''}:{_letter(data) if data else ''}"
-    rolling = _BYTES[np.frombuffer(data, np.uint8)]
-    for step in (1, 2, 3):  # windows of 2, 4 and 7 bytes
-        rolling = rolling[:-step] * _POWERS[step] + rolling[step:]
-    rolling ^= rolling >> np.uint64(29)
-    lowest = rolling & (~rolling + np.uint64(1))  # lowest set bit; zero hashes never cut
-    level, cuts = 0, np.flatnonzero(lowest)
-    lowest = lowest[cuts]
-    while len(cuts) > MOST_PIECES:
-        level += 1
-        high = lowest >= np.uint64(1 << level)
-        cuts, lowest = cuts[high], lowest[high]
-    coarse = cuts[lowest >= np.uint64(1 << (level + 1))]
-    return f"{level}:{_pieces(data, cuts)}:{_pieces(data, coarse)}"
+    levels = [np.arange(1, len(data))]  # ends of pieces, without the last
+    if len(data) > WINDOW:
+        rolling = _BYTES[np.frombuffer(data, np.uint8)[:-1]]
+        for step in (1, 2, 3):  # windows of 2, 4 and 7 bytes
+            rolling = rolling[:-step] * _POWERS[step] + rolling[step:]
+        rolling ^= rolling >> np.uint64(29)
+        lowest = rolling & (~rolling + np.uint64(1))  # lowest set bit; zero hashes never cut
+        ends = np.flatnonzero(lowest > np.uint64(1))
+        lowest = lowest[ends]
+        ends += WINDOW
+        while len(ends):
+            levels.append(ends)
+            high = lowest > np.uint64((1 << len(levels)) - 1)
+            ends, lowest = ends[high], lowest[high]
+    level = len(levels) - 1
+    while level and (len(levels[level]) + 1 < LEAST_PIECES or _widest(levels[level], len(data)) > WIDEST * len(data)):
+        level -= 1
+    return ":".join([str(level), *(_pieces(data, ends) for ends in levels[level:])])
 
 
 def likeness(a: str, b: str) -> float:
@@ -61,8 +72,8 @@ def likeness(a: str, b: str) -> float:
         return 1.0
     (level_a, *letters_a), (level_b, *letters_b) = a.split(":"), b.split(":")
     gap = int(level_a) - int(level_b)
-    pairs = {0: zip(letters_a, letters_b), 1: [(letters_a[0], letters_b[1])], -1: [(letters_a[1], letters_b[0])]}
-    return max((_similar(x, y) for x, y in pairs.get(gap, ())), default=0.0)
+    letters_a, letters_b = letters_a[max(0, -gap):], letters_b[max(0, gap):]
+    return _similar(letters_a[0], letters_b[0]) if letters_a and letters_b else 0.0
 
 
 def fingerprints_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -142,27 +153,35 @@ def _compared(key, text: str, own: str, following: str, next_print: str) -> tupl
             likeness(own, changed), likeness(own, next_print))
 
 
-def _letter(piece: bytes) -> str:
-    return LETTERS[zlib.crc32(piece) & 63]
+def _widest(ends: np.ndarray, size: int) -> int:
+    return max(int(ends[0]), size - int(ends[-1]), int((ends[1:] - ends[:-1]).max(initial=0)))
 
 
-def _pieces(data: bytes, cuts: np.ndarray) -> str:
-    edges = [0, *(cuts + WINDOW).tolist()]
-    if edges[-1] < len(data):
-        edges.append(len(data))
-    return "".join([_letter(data[s:e]) for s, e in zip(edges, edges[1:])])
+def _pieces(data: bytes, ends: np.ndarray) -> str:
+    """One letter for each piece.
+
+    Equal pieces in a row take turns of eight letters, or two texts that each
+    repeat one phrase would often be a row of the same letter.
+    """
+    letters, start, last, turn = [], 0, b"", 0
+    for end in [*ends.tolist(), len(data)]:
+        piece = data[start:end]
+        turn = turn + 2 & 15 if piece == last else 1
+        letters.append(LETTERS[zlib.crc32(piece) * turn >> 20 & 63])
+        start, last = end, piece
+    return "".join(letters) if data else ""
 
 
 def _similar(a: str, b: str) -> float:
     """Share of letters that stay when ``a`` is edited into ``b``."""
-    if not a or not b:
-        return 0.0
     if a == b:
         return 1.0
-    run = min(COMMON_RUN, len(a), len(b))
-    if {a[i:i + run] for i in range(len(a) - run + 1)}.isdisjoint({b[i:i + run] for i in range(len(b) - run + 1)}):
+    runs = [{x[i:i + COMMON_RUN] for i in range(len(x) - COMMON_RUN + 1)} for x in (a, b)]
+    if runs[0].isdisjoint(runs[1]):
         return 0.0
-    # longest common subsequence, one bit per letter of a
+    total, same = len(a) + len(b), len(os.path.commonprefix([a, b]))
+    a, b = a[same:], b[same:]
+    # longest common subsequence of the rest, one bit per letter of a
     places: dict[str, int] = {}
     for i, letter in enumerate(a):
         places[letter] = places.get(letter, 0) | 1 << i
@@ -171,4 +190,4 @@ def _similar(a: str, b: str) -> float:
     for letter in b:
         match = row & places.get(letter, 0)
         row = (row + match | row - match) & full
-    return 2 * (len(a) - row.bit_count()) / (len(a) + len(b))
+    return 2 * (same + len(a) - row.bit_count()) / total
