@@ -244,6 +244,22 @@ def test_main_text_follows_the_host(spark):
     assert (found[9], found[10], found[11]) == ("", "", "plain")
 
 
+def test_main_text_holds_all_parts_of_the_article(spark):
+    long, more = prose(1, 200), prose(2, 60)
+    parts = f"<h1>Title</h1><p>intro</p><div class=body><p>{long}</div>"
+    sections = f"<section class=a><p>{long}</section><section class=b><p>{more}</section>"
+    rows = [(1, "http://a.example", f"<body><a href=#x>skip</a><article>{parts}</article>"),
+            (2, "http://b.example", f"<body><a href=#x>skip</a><div class=post>{parts}</div>"),
+            (3, "http://c.example", f"<body><article>{sections}</article>"),
+            (4, "http://d.example", f"<body><div>{sections}</div>"),
+            (5, "http://e.example", f"<body><div class=post><div class=body><p>{long}</div></div>"),
+            (6, "http://e.example", f"<body><div class=post>{parts}</div>")]
+    found = {r.page_id: r.main_text for r in html_text.extract(
+        spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert found[1] == found[2] == found[6] == f"Title\nintro\n{long}"
+    assert found[3] == found[4] == f"{long}\n{more}" and found[5] == long
+
+
 def test_url_rules_and_model(spark):
     urls = [f"https://www.site{i % 9}.example.net/en/{i}" for i in range(200)]
     urls += [f"http://casino-win.example.net/en/{i}?q=1" for i in range(40)]

@@ -1,10 +1,12 @@
 """Main text of web pages by consensus of the pages of a host.
 
-Every page scores its containers by the text of the blocks directly inside them
-and votes for their paths: the tags from the root, with classes in which digits
-are generalised.  Spark adds up the votes per host; the path that carries most
-text over all pages of a host wins, and every page is extracted again from the
-containers on that path.  A page without such a container uses its own best one.
+Every page votes, with the length of its text, for the path of the element that
+encloses its whole article: the tags from the root, with classes in which digits
+are generalised.  That is its article or main element if most text is there, else
+the lowest element around all text but loose links.  Spark adds up the votes per
+host.  The path with most text wins, or one above it that a fair part of the pages
+needs, and every page is extracted again from the elements on that path.  A page
+without such an element uses its own.
 
 Left out everywhere: menus, headers, footers, sidebars, notices, adverts, forms,
 scripts, styles and comments of readers, known by their tag or by words in class,
@@ -16,6 +18,7 @@ and list items; nothing is shortened.
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tilewise.llm import tables
 from tilewise.llm.url_filter import host_of
-from tilewise.session import materialize
+from tilewise.session import discard, materialize
 
 # Elements without content, and elements whose content is not markup.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -45,19 +48,23 @@ BESIDE = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs co
 _PIECE = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _SPACE = re.compile(r"\s+")
+# The topmost article or main element of a path.
+_ARTICLE = re.compile(r"(?:/[^/]+)*?/(?:article|main)(?![^./])[^/]*")
+# A path above the winning one is taken if it has this share of the winner's votes.
+FAIR_SHARE = 0.25
 
 
-def blocks(page: str | None) -> list[tuple[str, str]]:
-    """(container path, text) of every text block of the article parts, in page order."""
-    found: list[tuple[str, str]] = []
+def blocks(page: str | None) -> list[tuple[str, str, bool]]:
+    """(container path, text, whether it is a loose link) of every text block of the article parts, in page order."""
+    found: list[tuple[str, str, bool]] = []
     stack: list[tuple[str, str, bool]] = []  # tag, path of the element, whether it is left out
     text: list[str] = []
-    home = ""
+    home, loose = "", False
 
     def end_block() -> None:
         joined = _SPACE.sub(" ", html.unescape("".join(text))).strip()
         if joined:
-            found.append((home, joined))
+            found.append((home, joined, loose))
         text.clear()
 
     def close(depth: int) -> None:
@@ -71,7 +78,7 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
         plain = page[at:piece.start() if piece else len(page)]
         if plain and not (stack and stack[-1][2]):
             if not text:
-                home = _container(stack)
+                home, loose = _container(stack), _in_loose_link(stack)
             text.append(plain)
         if not piece:
             break
@@ -105,7 +112,7 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
         words = {w for name in names for w in re.split(r"[^a-z]+", name.lower())}
         above = stack[-1] if stack else ("", "", False)
         beside = above[2] or tag in LEFT_OUT or (tag not in ("html", "body") and bool(words & BESIDE))
-        label = tag + "".join("." + re.sub(r"\d+", "0", c) for c in (names[0].split() if names else ()))
+        label = tag + "".join("." + re.sub(r"\d+", "0", c).replace("/", "_") for c in (names[0].split() if names else ()))
         stack.append((tag, f"{above[1]}/{label}", beside))
     end_block()
     return found
@@ -123,20 +130,33 @@ def _container(stack: list[tuple[str, str, bool]]) -> str:
     return stack[depth][1] if depth >= 0 else ""
 
 
+def _in_loose_link(stack: list[tuple[str, str, bool]]) -> bool:
+    """Whether a link holds the current text, outside headings and paragraphs."""
+    tags = [tag for tag, _, _ in stack]
+    return "a" in tags and not any(re.fullmatch(r"p|h[1-6]", tag) for tag in tags)
+
+
+def article_path(found: list[tuple[str, str, bool]]) -> str:
+    """Path of the element that encloses all parts of the article."""
+    marked = [(m[0], len(text)) for where, text, _ in found if (m := _ARTICLE.match(where))]
+    if 2 * sum(size for _, size in marked) > sum(len(text) for _, text, _ in found):
+        paths = {where for where, _ in marked}
+    else:
+        paths = {where for where, _, loose in found if not loose} or {where for where, _, _ in found}
+    return "/".join(os.path.commonprefix([path.split("/") for path in paths]))
+
+
 def main_text(page: str | None, path: str | None) -> str:
-    """Text of the containers on ``path`` and below, or of the page's best container."""
+    """Text of the elements on ``path`` and below, or of the page's own article."""
     found = blocks(page)
     chosen = _on(found, path) if path is not None else []
     if not chosen and found:
-        sizes: dict[str, int] = defaultdict(int)
-        for where, text in found:
-            sizes[where] += len(text)
-        chosen = _on(found, max(sizes, key=lambda w: (sizes[w], w)))
+        chosen = _on(found, article_path(found))
     return "\n".join(chosen)
 
 
-def _on(found: list[tuple[str, str]], path: str) -> list[str]:
-    return [text for where, text in found if where == path or where.startswith(path + "/")]
+def _on(found: list[tuple[str, str, bool]], path: str) -> list[str]:
+    return [text for where, text, _ in found if where == path or where.startswith(path + "/")]
 
 
 def extract(pages: DataFrame, page: str = "html", url: str = "url") -> DataFrame:
@@ -148,15 +168,19 @@ def extract(pages: DataFrame, page: str = "html", url: str = "url") -> DataFrame
         for batch in batches:
             votes: dict[tuple[str, str], int] = defaultdict(int)
             for host, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for where, text in blocks(value.as_py()):
-                    votes[host, where] += len(text)
+                if found := blocks(value.as_py()):
+                    votes[host, article_path(found)] += sum(len(text) for _, text, _ in found)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([h for h, _ in votes], pa.string()), pa.array([w for _, w in votes], pa.string()),
                  pa.array([*votes.values()], pa.int64())], ["host", "path", "chars"])
 
     votes = tables.map_batches(hosts, vote, "host string, path string, chars bigint")
-    winners = materialize(votes.groupBy("host", "path").agg(F.sum("chars").alias("chars")).groupBy("host").agg(
-        F.max(F.struct("chars", "path"))["path"].alias("_path")), "host-paths")
+    votes = materialize(votes.groupBy("host", "path").agg(F.sum("chars").alias("chars")), "host-votes")
+    most = votes.groupBy("host").agg(F.max(F.struct("chars", "path")).alias("most"))
+    encloses = F.startswith(F.concat("most.path", F.lit("/")), F.concat("path", F.lit("/")))
+    winners = materialize(votes.join(most, "host").where(encloses & (F.col("chars") >= FAIR_SHARE * F.col("most.chars")))
+                          .groupBy("host").agg(F.min_by("path", F.length("path")).alias("_path")), "host-paths")
+    discard(votes)
     joined = pages.withColumn("_host", host_of(F.col(url))).join(
         winners.withColumnRenamed("host", "_host"), "_host", "left").select(*pages.columns, "_path")
     at, columns = pages.columns.index(page), pages.columns
