@@ -260,6 +260,19 @@ def test_main_text_holds_all_parts_of_the_article(spark):
     assert found[3] == found[4] == f"{long}\n{more}" and found[5] == long
 
 
+@pytest.mark.parametrize("body", [
+    "<div class='content with-sidebar'>{}</div>", "<div class='sidebar-right content'>{}</div>",
+    "<article class='post comments-open'>{}</article>",
+    "<div class='sidebar-right content'><article>{}</article></div>", "<form id=page><main>{}</main></form>",
+    "<main><div class='content sidebar-right'><article>{}</article></div></main>",
+    "<article>{}</article><div class=related><article>other</article></div>",
+    "<article>{}<ol class=comment-list><li><article class=comment-body>nice</article></ol></article>",
+])
+def test_classes_that_only_mention_other_parts(body):
+    parts = "<h2 id='related-work'>Work</h2><section id='search'><p>one</p></section><p>two</p>"
+    assert html_text.main_text("<body><nav>menu</nav>" + body.format(parts), None) == "Work\none\ntwo"
+
+
 def test_url_rules_and_model(spark):
     urls = [f"https://www.site{i % 9}.example.net/en/{i}" for i in range(200)]
     urls += [f"http://casino-win.example.net/en/{i}?q=1" for i in range(40)]

@@ -9,8 +9,9 @@ needs, and every page is extracted again from the elements on that path.  A page
 without such an element uses its own.
 
 Left out everywhere: menus, headers, footers, sidebars, notices, adverts, forms,
-scripts, styles and comments of readers, known by their tag or by words in class,
-id or role.  Defined results: null and empty pages, and pages without text, give
+scripts, styles and comments of readers, known by their tag or by class, id or role
+(``_is_beside``).  An element around the page's only article is never left out.
+Defined results: null and empty pages, and pages without text, give
 an empty text; unclosed and stray tags are read as browsers do for paragraphs
 and list items; nothing is shortened.
 """
@@ -40,7 +41,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 # Elements that end an open one of the same group when they start.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
-# Words in class, id or role that mark parts beside the article.
+# Classes, ids and roles that mark parts beside the article, alone or before a hyphen or underscore.
 BESIDE = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent "
                    "disqus footer form header login menu modal nav navbar navigation newsletter notice notices popup "
                    "promo related replies search share sharing sidebar signup social sponsored subscribe widget".split())
@@ -48,6 +49,8 @@ BESIDE = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs co
 _PIECE = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _SPACE = re.compile(r"\s+")
+# Endings that tell a state of the page, as in comments-open.
+_STATE = re.compile(r"[-_](open|opened|closed|enabled|disabled|on|off|none|visible|hidden)$")
 # The topmost article or main element of a path.
 _ARTICLE = re.compile(r"(?:/[^/]+)*?/(?:article|main)(?![^./])[^/]*")
 # A path above the winning one is taken if it has this share of the winner's votes.
@@ -56,8 +59,24 @@ FAIR_SHARE = 0.25
 
 def blocks(page: str | None) -> list[tuple[str, str, bool]]:
     """(container path, text, whether it is a loose link) of every text block of the article parts, in page order."""
+    found, around = _read(page or "", frozenset())
+    if around:
+        found, _ = _read(page or "", around)
+    return found or _read(page or "", around, True)[0]
+
+
+def _read(page: str, kept: frozenset[int],
+          sure: bool = False) -> tuple[list[tuple[str, str, bool]], frozenset[int]]:
+    """The blocks, and where elements start that were left out around the only article or main element.
+
+    Elements that start at a place in ``kept`` are not left out; with ``sure``,
+    for pages that would have no text, nor are those with any class of another kind.
+    """
     found: list[tuple[str, str, bool]] = []
     stack: list[tuple[str, str, bool]] = []  # tag, path of the element, whether it is left out
+    starts: list[int] = []  # of the elements on the stack
+    around: dict[str, set[int]] = {"article": set(), "main": set()}
+    seen = set()  # which of the two were met outside of what is left out
     text: list[str] = []
     home, loose = "", False
 
@@ -70,9 +89,9 @@ def blocks(page: str | None) -> list[tuple[str, str, bool]]:
     def close(depth: int) -> None:
         if any(tag not in INLINE for tag, _, _ in stack[depth:]):
             end_block()
-        del stack[depth:]
+        del stack[depth:], starts[depth:]
 
-    at, page = 0, page or ""
+    at = 0
     while at <= len(page):
         piece = _PIECE.search(page, at)
         plain = page[at:piece.start() if piece else len(page)]
@@ -108,14 +127,43 @@ def blocks(page: str | None) -> list[tuple[str, str, bool]]:
             if depth is not None:
                 close(depth)
             end_block()
-        names = [next(filter(None, m.groups()[1:]), "") for m in _ATTRIBUTE.finditer(attributes)] if attributes else []
-        words = {w for name in names for w in re.split(r"[^a-z]+", name.lower())}
+        marks = [(m[1].lower(), next(filter(None, m.groups()[1:]), "")) for m in _ATTRIBUTE.finditer(attributes or "")]
+        names = [value for _, value in marks]
         above = stack[-1] if stack else ("", "", False)
-        beside = above[2] or tag in LEFT_OUT or (tag not in ("html", "body") and bool(words & BESIDE))
-        label = tag + "".join("." + re.sub(r"\d+", "0", c).replace("/", "_") for c in (names[0].split() if names else ()))
+        own = piece.start() not in kept and _is_beside(tag, marks, above[1], sure)
+        beside = above[2] or own
+        if tag in around and not own:
+            if beside:
+                around[tag].update(start for start, (_, _, out) in zip(starts, stack) if out)
+            else:
+                seen.add(tag)
+        classes = names[0].replace("/", "_").split() if names else ()
+        label = tag + "".join("." + re.sub(r"\d+", "0", c) for c in classes)
         stack.append((tag, f"{above[1]}/{label}", beside))
+        starts.append(piece.start())
     end_block()
-    return found
+    return found, frozenset().union(*(places for tag, places in around.items() if tag not in seen)) - kept
+
+
+def _is_beside(tag: str, marks: list[tuple[str, str]], above: str, sure: bool) -> bool:
+    """Whether an element is beside the article, by its tag and its (attribute, value) ``marks``.
+
+    Headings and the page itself never are by their marks, nor sections by their
+    id, which names their topic, unless they hold readers' comments below an
+    article.  An article is only if a whole class says so or all of its classes do.
+    """
+    inside = bool(_ARTICLE.match(above))
+    if tag in LEFT_OUT:
+        return not (inside and tag == "header")
+    if not marks or re.fullmatch(r"html|body|h[1-6]", tag):
+        return False
+    topic = [("id", value) for name, value in marks
+             if name == "id" and tag == "section" and (inside or value.lower() not in ("comments", "disqus"))]
+    words = [w for mark in marks if mark not in topic for w in mark[1].lower().split()]
+    if not BESIDE.isdisjoint(words):
+        return True
+    begins = [re.split("[-_]", w)[0] in BESIDE and not _STATE.search(w) for w in words]
+    return bool(begins) and (all(begins) if sure or tag in ("article", "main") else any(begins))
 
 
 def _container(stack: list[tuple[str, str, bool]]) -> str:
