@@ -3,9 +3,9 @@
 Small transducers read the classes of a clause's words side by side, as one
 composed machine: insults and threats add weight, a target near them raises it,
 a negation before them lowers it, and reported speech (someone says that ...)
-lowers it too.  Only clauses that end in an accepting state, with an insult or
-a threat at a target, count; a lone word list would also flag quotations and
-denials.
+lowers it too.  Only clauses that end in an accepting state count: those with an
+insult or a threat.  A target is optional, as many insults name none.  Unlike in a
+lone word list, quotations and denials weigh less.
 
 The insult words are learned from labelled documents: words and word beginnings
 that are far more common in toxic ones.  The closed classes (negation, targets,
