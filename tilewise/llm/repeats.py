@@ -2,20 +2,21 @@
 
 Every byte covered by a ``min_bytes`` string that also starts anywhere else in
 the corpus is removed, in all its occurrences.  The result is that of a suffix
-array over the whole corpus, built here by prefix doubling over a sample of
-positions that loses nothing:
+array over the whole corpus, but none is built: strings are grouped by digests at
+a sample of positions that loses nothing:
 
 * Anchors.  Every ``min_bytes`` string picks one position inside itself, the
   smallest hash of 32 bytes.  Equal strings pick the same position, so a
   string start can be named by its anchor and its distance to it, and each
   anchor speaks for a whole interval of starts.
-* Ranks.  Spark groups the intervals by two digests: of the bytes that all
+* Digests.  Spark groups the intervals by two digests: of the bytes that all
   strings of the interval share, and of the bytes that any of them touches.
   If the shared bytes are unique, so are all the strings; if all bytes occur
   again, so do all the strings.  Either way the interval is finished.
-* Doubling.  What remains lies at the edge of a repeated passage.  Its
-  intervals are narrowed, which lengthens the shared bytes, and ranked again,
-  until an interval is one start and its shared bytes are the whole string.
+* Narrowing.  What remains lies at the edge of a repeated passage.  Its
+  intervals are cut to the fixed ``WIDTHS``, which lengthens the shared bytes,
+  and grouped again, until an interval is one start and its shared bytes are the
+  whole string.
 
 Defined results: a null text is empty; texts shorter than ``min_bytes`` are
 kept whole; rows that repeat both id and text count as separate occurrences;
