@@ -289,6 +289,15 @@ def test_url_rules_and_model(spark):
     assert found["http://org"].rule is None and found["http://notorg/x"].rule is None
 
 
+def test_url_model_reads_query_and_fragment(spark):
+    urls = [f"https://www.site{i % 9}.example.net/en/{i}?page={i % 5}" for i in range(200)]
+    urls += [f"http://www.site{i % 9}.example.net/go?to=casino-win" for i in range(40)]
+    urls += ["http://b.example.net/#casino-win"]
+    found = {r.url: r.verdict for r in url_filter.filter_urls(spark.createDataFrame([(u,) for u in urls],
+                                                                                    "url string")).collect()}
+    assert found[urls[0]] == "allow" and found[urls[200]] == found[urls[-1]] == "block"
+
+
 def test_factorisation_machine_uses_the_identity():
     machine = quality.FactorisationMachine(seed=4)
     places, values = quality.features("Some words, some MORE words\nand 12 lines")

@@ -4,9 +4,9 @@ Two smoothed variable-order Markov models over characters are trained, one on
 accepted and one on rejected URLs.  A URL is blocked when the difference of its
 log-likelihoods, divided by its length, falls below a threshold calibrated on
 the training URLs.  Accepted and rejected examples come from the URLs
-themselves: those with a word of ``JUNK_WORDS`` as a whole token are rejected
-ones, all others accepted; the models then also catch spellings that the list
-lacks.
+themselves, with query and fragment: those with a word of ``JUNK_WORDS`` as a
+whole token are rejected ones, all others accepted; the models then also catch
+spellings that the list lacks.  The rules see host and path only.
 
 Characters are reduced to ``SYMBOLS`` (lower-case letters, one sign for digits,
 separators), so the table of four-character runs has at most 33^4 rows and can
@@ -61,9 +61,10 @@ def matching_rule(host: Column, path: Column, rules: tuple = RULES) -> tuple[Col
     return name, verdict
 
 
-def shape_of(host: Column, path: Column) -> Column:
-    """Host and path in ``SYMBOLS``; runs of digits keep their length."""
-    text = F.translate(F.concat(host, path), _UPPER + "123456789", _LOWER + "0" * 9)
+def shape_of(url: Column) -> Column:
+    """All after ``://`` in ``SYMBOLS``, with query and fragment; runs of digits keep their length."""
+    rest = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://(.*)", 1)
+    text = F.translate(rest, _UPPER + "123456789", _LOWER + "0" * 9)
     return F.regexp_replace(text, r"[^a-z0./_-]", "~")
 
 
@@ -103,8 +104,7 @@ def filter_urls(pages: DataFrame, url: str = "url", rules: tuple = RULES, junk:
     """``pages`` with host, path, rule, verdict and the model's ``ratio``."""
     host, path = host_of(F.col(url)), path_of(F.col(url))
     pages = pages.drop("host", "path", "rule", "verdict", "ratio", "_shape")
-    placed = pages.withColumns({"host": host, "path": path})
-    placed = placed.withColumn("_shape", shape_of(F.col("host"), F.col("path")))
+    placed = pages.withColumns({"host": host, "path": path, "_shape": shape_of(F.col(url))})
     scores = score_urls(placed.select(F.col("_shape").alias("shape")), junk)
     limit = threshold(scores)
     rule, ruled = matching_rule(F.col("host"), F.col("path"), rules)
