@@ -129,6 +129,15 @@ def test_texts_without_repeats_keep_their_columns(docs, texts):
     assert found[8].asDict().keys() == set(docs.columns) and found[5].n_chars == len(found[5].text) < len(texts[5])
 
 
+def test_cuts_drop_broken_characters_only(spark):
+    # made-up damage: the replacement character stands in the texts, and é and è differ in their second byte
+    shared = prose(901, 90)
+    rows = [(1, f"a\ufffdb é{shared}é"), (2, f"c è{shared}è \ufffd"), (3, f"{'ß' * 9}{shared}\u0129")]
+    found = {r.doc_id: r.text for r in repeats.without_repeats(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {1: "a\ufffdb é", 2: "c è \ufffd", 3: "ß" * 9 + "\u0129"}
+
+
 def test_windows_match_plain_search(spark, docs, texts):
     short = "sol Marvi"
     items = [(1, texts[8]), (2, short), (3, None), (4, "..."), (None, texts[9][:200]), (5, texts[17][500:900])]

@@ -20,7 +20,7 @@ a sample of positions that loses nothing:
 
 Defined results: a null text is empty; texts shorter than ``min_bytes`` are
 kept whole; rows that repeat both id and text count as separate occurrences;
-the text form also drops characters that a cut broke, and replacement characters.
+the text form also drops characters that a cut broke.
 """
 
 from __future__ import annotations
@@ -68,9 +68,11 @@ def repeated_starts(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                   min_bytes: int = MIN_BYTES) -> DataFrame:
+                   min_bytes: int = MIN_BYTES, as_text: bool = False) -> DataFrame:
     """``docs`` with added columns ``kept`` (binary) and ``removed``.
 
+    With ``as_text``, ``kept`` is a string without the characters that a cut broke.
+
     ``removed`` lists the maximal removed runs as (start, length) in bytes of
     the original UTF-8 text.
     """
@@ -90,13 +92,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 spans = _merge(found or (), min_bytes)
                 removed.append([{"start": s, "length": e - s} for s, e in spans])
                 edges = [0, *(x for span in spans for x in span), len(data)]
-                kept.append(b"".join(data[s:e] for s, e in zip(edges[::2], edges[1::2])))
+                parts = [data[s:e] for s, e in zip(edges[::2], edges[1::2])]
+                kept.append("".join(p.decode("utf-8", "ignore") for p in parts) if as_text else b"".join(parts))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(kept, pa.binary()), pa.array(removed, _SPANS)],
+                [*batch.columns[:-1], pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(removed, _SPANS)],
                 [*columns, "kept", "removed"])
 
     return tables.map_batches(joined, run, tables.extended(
-        docs, "kept binary, removed array<struct<start: bigint, length: bigint>>"))
+        docs, f"kept {'string' if as_text else 'binary'}, removed array<struct<start: bigint, length: bigint>>"))
 
 
 def removed_passages(spark: SparkSession, root: str) -> DataFrame:
@@ -111,9 +114,8 @@ def removed_passages(spark: SparkSession, root: str) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text`` and ``n_chars`` counted again."""
     own = [c for c in ("doc_id", "text", "n_chars") if c in docs.columns]
-    found = remove_repeats(tables.apart(docs, *own))
-    cut = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(cut)
+    found = remove_repeats(tables.apart(docs, *own), as_text=True)
+    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.col("kept"))
     out = found.withColumn("text", text)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length(tables.text_or_empty()).cast(dict(docs.dtypes)["n_chars"]))
