@@ -49,6 +49,10 @@ def test_a_text_that_loops_far_beyond_the_cover():
     loop = [str(i).encode() for i in range(700)]
     text = [b"x", b"y", *loop * 5, b"z"]
     assert periodic_runs.find_runs([text, loop, text]) == [[(2, 3500, 700)], [], [(2, 3500, 700)]]
+    # copies whose ends lie at every distance from a sampled place
+    for cut in range(31):
+        ending = (loop[:40] * 9)[:300 + cut]
+        assert periodic_runs.find_runs([ending, loop, ending]) == [[(0, 300 + cut, 40)], [], [(0, 300 + cut, 40)]]
 
 
 def test_report_with_nulls_repeated_rows_and_clashing_columns(spark):

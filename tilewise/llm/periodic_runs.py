@@ -12,8 +12,9 @@ How far two places of a text agree is answered without comparing whole texts:
   multiple of ``s``.  Only these places are tried, about ``n log n`` of them.
 * Cover.  Some places are sampled so that any two places reach samples together
   within ``SPAN`` words.  Those few words are compared directly.
-* Samples.  Only the suffixes at samples are sorted.  The common prefix of two is
-  the minimum over the prefixes of neighbours between them (a sparse table).
+* Samples.  Only the suffixes at samples are sorted, in texts where those words all
+  agree.  The common prefix of two is the minimum over the prefixes of neighbours
+  between them (a sparse table).
 
 The documents of an Arrow batch are handled together, cut into pieces of about
 ``PIECE_WORDS`` words; a document is never cut.
@@ -93,14 +94,14 @@ def find_runs(texts: list[list[bytes]], min_words: int = MIN_WORDS,
         return out
     sizes = np.array([len(texts[i]) for i in order], dtype=np.int64)
     first = np.r_[0, np.cumsum(sizes + 1)][:-1] + 1
-    numbers: dict[bytes, int] = {}
+    numbers = _Numbers()
     words = np.empty(int(sizes.sum()) + len(sizes) + 1, dtype=np.int64)
     words[0] = -1
     for k, i in enumerate(order):
-        words[first[k]:first[k] + sizes[k]] = [numbers.setdefault(w, len(numbers)) for w in texts[i]]
+        words[first[k]:first[k] + sizes[k]] = list(map(numbers.__getitem__, texts[i]))
         words[first[k] + sizes[k]] = -2 - k  # no two separators agree
     words += len(sizes) + 1
-    ahead, back = _Agreement(words), _Agreement(words[::-1])
+    ahead, back = _Agreement(words, len(sizes)), _Agreement(words[::-1], len(sizes))
     found = [np.empty((0, 3), dtype=np.int64)]
     for place, period in _grid(words, first, sizes, min_words, min_repeats):
         least = np.maximum(min_words, min_repeats * period)
@@ -140,20 +141,31 @@ def _grid(words: np.ndarray, first: np.ndarray, sizes: np.ndarray, min_words: in
         at = to
 
 
+class _Numbers(dict):
+    """Numbers words in the order of their first use."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class _Agreement:
     """For how many words two places of ``words`` agree; texts end in separators that never do."""
 
-    def __init__(self, words: np.ndarray) -> None:
+    def __init__(self, words: np.ndarray, texts: int) -> None:
         self.words = np.r_[words, np.arange(SPAN) + words.max() + 1]
-        self.table: list[np.ndarray] = []
+        ends = words <= texts  # separators have the lowest numbers
+        self.text = np.cumsum(ends) - ends  # and belong to the text that they end
+        self.sorted = np.zeros(texts + 2, dtype=bool)
 
     def length(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         near = self._near(i, j)
         far = np.flatnonzero(near == SPAN)
         if len(far):
-            if not self.table:
-                self._sort_samples()
             a, b = i[far], j[far]
+            if not self.sorted[self.text[a]].all():
+                self.sorted[self.text[a]] = True
+                self._sort_samples()
             shift = _SHIFT[a % SPAN, b % SPAN]
             x, y = self.rank[self.sample[a + shift]], self.rank[self.sample[b + shift]]
             low, high = np.minimum(x, y), np.maximum(x, y)
@@ -169,7 +181,7 @@ class _Agreement:
 
     def _sort_samples(self) -> None:
         n = len(self.words) - SPAN
-        place = np.flatnonzero(np.isin(np.arange(SPAN), COVER)[np.arange(n) % SPAN])
+        place = np.flatnonzero(np.isin(np.arange(SPAN), COVER)[np.arange(n) % SPAN] & self.sorted[self.text])
         self.sample = np.zeros(len(self.words) + SPAN, dtype=np.int64)
         self.sample[place] = np.arange(len(place))
         ranks = [_ranked(*self._blocks(place))]
