@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,3 +58,26 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     """``mapInArrow`` with this package made importable on the executors."""
     ensure_workers(df.sparkSession)
     return df.mapInArrow(function, schema)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int, rows: int) -> Iterator[pa.Table]:
+    """Sorted rows in tables of about ``rows`` that never cut a group of equal first ``keys`` columns."""
+    held: pa.Table | None = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        more = pa.Table.from_batches([batch])
+        held = more if held is None else pa.concat_tables([held, more])
+        if held.num_rows < rows:
+            continue
+        held = held.combine_chunks()
+        last = np.ones(held.num_rows, dtype=bool)
+        for column in held.columns[:keys]:
+            values = column.to_numpy()
+            last &= values == values[-1]
+        cut = held.num_rows - int(last.sum())  # rows are sorted, so the last group is a suffix
+        if cut:
+            yield held.slice(0, cut).combine_chunks()
+            held = held.slice(cut)
+    if held is not None and held.num_rows:
+        yield held.combine_chunks()
