@@ -74,9 +74,8 @@ def test_nulls_repeated_rows_and_no_rows(spark):
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_crowded_buckets_are_compared_in_pieces(spark, monkeypatch):
-    monkeypatch.setattr(minhash, "UNIT_CLASSES", 20)
-    monkeypatch.setattr(minhash, "UNIT_PARTNERS", 7)
+def test_large_stars_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "PART_CLASSES", 20)
     rng = random.Random(8)
     base = [f"w{i}" for i in range(200)]
     rows = [(i, " ".join(edited(rng, base, rng.randrange(1, 8)))) for i in range(150)]

@@ -8,12 +8,13 @@ near-duplicate group, named by its smallest document id.
 * Equal sets form one class, and only classes are compared.
 * Bands.  ``BANDS`` keys of ``BAND_ROWS`` minima each put similar sets into a
   common bucket.  A pair at 85 per cent misses all buckets once in 10^8 cases.
+* Stars.  Each bucket has a centre, the class that meets most others.  A class goes to
+  the centres of its buckets, about one or two, so a pair that shares a bucket meets
+  at its centre, and a group of copies is sent once, not once per band.
 * Signatures.  The ``BITS`` low bits of every minimum are kept.  Counting the ones that
   differ, corrected for chance agreement, estimates the similarity of a candidate pair;
-  pairs more than ``SLACK`` standard errors below the limit are left out.
-* Rounds.  First each class is only compared with the first class of its buckets,
-  which settles groups of copies in linear work.  Then classes that share a bucket but
-  not yet a component are compared with each other.
+  pairs more than ``SLACK`` standard errors below the limit are left out.  All others
+  are compared by their full sets, and a star returns no more links than it has classes.
 
 Defined results: a text of fewer words has the whole sequence as its only shingle;
 texts without words, or null, have an empty set and are linked with nothing;
@@ -28,11 +29,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewise.llm import tables
 from tilewise.llm.repeats import with_row_name
+from tilewise.llm.simhash import _settle, _unite
 from tilewise.operators.components import connected_components
 from tilewise.session import discard, materialize
 
@@ -42,12 +44,12 @@ BANDS = 32
 BAND_ROWS = 5
 BITS = 2
 SLACK = 6
-# A bucket with more classes than this is compared in pieces.
-UNIT_CLASSES = 4_000
-# A class with more partners than this is sent to several tasks.
-UNIT_PARTNERS = 500
-# Pairs held at a time while a bucket is compared.
-BLOCK = 1_000_000
+# A star with more classes or shingles than this is cut into parts, and each pair of parts is compared alone.
+PART_CLASSES = 1_000
+PART_SHINGLES = 500_000
+# Bytes of texts, and words of compared bits, held at a time.
+HELD_BYTES = 8_000_000
+BLOCK = 2_000_000
 # Words whose hashes a worker remembers.
 KNOWN_WORDS = 1_000_000
 
@@ -138,137 +140,101 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def _links(docs: DataFrame, classes: DataFrame, key: str, text: str, shingle_words: int, percent: int) -> DataFrame:
     """Links (a, b) between classes that connect every near-duplicate group."""
-    placed = classes.select("id", F.explode("buckets").alias("bucket"))
-    shared = materialize(placed.groupBy("bucket").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1"),
-                         "minhash-buckets")
-    members = materialize(placed.join(shared, "bucket").select("bucket", "a", "n", "id"), "minhash-members")
-    stars = members.where("id <> a").select("a", F.col("id").alias("b")).distinct()
-    stars = materialize(_promising(stars, classes, percent), "minhash-pairs")
-    first = materialize(_confirmed(stars, docs, classes, key, text, shingle_words, percent), "minhash-links")
-
-    groups = materialize(connected_components(first), "minhash-roots")
-    grouped = members.drop("a").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    grouped = materialize(grouped.withColumn("root", F.coalesce("root", "id")), "minhash-rooted")
-    mixed = grouped.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
-    rest = grouped.join(mixed.select("bucket"), "bucket", "left_semi").join(
-        classes.select("id", "n_shingles", "signature"), "id")
-    rest = _compared(rest, percent).distinct().join(stars, ["a", "b"], "left_anti")
-    rest = materialize(rest, "minhash-pairs")
-    second = _confirmed(rest, docs, classes, key, text, shingle_words, percent)
-    links = materialize(first.union(second), "minhash-links")
-    discard(shared, members, stars, first, groups, grouped, rest)
-    return links
-
-
-def _most_different(percent: int) -> int:
-    """Differing minima, of all, beyond which a pair is surely below ``percent``."""
-    p = (1 - percent / 100) * (1 - 2.0 ** -BITS)
-    return int(_MINIMA * p + SLACK * (_MINIMA * p * (1 - p)) ** 0.5)
-
-
-def _promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes whose sizes and signatures allow the similarity."""
-    side = lambda c: classes.select(F.col("id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("signature").alias(f"s_{c}"))
-    joined = pairs.join(side("a"), "a").join(side("b"), "b")
-    low, high = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    return joined.where((low * 100 >= high * percent) & (_differing("s_a", "s_b") <= _most_different(percent))).select("a", "b")
-
-
-def _differing(a: str, b: str) -> Column:
-    every = F.lit(sum(1 << at for at in range(0, 63, BITS)))
-    total = F.lit(0)
-    for k in range(_LONGS):
-        x = F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))
-        folded = x
-        for shift in range(1, BITS):
-            folded = folded.bitwiseOR(F.shiftrightunsigned(x, shift))
-        total = total + F.bit_count(folded.bitwiseAND(every))
-    return total
+    placed = classes.select("id", "n_shingles", F.explode("buckets").alias("bucket"))
+    shared = materialize(placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "minhash-buckets")
+    members = materialize(placed.join(shared, "bucket"), "minhash-members")
+    met = members.groupBy("id").agg(F.sum("n").alias("met"))
+    centres = members.join(met, "id").groupBy("bucket").agg(F.max(F.struct("met", "id")).getField("id").alias("star"))
+    stars = materialize(members.join(centres, "bucket").select("star", "id", "n_shingles").distinct(), "minhash-stars")
+    units = _units(stars).join(classes.select("id", "row_a", "row_b", "signature"), "id")
+    texts = with_row_name(docs.select(key, text), key, text).select("row_a", "row_b", text)
+    rows = units.join(texts, ["row_a", "row_b"]).select("star", "unit", "part", "id", "signature", text)
+    rows = rows.repartition("star", "unit").sortWithinPartitions("star", "unit", F.col("id") != F.col("star"))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _WordHashes()
+        for table in tables.whole_groups(batches, 2, HELD_BYTES):
+            star, unit, part, ident = (table.column(i).to_numpy() for i in range(4))
+            signatures = table.column(4).combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, _LONGS)
+            texts = table.column(5)
+            edge = np.flatnonzero(np.r_[True, (star[1:] != star[:-1]) | (unit[1:] != unit[:-1]), True]).tolist()
+            for at, to in zip(edge, edge[1:]):
+                sets = [shingles(texts[i].as_py(), shingle_words, known) for i in range(at, to)]
+                a, b = linked(sets, signatures[at:to], part[at:to], percent)
+                if len(a):
+                    yield pa.RecordBatch.from_arrays([pa.array(ident[at:to][a]), pa.array(ident[at:to][b])], ["a", "b"])
+
+    links = materialize(tables.map_batches(rows, run, "a bigint, b bigint"), "minhash-links")
+    discard(shared, members, stars)
+    return links
 
-def _compared(members: DataFrame, percent: int) -> DataFrame:
-    """Promising pairs (a, b) of classes that share a bucket but no component.
 
-    The classes of a crowded bucket are dealt into parts, and each pair of parts is a unit of its own.
-    """
-    parts = F.ceil(F.col("n") * 2 / F.lit(UNIT_CLASSES)).cast("int")
-    dealt = members.withColumn("parts", F.when(F.col("n") > UNIT_CLASSES, parts).otherwise(1))
-    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+def _units(stars: DataFrame) -> DataFrame:
+    """(star, unit, part, id): the classes of a large star dealt into parts, a unit for each pair of parts."""
+    size = F.greatest(F.count("*") / F.lit(PART_CLASSES), F.sum("n_shingles") / F.lit(PART_SHINGLES))
+    parts = stars.groupBy("star").agg(F.when(size > 2, F.ceil(size)).otherwise(1).cast("int").alias("parts"))
+    dealt = stars.join(parts, "star").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     units = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                         lambda other: F.least("part", other) * F.col("parts") + F.greatest("part", other))
-    dealt = dealt.select("bucket", F.explode(units).alias("unit"), "part", "root", "id", "n_shingles", "signature")
-    dealt = dealt.repartition("bucket", "unit").sortWithinPartitions("bucket", "unit")
-    most = _most_different(percent)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for groups in tables.whole_groups(batches, 2, UNIT_CLASSES):
-            for a, b in _near_pairs(groups, most, percent):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-    return tables.map_batches(dealt, run, "a bigint, b bigint")
-
-
-def _near_pairs(groups: pa.Table, most: int, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    bucket, unit, part, root, ident, size = (groups.column(i).to_numpy() for i in range(6))
-    signature = groups.column(6).combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, _LONGS)
-    new = np.r_[True, (bucket[1:] != bucket[:-1]) | (unit[1:] != unit[:-1]), True]
-    edge = np.flatnonzero(new)
-    end = np.repeat(edge[1:], np.diff(edge))
-    two_parts = np.repeat(np.minimum.reduceat(part, edge[:-1]) != np.maximum.reduceat(part, edge[:-1]), np.diff(edge))
-    later = end - np.arange(len(bucket)) - 1
+    return dealt.select("star", F.explode(units).alias("unit"), "part", "id")
+
+
+def linked(sets: list[np.ndarray], signatures: np.ndarray, part: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links (member, root) that connect the sets which are similar enough; of two parts, only pairs across."""
+    n = len(sets)
+    size = np.array([len(x) for x in sets], dtype=np.int64)
+    bits = _shared_bits(sets, size)
+    across = part.min() != part.max()
+    most, every = _most_different(percent), np.uint64(sum(1 << k for k in range(0, 64, BITS)))
+    roots = np.arange(n)
+    later = np.arange(n - 1, -1, -1)
     total = np.r_[0, np.cumsum(later)]
-    at, every = 0, np.uint64(sum(1 << k for k in range(0, 64, BITS)))
-    while at < len(bucket):
-        to = max(at + 1, int(np.searchsorted(total, total[at] + BLOCK, side="right")) - 1)
+    at, to = 0, 1  # the centre settles most pairs before they are tried
+    while at < n - 1:
         i = np.repeat(np.arange(at, to), later[at:to])
         j = i + 1 + np.arange(len(i)) + total[at] - total[i]
-        fits = (root[i] != root[j]) & (~two_parts[i] | (part[i] != part[j]))
-        fits &= np.minimum(size[i], size[j]) * 100 >= np.maximum(size[i], size[j]) * percent
+        fits = (roots[i] != roots[j]) & (np.minimum(size[i], size[j]) * 100 >= np.maximum(size[i], size[j]) * percent)
+        if across:
+            fits &= part[i] != part[j]
         i, j = i[fits], j[fits]
-        x = signature[i] ^ signature[j]
-        folded = x
+        differ = signatures[i] ^ signatures[j]
+        folded = differ
         for shift in range(1, BITS):
-            folded = folded | x >> np.uint64(shift)
+            folded = folded | differ >> np.uint64(shift)
         near = np.bitwise_count(folded & every).sum(axis=1, dtype=np.int64) <= most
-        if near.any():
-            yield ident[i[near]], ident[j[near]]
-        at = to
-
-
-def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, key: str, text: str,
-               shingle_words: int, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough.
-
-    Each class ``a`` is read once, followed by its partners; one with very many
-    partners goes to several tasks, each with its own copy of ``a``.
-    """
-    many = pairs.groupBy("a").agg(F.ceil(F.count("*") / F.lit(UNIT_PARTNERS)).cast("int").alias("parts"))
-    partners = pairs.join(many, "a").select(
-        "a", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"), F.lit(1).alias("turn"), F.col("b").alias("id"))
-    heads = many.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                        F.lit(0).alias("turn"), F.col("a").alias("id"))
-    wanted = heads.union(partners).join(classes.select("id", "row_a", "row_b"), "id")
-    texts = with_row_name(docs.select(key, text), key, text).select("row_a", "row_b", text)
-    rows = wanted.join(texts, ["row_a", "row_b"]).select("a", "part", "turn", "id", text)
-    rows = rows.repartition("a", "part").sortWithinPartitions("a", "part", "turn")
+        i, j = i[near], j[near]
+        step = max(1, BLOCK // bits.shape[1])
+        for k in range(0, len(i), step):
+            x, y = i[k:k + step], j[k:k + step]
+            both = np.bitwise_count(bits[x] & bits[y]).sum(axis=1, dtype=np.int64)
+            same = 100 * both >= percent * (size[x] + size[y] - both)
+            _unite(roots, x[same], y[same])
+        roots = _settle(roots)
+        at, to = to, max(to + 1, int(np.searchsorted(total, total[to] + BLOCK // _LONGS, side="right")) - 1)
+    member = np.flatnonzero(roots != np.arange(n))
+    return member, roots[member]
+
+
+def _shared_bits(sets: list[np.ndarray], size: np.ndarray) -> np.ndarray:
+    """One row of bits per set, with a bit for every shingle that several sets hold."""
+    _, number, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count > 1
+    kept = shared[number]
+    bit = (np.cumsum(shared) - 1)[number[kept]]
+    row = np.repeat(np.arange(len(sets)), size)[kept]
+    width = int(shared.sum()) // 64 + 1
+    bits = np.zeros(len(sets) * width, dtype=np.uint64)
+    if len(bit):
+        word = row * width + bit // 64  # ascending, as every set is sorted
+        first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+        bits[word[first]] = np.bitwise_or.reduceat(np.uint64(1) << (bit % 64).astype(np.uint64), first)
+    return bits.reshape(len(sets), width)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, head = _WordHashes(), np.empty(0, dtype=np.uint64)
-        for batch in batches:
-            found = []
-            a, _, turn, ident, _ = batch.columns
-            for one, kind, other, value in zip(a.to_pylist(), turn.to_pylist(), ident.to_pylist(), batch.column(4)):
-                own = shingles(value.as_py(), shingle_words, known)
-                if kind == 0:
-                    head = own
-                    continue
-                both = len(np.intersect1d(head, own, assume_unique=True))
-                if 100 * both >= percent * (len(head) + len(own) - both):
-                    found.append((one, other))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
-
-    return tables.map_batches(rows, run, "a bigint, b bigint")
+
+def _most_different(percent: int) -> int:
+    """Differing minima, of all, beyond which a pair is surely below ``percent``."""
+    p = (1 - percent / 100) * (1 - 2.0 ** -BITS)
+    return int(_MINIMA * p + SLACK * (_MINIMA * p * (1 - p)) ** 0.5)
 
 
 def _minima(found: np.ndarray) -> np.ndarray:

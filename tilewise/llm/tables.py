@@ -60,15 +60,15 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     return df.mapInArrow(function, schema)
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: int, rows: int) -> Iterator[pa.Table]:
-    """Sorted rows in tables of about ``rows`` that never cut a group of equal first ``keys`` columns."""
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int, size: int) -> Iterator[pa.Table]:
+    """Sorted rows in tables of about ``size`` bytes that never cut a group of equal first ``keys`` columns."""
     held: pa.Table | None = None
     for batch in batches:
         if not batch.num_rows:
             continue
         more = pa.Table.from_batches([batch])
         held = more if held is None else pa.concat_tables([held, more])
-        if held.num_rows < rows:
+        if held.nbytes < size:
             continue
         held = held.combine_chunks()
         last = np.ones(held.num_rows, dtype=bool)
