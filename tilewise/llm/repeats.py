@@ -25,6 +25,8 @@ the text form also drops characters that a cut broke.
 
 from __future__ import annotations
 
+import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +39,8 @@ from tilewise.llm import tables
 from tilewise.session import discard, materialize
 
 MIN_BYTES = 400
+MIN_WORDS = 50
+CODE_CHARS = 6
 GRAM = 32
 # Widths, in starts, of the intervals that are ranked after the anchors' own.
 WIDTHS = (64, 8, 1)
@@ -111,17 +115,71 @@ def removed_passages(spark: SparkSession, root: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "removed")
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text`` and ``n_chars`` counted again."""
-    own = [c for c in ("doc_id", "text", "n_chars") if c in docs.columns]
-    found = remove_repeats(tables.apart(docs, *own), as_text=True)
-    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.col("kept"))
-    out = found.withColumn("text", text)
+def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text`` and ``n_chars`` counted again.
+
+    A passage is a string of ``min_words`` words that also starts anywhere else,
+    whatever the white space between them.  Each word is written as a code of
+    ``CODE_CHARS`` letters, so that words can be searched like bytes.
+    """
+    own = [c for c in (key, text, "n_chars") if c in docs.columns]
+    coded = _with_word_codes(tables.apart(docs, *own), text)
+    starts = repeated_starts(coded, key, "_codes", min_words * CODE_CHARS)
+    runs = starts.groupBy(*_ROW).agg(F.collect_set(F.struct("first", "last")).alias("_runs"))
+    joined = with_row_name(coded, key, "_codes").drop("_codes").join(runs, _ROW, "left").drop(*_ROW)
+    columns = joined.columns[:-1]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = columns.index(text)
+        for batch in batches:
+            values = batch.column(at).to_pylist()
+            for i, found in enumerate(batch.column(len(columns)).to_pylist()):
+                if found:
+                    values[i] = _without_words(values[i], _word_spans(found, min_words))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values, pa.string()) if k == at else c for k, c in enumerate(batch.columns[:-1])], columns)
+
+    out = tables.map_batches(joined, run, joined.drop("_runs").schema)
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length(tables.text_or_empty()).cast(dict(docs.dtypes)["n_chars"]))
+        out = out.withColumn("n_chars", F.length(tables.text_or_empty(text)).cast(dict(docs.dtypes)["n_chars"]))
     return tables.rejoined(out, docs.columns)
 
 
+def _with_word_codes(docs: DataFrame, text: str) -> DataFrame:
+    """Add ``_codes``: a fixed number of letters for every word of the text."""
+    at, names = docs.columns.index(text), docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _WordCodes()
+        for batch in batches:
+            codes = ["".join(map(known.__getitem__, (v.as_py() or "").encode("utf-8", "surrogatepass").split()))
+                     for v in batch.column(at)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.string())], [*names, "_codes"])
+
+    return tables.map_batches(docs, run, tables.extended(docs, "_codes string"))
+
+
+class _WordCodes(dict):
+    def __missing__(self, word: bytes) -> str:
+        if len(self) > 1_000_000:
+            self.clear()
+        self[word] = code = base64.b64encode(xxhash.xxh64_digest(word)).decode()[:CODE_CHARS]
+        return code
+
+
+def _word_spans(runs: list[dict], min_words: int) -> list[tuple[int, int]]:
+    """Repeated words as ranges, from runs of offsets in their codes."""
+    whole = [{"first": -(-r["first"] // CODE_CHARS), "last": r["last"] // CODE_CHARS} for r in runs]
+    return _merge([r for r in whole if r["first"] <= r["last"]], min_words)
+
+
+def _without_words(text: str, spans: list[tuple[int, int]]) -> str:
+    data = text.encode("utf-8", "surrogatepass")
+    words = [m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", data)]
+    edges = [0, *(x for s, e in spans for x in (words[s][0], words[e - 1][1])), len(data)]
+    return b"".join(data[s:e] for s, e in zip(edges[::2], edges[1::2])).decode("utf-8", "surrogatepass")
+
+
 def with_row_name(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Add the 128-bit name of a row's id and text, which is never null."""
     return docs.withColumns({"row_a": F.xxhash64(F.lit(1), key, text), "row_b": F.xxhash64(text, key, F.lit(2))})
