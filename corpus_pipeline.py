@@ -25,7 +25,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut long passages that occur more than once out of the texts."""
+    """Cut passages of 50 words and more that occur more than once out of the texts."""
     return repeats.without_repeats(docs)
 
 
