@@ -1,11 +1,13 @@
 """Grid joins and nearest neighbours against brute force over all same-case pairs."""
 
+import math
 import os
 import random
 
 import numpy as np
 import pytest
 from helpers import box, objects
+from pyspark.sql import functions as F
 
 from tilewise.functions.geometry import Geoms, satisfies, relate_geoms
 from tilewise.operators import join, knn
@@ -133,3 +135,39 @@ def test_sizes_of_many_classes_on_both_sides(spark):
             if p[0] <= q[2] and q[0] <= p[2] and p[1] <= q[3] and q[1] <= p[3]}
     found = [(r.left_line_id, r.right_line_id) for r in join.spatial_join(*sides, "intersects").collect()]
     assert len(found) == len(want) and set(found) == want
+
+
+def test_a_sparse_case_does_not_widen_the_cells_of_a_dense_one(spark):
+    rng = random.Random(2)
+    rows = [(i, "ab"[i % 2], "dense", box(x := rng.randrange(1000), y := rng.randrange(1000), x + 4, y + 4)) for i in range(6000)]
+    rows += [(9000 + i, "ab"[i % 2], "sparse", box(x := rng.randrange(10**7), y := rng.randrange(10**7), x + 9000, y + 9000))
+             for i in range(40)]
+    objs = objects(spark, rows).cache()
+    sides = [objs.where(f"algo = '{a}'").select("case_id", "line_id", "xmin", "ymin", "xmax", "ymax") for a in "ab"]
+    levels = {r.case_id: r.log2cs for r in join.grid_statistics(*sides, ["case_id"]).collect()}
+    assert levels["dense"] <= 5 < 20 <= levels["sparse"]
+    near = knn.safe_radius(objs.where("algo = 'a'"), objs.where("algo = 'b'"), 5).groupBy("case_id").max("_radius")
+    reach = {r[0]: r[1] for r in near.collect()}
+    # a circle with 5 objects has a radius of 23 in the dense case
+    assert reach["dense"] < 200 and reach["sparse"] > 10**6
+
+
+def test_nearest_objects_of_crowded_and_lonely_places(spark):
+    rng = random.Random(5)
+    crowd = [(rng.randrange(60), rng.randrange(60)) for _ in range(300)] + [(7, 7)] * 30
+    lonely = [(rng.randrange(10**5), rng.randrange(10**5)) for _ in range(60)]
+    rows = [(i, "ab"[i % 2], "c", f"POINT ({x} {y})") for i, (x, y) in enumerate(crowd + lonely)]
+    rows += [(900, "a", "one", "POINT (1 1)"), (901, "b", "one", "POINT (5 4)"), (902, "a", "none", "POINT (1 1)")]
+    objs = objects(spark, rows).cache()
+    point = {i: tuple(map(int, w[7:-1].split())) for i, _, _, w in rows}
+    for exclude, left, right in ((False, "a", "b"), (True, "ab", "ab")):
+        L, R = (objs.where(F.col("algo").isin(*side)) for side in (left, right))
+        got = {}
+        for r in knn.knn_join(L, R, 4, exclude_self=exclude).collect():
+            got.setdefault(r.left_line_id, []).append((r.distance, r.right_line_id))
+        for i, algo, case, _ in rows:
+            if algo in left:
+                others = sorted((math.dist(point[i], point[j]), j) for j, b, c, _ in rows
+                                if b in right and c == case and not (exclude and i == j))[:4]
+                found = sorted(got.get(i, []))
+                assert [j for _, j in found] == [j for _, j in others]

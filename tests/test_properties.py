@@ -71,11 +71,12 @@ def test_join_does_not_depend_on_cell_size(spark, left, right, log2cs):
             .select("left_line_id", "right_line_id").collect()}
 
     def levels(bs):
-        return sorted({max(0, math.ceil(math.log2(max(b[2] - b[0], b[3] - b[1]))) - log2cs) for b in bs})
+        return sorted({max(log2cs, math.ceil(math.log2(max(b[2] - b[0], b[3] - b[1])))) for b in bs})
 
     forced = {tuple(r) for r in join.spatial_join(
         L, R, "intersects", keep=("line_id",),
-        stats={"log2cs": log2cs, "left": levels(left), "right": levels(right), "empty": False})
+        stats=spark.createDataFrame([("c", log2cs, levels(left), levels(right))],
+                                    "case_id string, log2cs int, left_levels array<int>, right_levels array<int>"))
         .select("left_line_id", "right_line_id").collect()}
     want = {(i, 100 + j) for i, a in enumerate(left) for j, b in enumerate(right)
             if max(a[0], b[0]) <= min(a[2], b[2]) and max(a[1], b[1]) <= min(a[3], b[3])}

@@ -3,11 +3,12 @@
 A theta join on "the envelopes meet" has no equi-key, and Spark would plan
 it as a nested loop.  :func:`candidate_pairs` turns it into an equi-join:
 
-* A base cell size ``cs`` (a power of two) is picked from the data: the
-  90th percentile of object sizes, but at least what holds a handful of
-  objects per cell at the observed density.
+* Every case gets its own smallest cell size (a power of two): the 90th
+  percentile of its object sizes, but at least what holds a handful of
+  objects per cell at its density.  A sparse case does not widen the cells
+  of a dense one.
 * Every object gets a level ``lvl`` so that it spans at most two cells per
-  axis at cell size ``cs * 2**lvl``; outlines a thousand times larger than
+  axis at cell size ``2**lvl``; outlines a thousand times larger than
   a nucleus sit a few levels up instead of being copied into a million
   cells.
 * A pair whose levels are ``a`` and ``b`` meets at level ``max(a, b)``.
@@ -25,7 +26,6 @@ spot) is a skewed join key, which adaptive execution splits.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from tilewise.functions.columns import EDGE_TABLE, GEOM
 from tilewise.functions.geometry import relate, satisfies
+from tilewise.session import materialize
 
 PREDICATES = ("intersects", "touches", "crosses", "contains", "adjacent", "disjoint",
               "equals", "dwithin", "within", "overlaps")
@@ -84,48 +85,37 @@ def _size_class(p: str) -> Column:
     return F.coalesce(F.ceil(F.log2(_size(p))), F.lit(-1100)).cast("int")
 
 
-def grid_statistics(left: DataFrame, right: DataFrame, by: Sequence[str]) -> dict:
-    """Cell size exponent and the levels used on each side, in one small action.
+def grid_statistics(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: ``log2cs``, the level of its smallest cells, and the levels used on each side.
 
-    Per group: extent, count, the 90th percentile of object sizes and the
-    size classes present on each side; then one row over all groups.
+    One row per group, written once and read by both sides of the join.
     """
     env = ["xmin", "ymin", "xmax", "ymax"]
     both = (left.select(*by, *env, F.lit(0).alias("_side"))
             .unionByName(right.select(*by, *env, F.lit(1).alias("_side"))))
-    size = _size("")
     cls = _size_class("")
     per_group = both.groupBy(*by).agg(
-        ((F.max("xmax") - F.min("xmin")) * (F.max("ymax") - F.min("ymin"))).alias("area"),
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(size, 0.9, 1000).alias("p90"),
+        ((F.max("xmax") - F.min("xmin")) * (F.max("ymax") - F.min("ymin")) / F.count(F.lit(1))).alias("room"),
+        F.percentile_approx(_size(""), 0.9, 1000).alias("p90"),
         F.collect_set(F.when(F.col("_side") == 0, cls)).alias("lcls"),
         F.collect_set(F.when(F.col("_side") == 1, cls)).alias("rcls"))
-    # one row per group and size class, so that no row gathers the classes of all groups
-    tagged = F.concat(F.transform("lcls", lambda c: F.struct(F.lit(0).alias("side"), c.alias("cls"))),
-                      F.transform("rcls", lambda c: F.struct(F.lit(1).alias("side"), c.alias("cls"))))
-    first = F.col("i") == 0
-    row = per_group.select("area", "n", "p90", F.posexplode(tagged).alias("i", "c")).agg(
-        F.sum(F.when(first, F.col("area"))).alias("area"), F.sum(F.when(first, F.col("n"))).alias("n"),
-        F.max("p90").alias("p90"), F.collect_set("c").alias("classes")).first()
-    n = row["n"] or 0
-    if n == 0:
-        return {"log2cs": 0, "left": [0], "right": [0], "empty": True}
-    density = math.sqrt((row["area"] or 0.0) / n) * 2.0
-    cs = max(row["p90"] or 0.0, density, 1e-9)
-    k = int(math.ceil(math.log2(cs)))
-    left_levels, right_levels = (sorted({max(0, c["cls"] - k) for c in row["classes"] if c["side"] == side} or {0})
-                                 for side in (0, 1))
-    return {"log2cs": k, "left": left_levels, "right": right_levels, "empty": False}
-
-
-def _cells(df: DataFrame, p: str, other_levels: list[int], k: int) -> DataFrame:
-    lvl = F.greatest(F.lit(0), _size_class(p) - F.lit(k))
-    others = F.array(*[F.lit(v) for v in other_levels])
-    levels = F.array_union(F.array(F.col(f"{p}lvl")), F.filter(others, lambda m: m > F.col(f"{p}lvl")))
-    cell = F.lit(2.0 ** k) * F.pow(F.lit(2.0), F.col(f"{p}m"))
-    return (df.withColumn(f"{p}lvl", lvl)
+    cell = F.greatest(F.col("p90"), F.sqrt("room") * 2.0, F.lit(1e-9))
+    k = F.ceil(F.log2(cell)).cast("int")
+    levels = [F.array_distinct(F.transform(c, lambda v: F.greatest(v, F.col("log2cs")))).alias(name)
+              for c, name in (("lcls", "left_levels"), ("rcls", "right_levels"))]
+    return materialize(per_group.withColumn("log2cs", k).select(*by, "log2cs", *levels), "grid")
+
+
+def _cells(df: DataFrame, side: str, stats: DataFrame, by: Sequence[str], others: str) -> DataFrame:
+    p = f"{side}_g"
+    grid = stats.select(*[F.col(b).alias(f"{side}_{b}") for b in by], F.col("log2cs").alias("_k"),
+                        F.col(others).alias("_others"))
+    levels = F.array_union(F.array(F.col(f"{p}lvl")), F.filter("_others", lambda m: m > F.col(f"{p}lvl")))
+    cell = F.pow(F.lit(2.0), F.col(f"{p}m"))
+    return (df.join(grid, [f"{side}_{b}" for b in by])
+            .withColumn(f"{p}lvl", F.greatest(F.col("_k"), _size_class(p)))
             .withColumn(f"{p}m", F.explode(levels))
+            .drop("_k", "_others")
             .withColumn(f"{p}ix", F.explode(F.sequence(F.floor(F.col(f"{p}xmin") / cell),
                                                        F.floor(F.col(f"{p}xmax") / cell))))
             .withColumn(f"{p}iy", F.explode(F.sequence(F.floor(F.col(f"{p}ymin") / cell),
@@ -133,7 +123,7 @@ def _cells(df: DataFrame, p: str, other_levels: list[int], k: int) -> DataFrame:
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame, by: Sequence[str] = ("case_id",),
-                    distance: float | str | None = None, stats: dict | None = None) -> DataFrame:
+                    distance: float | str | None = None, stats: DataFrame | None = None) -> DataFrame:
     """Pairs whose closed envelopes meet (left grown by ``distance``), once each.
 
     ``left`` and ``right`` need ``xmin, ymin, xmax, ymax`` and the ``by``
@@ -156,10 +146,9 @@ def candidate_pairs(left: DataFrame, right: DataFrame, by: Sequence[str] = ("cas
             R.select(*[F.col(f"r_{b}").alias(b) for b in by],
                      *[F.col(f"r_g{c}").alias(c) for c in ("xmin", "ymin", "xmax", "ymax")]),
             by)
-    k = stats["log2cs"]
-    Lc = _cells(L, "l_g", stats["right"], k)
-    Rc = _cells(R, "r_g", stats["left"], k)
-    cell = F.lit(2.0 ** k) * F.pow(F.lit(2.0), F.col("l_gm"))
+    Lc = _cells(L, "l", stats, by, "right_levels")
+    Rc = _cells(R, "r", stats, by, "left_levels")
+    cell = F.pow(F.lit(2.0), F.col("l_gm"))
     cond = [F.col(f"l_{b}") == F.col(f"r_{b}") for b in by] + [
         F.col("l_gm") == F.col("r_gm"),
         F.col("l_gix") == F.col("r_gix"),
@@ -269,7 +258,7 @@ def trim(kind: Column, edges: Column, reach: Column, lo: Column, hi: Column) ->
 
 def spatial_join(left: DataFrame, right: DataFrame, predicate: str | None = "intersects",
                  distance: float | None = None, by: Sequence[str] = ("case_id",),
-                 keep: Sequence[str] = ("line_id", "id"), stats: dict | None = None,
+                 keep: Sequence[str] = ("line_id", "id"), stats: DataFrame | None = None,
                  with_facts: bool = False) -> DataFrame:
     """Pairs of a left and a right object of the same ``by`` group that
     satisfy ``predicate`` (``left <predicate> right``), each pair once.

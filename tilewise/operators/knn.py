@@ -1,24 +1,22 @@
 """Exact k-nearest-neighbour joins.
 
 Distances are the smallest planar distance between the two shapes (0 when
-they meet).  A bounded search is one distance join.  The unbounded search
-runs distance joins with a growing radius: a left object is finished once
-it has ``k`` candidates within the radius (the k nearest are then all
-inside it) or once the radius spans its case, and only unfinished objects
-go to the next round.  Each round is written to the checkpoint folder, so
-the lineage stays short and a lost executor recomputes one round at most.
+they meet).  Every search is one distance join.  Without a given limit,
+each left object first gets a radius that surely reaches ``k`` right objects,
+from counts of right objects in a pyramid of cells; no pair is made for that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilewise.operators.join import spatial_join
 from tilewise.session import materialize
 
+# Levels of the pyramid below the one whose cells hold about k objects.
+DEEPER = 3
+
 OUT = ["case_id", "left_line_id", "rank", "right_line_id", "distance"]
 
 
@@ -48,56 +46,66 @@ def knn_bounded(left: DataFrame, right: DataFrame, k: int, limit: float,
     return _top_k(cand, k)
 
 
-def knn_join(left: DataFrame, right: DataFrame, k: int, exclude_self: bool = False,
-             by: Sequence[str] = ("case_id",)) -> DataFrame:
+def knn_join(left: DataFrame, right: DataFrame, k: int, exclude_self: bool = False) -> DataFrame:
     """The ``k`` nearest right objects of the same case for every left object."""
     if k < 1:
         raise ValueError("k must be >= 1")
+    reach = safe_radius(left, right, k, exclude_self)
     cols = ["case_id", "line_id", "geom", "xmin", "ymin", "xmax", "ymax"]
-    left, right = left.select(*cols), right.select(*cols)
-    # per case: right count and the diagonal of both sides' extent
-    env = (left.select("case_id", "xmin", "ymin", "xmax", "ymax", F.lit(0).alias("_r"))
-           .unionByName(right.select("case_id", "xmin", "ymin", "xmax", "ymax", F.lit(1).alias("_r"))))
-    cases = env.groupBy("case_id").agg(
-        F.sum("_r").alias("n_right"),
-        F.hypot(F.max("xmax") - F.min("xmin"), F.max("ymax") - F.min("ymin")).alias("diag"),
-        ((F.max("xmax") - F.min("xmin")) * (F.max("ymax") - F.min("ymin"))).alias("area"))
-    # a first search radius per case, from its own density: about 2k right
-    # objects fall within it on average, so most left objects finish in
-    # the first round and the rest in the next (the radius doubles); a
-    # sparse case does not widen the search of a dense one
+    cols += [c for c in ("area", "edges", "edge_reach") if c in right.columns and c in left.columns]
+    near = left.select(*cols).join(reach, ["case_id", "line_id"])
+    return _top_k(_candidates(near, right.select(*cols), "_radius", exclude_self), k)
+
+
+def safe_radius(left: DataFrame, right: DataFrame, k: int, exclude_self: bool = False) -> DataFrame:
+    """(case_id, line_id, _radius): a distance that surely reaches ``k`` right objects, or all there are.
+
+    One vertex stands for each object.  Right vertices are counted in the cells of a
+    pyramid, whose top cell is the case and whose other cells halve the ones above.
+    A left object takes the lowest level at which the block of 3 x 3 cells around its
+    vertex holds enough others; the farthest corner of that block is its radius.
+    """
     own = 1 if exclude_self else 0
-    cases = cases.where(F.col("n_right") > own).select(
-        "case_id", "n_right", "diag",
-        F.greatest(F.sqrt(F.col("area") * (2.0 * k / 3.141592653589793) / F.col("n_right")),
-                   F.col("diag") / (4.0 * F.sqrt(F.col("n_right").cast("double"))),
-                   F.lit(1e-6)).alias("_r0"))
-    cases = materialize(cases, "knn-cases")
-    need = F.least(F.lit(k), F.col("n_right") - own)
-
-    remaining = materialize(left.join(cases.select("case_id", F.col("_r0").alias("_radius")), "case_id"),
-                            "knn-left")
-    results = []
-    while True:  # ends: the radius doubles until it spans the case
-        cand = materialize(_candidates(remaining, right, "_radius", exclude_self), "knn-candidates")
-        counts = cand.groupBy("left_line_id").agg(F.count(F.lit(1)).alias("n"))
-        status = (remaining.select("case_id", F.col("line_id").alias("left_line_id"), "_radius")
-                  .join(counts, "left_line_id", "left")
-                  .join(cases, "case_id"))
-        status = materialize(status.select(
-            "left_line_id",
-            ((F.coalesce("n", F.lit(0)) >= need) | (F.col("diag") <= F.col("_radius"))).alias("done")
-        ), "knn-status")
-        done = status.where("done").select("left_line_id")
-        results.append(_top_k(cand.join(done, "left_line_id", "left_semi"), k))
-        if status.where("not done").isEmpty():
-            break
-        remaining = materialize(
-            remaining.join(status.where("not done").select(F.col("left_line_id").alias("line_id")),
-                           "line_id", "left_semi")
-            .withColumn("_radius", F.col("_radius") * 2.0),
-            "knn-left")
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    vertex = ["case_id", F.get("geom.xs", F.lit(0)).alias("x"), F.get("geom.ys", F.lit(0)).alias("y")]
+    L, R = left.select("line_id", *vertex), right.select(*vertex)
+    both = L.select("case_id", "x", "y", F.lit(0).alias("r")).unionByName(R.withColumn("r", F.lit(1)))
+    span = F.greatest(F.max("x") - F.min("x"), F.max("y") - F.min("y"))
+    cases = both.groupBy("case_id").agg(F.min("x").alias("x0"), F.min("y").alias("y0"), span.alias("span"),
+                                        F.sum("r").alias("n")).where(F.col("n") > own)
+    # the lowest cells hold about k / 64 objects on average, fewer than k also where they crowd
+    depth = F.least(F.ceil(F.log2(F.sqrt(F.col("n") / F.lit(k)) + 1)) + DEEPER, F.lit(30)).cast("int")
+    cases = materialize(cases.select("case_id", "x0", "y0", depth.alias("depth"),
+                                     F.least(F.lit(k) + own, "n").alias("need"),
+                                     (F.greatest("span", F.lit(1e-6)) * (1 + 1e-9)).alias("span")), "knn-cases")
+
+    def placed(points: DataFrame) -> DataFrame:
+        size = F.col("span") / F.pow(F.lit(2.0), "depth")
+        return points.join(cases, "case_id").withColumns(
+            {"ix": F.floor((F.col("x") - F.col("x0")) / size), "iy": F.floor((F.col("y") - F.col("y0")) / size)})
+
+    def above(cells: DataFrame, *more: str) -> DataFrame:
+        """Every cell with the cells over it, up to the one below the top."""
+        up = F.expr("shiftright(ix, up)").alias("cx"), F.expr("shiftright(iy, up)").alias("cy")
+        return (cells.withColumn("up", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)))
+                .select("case_id", "up", *up, *more))
+
+    low = placed(R).groupBy("case_id", "depth", "need", "ix", "iy").agg(F.count(F.lit(1)).alias("n"))
+    counts = above(low, "need", "n").groupBy("case_id", "need", "up", "cx", "cy").agg(F.sum("n").alias("n"))
+    for c in ("cx", "cy"):
+        counts = counts.withColumn(c, F.explode(F.array(*[F.col(c) + F.lit(d) for d in (-1, 0, 1)])))
+    full = (counts.groupBy("case_id", "need", "up", "cx", "cy").agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= F.col("need")).select("case_id", "up", "cx", "cy"))
+    at = placed(L)
+    cells = at.select("case_id", "depth", "ix", "iy").distinct()
+    lowest = (above(cells, "ix", "iy").join(full, ["case_id", "up", "cx", "cy"])
+              .groupBy("case_id", "ix", "iy").agg(F.min("up").alias("up")))
+    at = at.join(lowest, ["case_id", "ix", "iy"], "left").withColumn("up", F.coalesce("up", "depth"))
+    size = F.col("span") / F.pow(F.lit(2.0), F.col("depth") - F.col("up"))
+
+    def farthest(v: str, v0: str, i: str) -> Column:
+        start = F.col(v0) + (F.expr(f"shiftright({i}, up)") - 1) * size
+        return F.greatest(F.col(v) - start, start + 3 * size - F.col(v))
+
+    block = F.hypot(farthest("x", "x0", "ix"), farthest("y", "y0", "iy"))
+    whole = F.hypot("span", "span")
+    return at.select("case_id", "line_id", (F.least(block, whole) * (1 + 1e-9)).alias("_radius"))
