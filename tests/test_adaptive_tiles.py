@@ -2,8 +2,10 @@
 
 import math
 import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import objects
 from tilewise.operators import adaptive
@@ -190,6 +192,37 @@ def test_many_approximate_strips_stay_balanced(spark):
     assert sum(t.n_objects == 0 for t in tiles) <= 10
 
 
+def test_approximate_tiles_meet_their_bounds_in_crowded_data(spark):
+    rng = random.Random(9)
+    xs = [rng.gauss(5000, 3) for _ in range(3000)] + [rng.uniform(0, 10**6) for _ in range(3000)] + [77.5] * 900
+    points = [(x, rng.choice([x % 7, 3.0, rng.random()])) for x in xs]
+    objs = objects(spark, [(i, "a", "c", f"POINT ({x} {y})") for i, (x, y) in enumerate(points)]).cache()
+    strips = sorted(adaptive.tiles_strip_approx(objs, 300).collect(), key=lambda t: t.tile_id)
+    assert [t.tile_id for t in strips] == list(range(1, 24))
+    assert strips[0].xmin == min(xs) and strips[-1].xmax == max(xs)
+    for a, b in zip(strips, strips[1:]):
+        assert a.xmin <= a.xmax == b.xmin
+    for t in strips:
+        assert t.n_objects == sum(t.xmin <= x and (x < t.xmax or t.tile_id == 23) for x in xs)
+        # 900 equal values stay together, in place of the first strips
+        assert t.n_objects in range(270, 331) or t.tile_id <= 5
+    tiles = adaptive.tiles_str_approx(objs, 300).collect()
+    assert sum(t.n_objects for t in tiles) == len(points) and {t.strip for t in tiles} == set(range(1, 6))
+    for t in tiles:
+        last = t.run == max(o.run for o in tiles if o.strip == t.strip)
+        assert t.n_objects == sum(t.xmin <= x and (x < t.xmax or t.strip == 5) and t.ymin <= y and (y < t.ymax or last)
+                                  for x, y in points)
+
+
+def test_two_hundred_thousand_cuts(spark):
+    ids = spark.range(1_000_000)
+    centre = (F.col("id") * 7919 % 1_000_003).cast("double")
+    objs = ids.select(F.lit("c").alias("case_id"), F.col("id").alias("line_id"), centre.alias("xmin"), F.lit(0.0).alias("ymin"),
+                      centre.alias("xmax"), F.lit(1.0).alias("ymax"))
+    found = adaptive.tiles_strip_approx(objs, 5).agg(F.count("*"), F.sum("n_objects"), F.max("n_objects")).first()
+    assert found[:2] == (200_000, 1_000_000) and found[2] <= 10
+
+
 def test_centres_on_split_lines_go_up(spark):
     rows = [(i, "a", "c", f"POINT ({x} {y})") for i, (x, y) in enumerate(
         [(0.1, 0.1), (0.7, 0.7), (0.4, 0.2), (0.2, 0.4), (0.4, 0.4)])]

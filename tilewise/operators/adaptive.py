@@ -5,8 +5,8 @@ Exact cuts need exact ranks.  :func:`rank_within` ranks rows inside groups
 with one range-partitioned sort: a group as large as a whole slide is
 spread over many partitions, each partition numbers its rows in sorted
 order, and a small per-partition count table turns those numbers into
-ranks.  No task ever holds a whole group.  The approximate variants use
-``percentile_approx`` sketches, merged map-side.
+ranks.  No task ever holds a whole group.  The approximate variants cut
+histograms, which are counted map-side and stay tables.
 """
 
 from __future__ import annotations
@@ -108,11 +108,12 @@ def tiles_str(objects: DataFrame, size: int = 512) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# approximate strips (quantile sketches)
+# approximate strips (histograms)
 # ---------------------------------------------------------------------------
 
-# Quantiles that a sketch returns for each cut a group needs, and at least.
-QUANTILES_PER_CUT, LEAST_QUANTILES = 20, 400
+# Bins for each run that a group is cut into, finer bins for one that is too full,
+# and bins that are summed up together.
+BINS_PER_RUN, FINER, BLOCK_BINS = 64, 4096, 1024
 
 
 def _position(cuts: str, value: Column, steps: int = 32) -> Column:
@@ -129,72 +130,92 @@ def _position(cuts: str, value: Column, steps: int = 32) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["lo"]
 
 
-def _approx_cuts(c: DataFrame, groups: list[str], coord: str, k: Column) -> DataFrame:
-    """Per group: ``k - 1`` cut values from a grid of sketch quantiles.
+def _histogram(c: DataFrame, groups: list[str], coord: str, sizes: DataFrame) -> DataFrame:
+    """Bins (``block``, ``n``, ``low``) of each group, none with more than a small part of a run.
 
-    The grid is as fine as the group with the most cuts needs, so that strips
-    stay balanced however many there are.
+    ``sizes`` has the group's count ``_cnt`` and number of runs ``_k``.  A bin that is too
+    full is counted again in finer ones, unless all its values are equal; only
+    rows of such bins are read again.
     """
-    sizes = c.groupBy(*groups).agg(F.count(F.lit(1)).alias("_cnt"))
-    most = sizes.agg(F.max(k)).first()[0] or 1
-    quantiles = max(LEAST_QUANTILES, QUANTILES_PER_CUT * most)
-    ps = [i / quantiles for i in range(1, quantiles)]
-    q = c.groupBy(*groups).agg(F.percentile_approx(coord, ps, max(10_000, 10 * quantiles)).alias("_q"),
-                               F.count(F.lit(1)).alias("_cnt"))
-    q = q.withColumn("_k", k)
-    cuts = F.transform(F.sequence(F.lit(1), F.greatest(F.col("_k") - 1, F.lit(0))),
-                       lambda s: F.element_at("_q", F.greatest(F.least(
-                           F.round(s * quantiles / F.col("_k")).cast("int"), F.lit(quantiles - 1)), F.lit(1))))
-    return q.select(*groups, "_k", "_cnt", F.when(F.col("_k") > 1, cuts).otherwise(F.array()).alias("_cuts"))
+    ends = c.groupBy(*groups).agg(F.min(coord).alias("_a"), F.max(coord).alias("_z"))
+    width = (F.col("_z") - F.col("_a")) / (F.col("_k") * F.lit(BINS_PER_RUN))
+    points = c.select(*groups, F.col(coord).alias("_v")).join(ends.join(sizes, groups), groups)
+    points = points.select(*groups, "_v", F.greatest(F.col("_cnt") / F.col("_k") / 16, F.lit(1)).alias("_most"),
+                           F.lit(0.0).alias("_in"),
+                           F.when(width > 0, F.floor((F.col("_v") - F.col("_a")) / width)).otherwise(0).alias("_bin"))
+    points = points.withColumn("block", F.floor(F.col("_bin") / BLOCK_BINS))
+    keys, out = [*groups, "block", "_in", "_bin"], None
+    while True:  # ends: every pass reads smaller ranges, down to single values
+        bins = materialize(points.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("low"),
+                                                     F.max("_v").alias("high"), F.first("_most").alias("_most")), "bins")
+        full = (F.col("n") > F.col("_most")) & (F.col("low") < F.col("high"))
+        fine = bins.where(~full).select(*groups, "block", "n", "low")
+        out = fine if out is None else out.unionByName(fine)
+        if bins.where(full).isEmpty():
+            return out
+        points = points.join(bins.where(full).select(*keys, "low", "high"), keys)
+        step = (F.col("high") - F.col("low")) / FINER
+        # the highest value gets a bin of its own, so that a range always splits
+        inner = F.when(F.col("_v") == F.col("high"), FINER + 1).otherwise(F.floor((F.col("_v") - F.col("low")) / step))
+        points = points.select(*groups, "_v", "_most", F.col("low").alias("_in"), inner.alias("_bin"), "block")
+
+
+def _equal_runs(c: DataFrame, groups: list[str], coord: str, k: Column, name: str) -> DataFrame:
+    """Cut each group into ``k`` runs of about equal count along ``coord``.
+
+    One row per run with ``n_objects`` and ``_from``, its lowest value, or the next
+    run's if it is empty.  The cuts stay rows of a table, however many there are.
+    """
+    sizes = c.groupBy(*groups).agg(F.count(F.lit(1)).alias("_cnt")).withColumn("_k", k)
+    sizes = materialize(sizes, "run-sizes")
+    bins = _histogram(c, groups, coord, sizes)
+    blocks = bins.groupBy(*groups, "block").agg(F.sum("n").alias("_b"))
+    over = Window.partitionBy(*groups).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*groups, "block", F.coalesce(F.sum("_b").over(over), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy(*groups, "block").orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = bins.withColumn("_within", F.coalesce(F.sum("n").over(inside), F.lit(0))).join(blocks, [*groups, "block"])
+    middle = F.col("_before") + F.col("_within") + F.col("n") / 2
+    ranked = ranked.join(sizes, groups).withColumn(
+        name, F.least(F.floor(middle * F.col("_k") / F.col("_cnt")) + 1, F.col("_k")).cast("int"))
+    runs = ranked.groupBy(*groups, name).agg(F.sum("n").alias("n_objects"), F.min("low").alias("_from"))
+    every = sizes.select(*groups, "_k", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias(name))
+    later = Window.partitionBy(*groups).orderBy(name).rowsBetween(0, Window.unboundedFollowing)
+    return every.join(runs, [*groups, name], "left").select(
+        *groups, name, "_k", F.coalesce("n_objects", F.lit(0)).cast("long").alias("n_objects"),
+        F.min("_from").over(later).alias("_from"))
+
+
+def _between(runs: DataFrame, groups: list[str], name: str, low: str, high: str) -> DataFrame:
+    """Bounds ``_b0`` and ``_b1`` of each run: from its first value to the next run's, and the extent's at the ends."""
+    after = F.lead("_from").over(Window.partitionBy(*groups).orderBy(name))
+    return (runs.withColumn("_b1", F.coalesce(after, F.col(high)))
+            .withColumn("_b0", F.when(F.col(name) == 1, F.col(low)).otherwise(F.coalesce("_from", F.col(high)))))
 
 
 def tiles_strip_approx(objects: DataFrame, size: int = 512) -> DataFrame:
-    """Approximately equal-count strips per case from quantile sketches of cx."""
-    c = centres(objects)
-    ext = _case_extent(objects)
-    cuts = _approx_cuts(c, ["case_id"], "cx", F.ceil(F.col("_cnt") / F.lit(size)).cast("int"))
-    tagged = c.join(cuts, "case_id").withColumn("strip", _position("_cuts", F.col("cx")) + 1)
-    counts = tagged.groupBy("case_id", "strip").agg(F.count(F.lit(1)).alias("n_objects"))
-    grid = cuts.select("case_id", "_cuts", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("strip"))
-    out = grid.join(counts, ["case_id", "strip"], "left").join(ext, "case_id")
-    lo = F.when(F.col("strip") == 1, F.col("exmin")).otherwise(F.element_at("_cuts", F.col("strip") - 1))
-    hi = F.when(F.col("strip") == F.size("_cuts") + 1, F.col("exmax")).otherwise(
-        F.element_at("_cuts", F.least(F.col("strip"), F.size("_cuts") + 1)))
-    return out.select("case_id", F.col("strip").cast("long").alias("tile_id"),
-                      lo.alias("xmin"), F.col("eymin").alias("ymin"), hi.alias("xmax"),
-                      F.col("eymax").alias("ymax"),
-                      F.coalesce("n_objects", F.lit(0)).cast("long").alias("n_objects"))
+    """Approximately equal-count strips per case from histograms of cx."""
+    runs = _equal_runs(centres(objects), ["case_id"], "cx", F.ceil(F.col("_cnt") / F.lit(size)).cast("int"), "strip")
+    out = _between(runs.join(_case_extent(objects), "case_id"), ["case_id"], "strip", "exmin", "exmax")
+    return out.select("case_id", F.col("strip").cast("long").alias("tile_id"), F.col("_b0").alias("xmin"),
+                      F.col("eymin").alias("ymin"), F.col("_b1").alias("xmax"), F.col("eymax").alias("ymax"), "n_objects")
 
 
 def tiles_str_approx(objects: DataFrame, size: int = 512) -> DataFrame:
-    """Sort-tile-recursive tiles from quantile sketches (x strips, then y runs)."""
-    c = centres(objects)
-    ext = _case_extent(objects)
+    """Sort-tile-recursive tiles from histograms (x strips, then y runs).
+
+    The strips of a case are few, the root of its tiles, so their cuts travel as an array.
+    """
+    c, ext = centres(objects), _case_extent(objects)
     k = F.ceil(F.sqrt(F.ceil(F.col("_cnt") / F.lit(size)).cast("double"))).cast("int")
-    xc = _approx_cuts(c, ["case_id"], "cx", k)
-    s = c.join(xc.select("case_id", "_cuts"), "case_id").withColumn("strip", _position("_cuts", F.col("cx")) + 1)
-    s = s.drop("_cuts")
-    yc = _approx_cuts(s, ["case_id", "strip"], "cy", F.ceil(F.col("_cnt") / F.lit(size)).cast("int"))
-    r = (s.join(yc.select("case_id", "strip", F.col("_cuts").alias("_ycuts")), ["case_id", "strip"])
-         .withColumn("run", _position("_ycuts", F.col("cy")) + 1))
-    counts = r.groupBy("case_id", "strip", "run").agg(F.count(F.lit(1)).alias("n_objects"))
-    grid = (yc.select("case_id", "strip", F.col("_cuts").alias("_ycuts"),
-                      F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("run"))
-            .join(xc.select("case_id", F.col("_cuts").alias("_xcuts")), "case_id")
-            .join(ext, "case_id"))
-    out = grid.join(counts, ["case_id", "strip", "run"], "left")
-
-    def bound(cuts, idx, lo_col, hi_col):
-        lo = F.when(F.col(idx) == 1, F.col(lo_col)).otherwise(F.element_at(cuts, F.col(idx) - 1))
-        hi = F.when(F.col(idx) == F.size(cuts) + 1, F.col(hi_col)).otherwise(
-            F.element_at(cuts, F.least(F.col(idx), F.size(cuts) + 1)))
-        return lo, hi
-
-    x0, x1 = bound("_xcuts", "strip", "exmin", "exmax")
-    y0, y1 = bound("_ycuts", "run", "eymin", "eymax")
-    return out.select("case_id", F.col("strip").cast("int"), F.col("run").cast("int"),
-                      x0.alias("xmin"), y0.alias("ymin"), x1.alias("xmax"), y1.alias("ymax"),
-                      F.coalesce("n_objects", F.lit(0)).cast("long").alias("n_objects"))
+    strips = _between(_equal_runs(c, ["case_id"], "cx", k, "strip").join(ext, "case_id"), ["case_id"], "strip", "exmin", "exmax")
+    strips = materialize(strips.select("case_id", "strip", F.col("_b0").alias("xmin"), F.col("_b1").alias("xmax")), "strips")
+    cuts = strips.groupBy("case_id").agg(F.sort_array(F.collect_list(F.when(F.col("strip") > 1, F.col("xmin")))).alias("_cuts"))
+    tagged = c.join(cuts, "case_id").withColumn("strip", _position("_cuts", F.col("cx")) + 1).drop("_cuts")
+    keys = ["case_id", "strip"]
+    runs = _equal_runs(tagged, keys, "cy", F.ceil(F.col("_cnt") / F.lit(size)).cast("int"), "run")
+    out = _between(runs.join(ext, "case_id"), keys, "run", "eymin", "eymax").join(strips, keys)
+    return out.select("case_id", "strip", F.col("run").cast("int"), "xmin", F.col("_b0").alias("ymin"),
+                      "xmax", F.col("_b1").alias("ymax"), "n_objects")
 
 
 # ---------------------------------------------------------------------------
