@@ -6,6 +6,10 @@ Jobs:
   written as one TSV file set per case and pair under ``OUT/JOB_ID``.
 * ``join`` — a spatial join of two algorithms written as TSV records
   (both objects, areas, scores, join tile) to the new folder ``OUT``.
+* ``import`` — segmentation documents as catalog text files and, made from
+  these, a binary dataset; rejected documents and polygons beside them.
+* ``convert`` — the text objects of ``seg_lines`` or ``--catalog`` as a binary
+  dataset under ``OUT``, with the rejected lines beside it.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from tilewise.session import build_session
 
 def main(argv: list[str] | None = None) -> int:
     ap = argparse.ArgumentParser(prog="tilewise")
-    ap.add_argument("job", choices=["heatmap", "join"])
+    ap.add_argument("job", choices=["heatmap", "join", "import", "convert"])
     ap.add_argument("--root", required=True, help="folder holding the input tables")
     ap.add_argument("--out", required=True, help="output folder (shared storage on a cluster)")
     ap.add_argument("--algos", default="wshed-v1,unet-v2", help="comma-separated algorithm names")
@@ -29,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--size", type=int, default=512, help="objects per join tile")
     ap.add_argument("--job-id", default=None)
     ap.add_argument("--catalog", default=None,
-                    help="folder of algorithm/case text files to read instead of the seg_lines table (heatmap)")
+                    help="folder of algorithm/case text files to read instead of the seg_lines table (heatmap, convert)")
     ap.add_argument("--force", action="store_true", help="replace the folder of a finished job (heatmap)")
     ap.add_argument("--master", default=None)
     args = ap.parse_args(argv)
@@ -43,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
         ap.error("--n must be at least 2")
     algos = [a for a in args.algos.split(",") if a]
     spark = build_session(args.master) if args.master else build_session()
-    from tilewise.plans import batch, jobs
+    from tilewise.plans import batch, datasets, jobs
 
     if args.job == "heatmap":
         cases = args.cases.split(",") if args.cases else None
@@ -52,6 +56,12 @@ def main(argv: list[str] | None = None) -> int:
                                          predicate=args.predicate, n=args.n,
                                          catalog=args.catalog, force=args.force)
         print(job_dir)
+    elif args.job == "import":
+        datasets.run_catalog_import(spark, args.root, args.out)
+        print(args.out)
+    elif args.job == "convert":
+        datasets.convert_lines(spark, args.root, args.out, args.catalog)
+        print(args.out)
     else:
         if len(algos) != 2:
             ap.error("join takes exactly two algorithms")

@@ -654,8 +654,7 @@ def stream_heatmap_new_cases(spark: SparkSession, root: str, left_execution="run
     q = docstream.start_import(spark, f"{root.rstrip('/')}/seg_docs.parquet", images, out,
                                f"{out}/_checkpoint", files_per_batch, on_batch=refresh)
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/heatmaps").select(
-        "case_id", "tile_id", "xmin", "ymin", "xmax", "ymax", "value", "n_pairs")
+    return docstream.heatmap_table(spark, out)
 
 
 # ---------------------------------------------------------------------------

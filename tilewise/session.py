@@ -37,7 +37,7 @@ def ensure_workers(spark: SparkSession) -> None:
     A package imported from a source tree (not an installed distribution)
     is zipped and added to the session so that executors can import it.
     """
-    key = id(spark.sparkContext)
+    key = spark.sparkContext.applicationId
     if key in _SHIPPED:
         return
     _SHIPPED.add(key)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCAN_COLUMNS = ("line_id", "algo", "case_id", "id", "wkt")
@@ -32,11 +32,16 @@ def read_catalog_files(spark: SparkSession, root: str, algos: Iterable[str] | No
     # a trailing CR belongs to the line, so only LF ends one
     lines = spark.read.option("lineSep", "\n").text(paths)
     place = F.regexp_replace("_metadata.file_path", "/part-[^/]*$", "")
-    names = F.transform(F.split(place, "/"), lambda x: F.url_decode(F.replace(x, F.lit("+"), F.lit("%2B"))))
+    names = F.transform(F.split(place, "/"), unescaped)
     return lines.select(F.monotonically_increasing_id().alias("line_id"), F.element_at(names, -2).alias("algo"),
                         F.element_at(names, -1).alias("case_id"), F.col("value").alias("line"))
 
 
+def unescaped(name: Column) -> Column:
+    """A name without its ``%`` escapes, as in the paths of files and in partition folders."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def _catalog_paths(spark: SparkSession, root: str, algos, case_ids) -> list[str]:
     """Existing case files, with one listing per algorithm folder; hidden names are left out."""
     path = spark._jvm.org.apache.hadoop.fs.Path

@@ -12,6 +12,9 @@ from tilewise.functions.wkb import check_wkb_batch, to_wkb
 from tilewise.operators.clean import PARSED_FIELDS, parse_fn, spread
 
 
+DATASET_COLUMNS = ("line_id", "algo", "case_id", "id", "wkb", "n_points", "xmin", "ymin", "xmax", "ymax")
+
+
 def parse_wkb_column(df: DataFrame, column: str = "wkb") -> DataFrame:
     """Parse and validate a WKB column (either byte order, two dimensions).
 
@@ -54,6 +57,6 @@ def write_wkb_dataset(objects: DataFrame, path: str, mode: str = "overwrite") ->
     The envelope columns carry Parquet statistics, so window filters on
     them skip row groups when the dataset is read back.
     """
-    (objects.select("line_id", "algo", "case_id", "id", "wkb", "xmin", "ymin", "xmax", "ymax")
+    (objects.select(*[c for c in DATASET_COLUMNS if c in objects.columns])
      .sortWithinPartitions("case_id", "xmin")
      .write.mode(mode).partitionBy("algo").parquet(path))

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from tilewise.operators import extent, heatmap, join, tiling
 from tilewise.sources.documents import IMPORT_COLUMNS, as_objects, import_documents
 
+HEATMAP_SCHEMA = ("case_id string, tile_id bigint, xmin double, ymin double, xmax double, ymax double, "
+                  "value double, n_pairs bigint")
+
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     jvm = spark.sparkContext._jvm
@@ -100,6 +103,16 @@ def imported_table(spark: SparkSession, out_root: str) -> DataFrame:
     return out
 
 
+def heatmap_table(spark: SparkSession, out_root: str) -> DataFrame:
+    """The heatmaps so far; no rows as long as no case has polygons of both runs."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{out_root}/heatmaps")
+    # the schema is given: case ids may look like numbers or dates
+    table = spark.read.schema(HEATMAP_SCHEMA)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return table.parquet(path.toString())
+    return spark.createDataFrame([], HEATMAP_SCHEMA)
+
+
 def refresh_heatmaps(spark: SparkSession, out_root: str, touched: DataFrame, left_execution: str,
                      right_execution: str, n: int = 32) -> None:
     """Recompute the heatmaps of the touched cases where both runs have polygons.
