@@ -21,7 +21,7 @@ from __future__ import annotations
 import html
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -38,6 +38,9 @@ RAW = frozenset("script style noscript template textarea title iframe svg".split
 LEFT_OUT = frozenset("nav header footer aside form button select dialog menu head".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var br wbr img".split())
+PROSE = ("p", "h1", "h2", "h3", "h4", "h5", "h6")
+# Deeper elements count as part of the one at this depth, as in browsers.
+DEEPEST = 512
 # Elements that end an open one of the same group when they start.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
@@ -46,8 +49,19 @@ BESIDE = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs co
                    "disqus footer form header login menu modal nav navbar navigation newsletter notice notices popup "
                    "promo related replies search share sharing sidebar signup social sponsored subscribe widget".split())
 
-_PIECE = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+# Words that name a part of a page after one of those, as in share-buttons but not in share-price.
+PARTS = frozenset("area article articles bar block body bottom box btn button buttons card cell column container content cta "
+                  "feed form group head heading icon icons inner item items label left link links list message module nav "
+                  "overlay panel post posts prompt right row section slot stories story text thread title toggle tools top "
+                  "unit wrap wrapper".split())
+
+# A tag, or (in the group) something that is read like a comment.
+_MARKUP = re.compile(r"<(?:([!?]|/(?![a-zA-Z]))|(?=/?[a-zA-Z]))")
+# Quotes enclose a value only after an equals sign; elsewhere they belong to a name.
+# Nothing is given back, so that a tag without an end is read once.
+_VALUE = r"\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"'>][^\s>]*+))?+"
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=" + re.sub(r"\((?!\?)", "(?:", _VALUE) + ")*+)>")
+_ATTRIBUTE = re.compile(r"([^\s/=]++)(?:\s*+=" + _VALUE + ")?+")
 _SPACE = re.compile(r"\s+")
 # Endings that tell a state of the page, as in comments-open.
 _STATE = re.compile(r"[-_](open|opened|closed|enabled|disabled|on|off|none|visible|hidden)$")
@@ -74,6 +88,7 @@ def _read(page: str, kept: frozenset[int],
     """
     found: list[tuple[str, str, bool]] = []
     stack: list[tuple[str, str, bool]] = []  # tag, path of the element, whether it is left out
+    opened: Counter[str] = Counter()  # the tags on the stack
     starts: list[int] = []  # of the elements on the stack
     around: dict[str, set[int]] = {"article": set(), "main": set()}
     seen = set()  # which of the two were met outside of what is left out
@@ -89,25 +104,39 @@ def _read(page: str, kept: frozenset[int],
     def close(depth: int) -> None:
         if any(tag not in INLINE for tag, _, _ in stack[depth:]):
             end_block()
+        opened.subtract(tag for tag, _, _ in stack[depth:])
         del stack[depth:], starts[depth:]
 
+    def latest(*tags: str) -> int | None:
+        """Place on the stack of the innermost open element with one of ``tags``."""
+        if any(opened[tag] > 0 for tag in tags):
+            return next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] in tags)
+        return None
+
     at = 0
     while at <= len(page):
-        piece = _PIECE.search(page, at)
+        piece = _MARKUP.search(page, at)
         plain = page[at:piece.start() if piece else len(page)]
         if plain and not (stack and stack[-1][2]):
             if not text:
-                home, loose = _container(stack), _in_loose_link(stack)
+                home = _container(stack)
+                loose = opened["a"] > 0 and not any(opened[t] > 0 for t in PROSE)
             text.append(plain)
         if not piece:
             break
-        at = piece.end()
-        ends, tag, attributes = piece.groups()
-        if tag is None:
+        start = piece.start()
+        if piece[1]:
+            end = page.find("-->", start + 2) + 2 if page.startswith("<!--", start) else page.find(">", start)
+            at = end + 1 if end > start else len(page)
             continue
+        whole = _TAG.match(page, start)
+        if not whole:  # a tag that never ends takes the rest of the page, as in browsers
+            break
+        at = whole.end()
+        ends, tag, attributes = whole.groups()
         tag = tag.lower()
         if ends:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            depth = latest(tag)
             if depth is not None:
                 close(depth)
             continue
@@ -122,37 +151,39 @@ def _read(page: str, kept: frozenset[int],
                 text.append(" ")
             continue
         if tag not in INLINE:
-            shut = CLOSES.get(tag, ())
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == "p" or stack[i][0] in shut), None)
+            depth = latest("p", *CLOSES.get(tag, ()))
             if depth is not None:
                 close(depth)
             end_block()
-        marks = [(m[1].lower(), next(filter(None, m.groups()[1:]), "")) for m in _ATTRIBUTE.finditer(attributes or "")]
+        marks = [(name, next(filter(None, m.groups()[1:]), "")) for m in _ATTRIBUTE.finditer(attributes)
+                 if (name := m[1].lower()) in ("class", "id", "role")] if attributes else []
         names = [value for _, value in marks]
         above = stack[-1] if stack else ("", "", False)
-        own = piece.start() not in kept and _is_beside(tag, marks, above[1], sure)
+        own = start not in kept and _is_beside(tag, marks, opened["article"] + opened["main"] > 0, sure)
         beside = above[2] or own
         if tag in around and not own:
             if beside:
-                around[tag].update(start for start, (_, _, out) in zip(starts, stack) if out)
+                around[tag].update(place for place, (_, _, out) in zip(starts, stack) if out)
             else:
                 seen.add(tag)
         classes = names[0].replace("/", "_").split() if names else ()
         label = tag + "".join("." + re.sub(r"\d+", "0", c) for c in classes)
-        stack.append((tag, f"{above[1]}/{label}", beside))
-        starts.append(piece.start())
+        stack.append((tag, f"{above[1]}/{label}" if len(stack) < DEEPEST else above[1], beside))
+        opened[tag] += 1
+        starts.append(start)
     end_block()
     return found, frozenset().union(*(places for tag, places in around.items() if tag not in seen)) - kept
 
 
-def _is_beside(tag: str, marks: list[tuple[str, str]], above: str, sure: bool) -> bool:
-    """Whether an element is beside the article, by its tag and its (attribute, value) ``marks``.
+def _is_beside(tag: str, marks: list[tuple[str, str]], inside: bool, sure: bool) -> bool:
+    """Whether an element is beside the article, by its tag and its (attribute, value) ``marks``;
+    ``inside`` tells whether an article or main element holds it.
 
     Headings and the page itself never are by their marks, nor sections by their
     id, which names their topic, unless they hold readers' comments below an
     article.  An article is only if a whole class says so or all of its classes do.
+    Inside an article a class like share-price is a topic, one like share-buttons is not.
     """
-    inside = bool(_ARTICLE.match(above))
     if tag in LEFT_OUT:
         return not (inside and tag == "header")
     if not marks or re.fullmatch(r"html|body|h[1-6]", tag):
@@ -162,7 +193,10 @@ def _is_beside(tag: str, marks: list[tuple[str, str]], above: str, sure: bool) -
     words = [w for mark in marks if mark not in topic for w in mark[1].lower().split()]
     if not BESIDE.isdisjoint(words):
         return True
-    begins = [re.split("[-_]", w)[0] in BESIDE and not _STATE.search(w) for w in words]
+    split = [re.split("[-_]+", w) for w in words]
+    begins = [first in BESIDE and not _STATE.search(w)
+              and (not inside or all(x in BESIDE or x in PARTS or not x.isalpha() for x in rest))
+              for w, (first, *rest) in zip(words, split)]
     return bool(begins) and (all(begins) if sure or tag in ("article", "main") else any(begins))
 
 
@@ -178,12 +212,6 @@ def _container(stack: list[tuple[str, str, bool]]) -> str:
     return stack[depth][1] if depth >= 0 else ""
 
 
-def _in_loose_link(stack: list[tuple[str, str, bool]]) -> bool:
-    """Whether a link holds the current text, outside headings and paragraphs."""
-    tags = [tag for tag, _, _ in stack]
-    return "a" in tags and not any(re.fullmatch(r"p|h[1-6]", tag) for tag in tags)
-
-
 def article_path(found: list[tuple[str, str, bool]]) -> str:
     """Path of the element that encloses all parts of the article."""
     marked = [(m[0], len(text)) for where, text, _ in found if (m := _ARTICLE.match(where))]
