@@ -133,9 +133,14 @@ def test_cuts_drop_broken_characters_only(spark):
     # made-up damage: the replacement character stands in the texts, and é and è differ in their second byte
     shared = prose(901, 90)
     rows = [(1, f"a\ufffdb é{shared}é"), (2, f"c è{shared}è \ufffd"), (3, f"{'ß' * 9}{shared}\u0129")]
-    found = {r.doc_id: r.text for r in repeats.without_repeats(
-        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r.kept for r in repeats.remove_repeats(docs, as_text=True).collect()}
     assert found == {1: "a\ufffdb é", 2: "c è \ufffd", 3: "ß" * 9 + "\u0129"}
+    # cut by words, the first and last word stay, as each text writes them in its own way
+    first, *_, last = shared.split()
+    edges = shared[:len(first) + 1] + shared[-len(last) - 1:]
+    found = {r.doc_id: r.text for r in repeats.without_repeats(docs).collect()}
+    assert found == {1: f"a\ufffdb é{edges}é", 2: f"c è{edges}è \ufffd", 3: f"{'ß' * 9}{edges}\u0129"}
 
 
 def test_windows_match_plain_search(spark, docs, texts):
