@@ -30,6 +30,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,6 +56,9 @@ FACT_FIELDS = [
     T.StructField("distance", T.DoubleType()),
 ]
 
+# Columns that only the exact test reads.
+PAIR_INPUTS = ("l_geom", "r_geom", "l_area", "r_area", "_maxd", "_inner_dim")
+
 
 def check_predicate(predicate: str) -> str:
     p = predicate.strip().lower()
@@ -80,7 +84,7 @@ def _size(p: str) -> Column:
     return F.greatest(F.col(f"{p}xmax") - F.col(f"{p}xmin"), F.col(f"{p}ymax") - F.col(f"{p}ymin"))
 
 
-def _size_class(p: str) -> Column:
+def size_class(p: str) -> Column:
     # ceil(log2(size)); log2 of 0 is NULL and such objects sit at level 0
     return F.coalesce(F.ceil(F.log2(_size(p))), F.lit(-1100)).cast("int")
 
@@ -93,7 +97,7 @@ def grid_statistics(left: DataFrame, right: DataFrame, by: Sequence[str]) -> Dat
     env = ["xmin", "ymin", "xmax", "ymax"]
     both = (left.select(*by, *env, F.lit(0).alias("_side"))
             .unionByName(right.select(*by, *env, F.lit(1).alias("_side"))))
-    cls = _size_class("")
+    cls = size_class("")
     per_group = both.groupBy(*by).agg(
         ((F.max("xmax") - F.min("xmin")) * (F.max("ymax") - F.min("ymin")) / F.count(F.lit(1))).alias("room"),
         F.percentile_approx(_size(""), 0.9, 1000).alias("p90"),
@@ -113,7 +117,7 @@ def _cells(df: DataFrame, side: str, stats: DataFrame, by: Sequence[str], others
     levels = F.array_union(F.array(F.col(f"{p}lvl")), F.filter("_others", lambda m: m > F.col(f"{p}lvl")))
     cell = F.pow(F.lit(2.0), F.col(f"{p}m"))
     return (df.join(grid, [f"{side}_{b}" for b in by])
-            .withColumn(f"{p}lvl", F.greatest(F.col("_k"), _size_class(p)))
+            .withColumn(f"{p}lvl", F.greatest(F.col("_k"), size_class(p)))
             .withColumn(f"{p}m", F.explode(levels))
             .drop("_k", "_others")
             .withColumn(f"{p}ix", F.explode(F.sequence(F.floor(F.col(f"{p}xmin") / cell),
@@ -178,9 +182,24 @@ def _area(b, name):
     return b.column(name).to_numpy(zero_copy_only=False).astype(np.float64)
 
 
+def _inside(b: pa.RecordBatch) -> pa.RecordBatch:
+    """Facts of pairs whose right object, of dimension ``_inner_dim``, is known to lie inside the left outline."""
+    n = b.num_rows
+    yes, no = pa.array(np.ones(n, dtype=bool)), pa.array(np.zeros(n, dtype=bool))
+    keep = [i for i, name in enumerate(b.schema.names) if name not in PAIR_INPUTS]
+    arrays = [yes, yes, no, yes, no, pa.array(np.full(n, 2, dtype=np.int32)), b.column("_inner_dim"),
+              b.column("l_area"), b.column("r_area"), b.column("r_area"), pa.nulls(n, pa.float64())]
+    return pa.RecordBatch.from_arrays([*(b.column(i) for i in keep), *arrays],
+                                      names=[*(b.schema.names[i] for i in keep), *(f.name for f in FACT_FIELDS)])
+
+
 def _relate_fn(max_distance):
     def run(batches):
         for b in batches:
+            if "_inner_dim" in b.schema.names:
+                known = b.column("_inner_dim").is_valid()
+                yield _inside(b.filter(known))
+                b = b.filter(pc.invert(known))
             maxd = (b.column(max_distance).to_numpy(zero_copy_only=False).astype(np.float64)
                     if isinstance(max_distance, str) else max_distance)
             f = relate(b.column("l_geom"), b.column("r_geom"), maxd,
@@ -190,7 +209,7 @@ def _relate_fn(max_distance):
             dist_arr = (pa.array(dist, pa.float64(), mask=~np.isfinite(dist))
                         if dist is not None else pa.nulls(n, pa.float64()))
             keep = [i for i, name in enumerate(b.schema.names)
-                    if name not in ("l_geom", "r_geom", "l_area", "r_area", "_maxd")]
+                    if name not in PAIR_INPUTS]
             arrays = [b.column(i) for i in keep] + [
                 pa.array(f["intersects"], pa.bool_()),
                 pa.array(f["interiors"], pa.bool_()),
@@ -213,13 +232,13 @@ def relate_pairs(pairs: DataFrame, max_distance: float | str | None = None) -> D
     """Add the spatial facts of each (l_geom, r_geom) pair; drop the geometries.
 
     ``max_distance`` is a number or ``"_maxd"``, a column with one per pair.
+    Pairs with an ``_inner_dim`` are known to lie inside and are not tested.
     """
-    drop = ("l_geom", "r_geom", "l_area", "r_area", "_maxd")
-    schema = T.StructType([f for f in pairs.schema.fields if f.name not in drop] + FACT_FIELDS)
+    schema = T.StructType([f for f in pairs.schema.fields if f.name not in PAIR_INPUTS] + FACT_FIELDS)
     return pairs.mapInArrow(_relate_fn(max_distance), schema)
 
 
-def _search(edges: Column, value: Column, strict: bool) -> Column:
+def edge_search(edges: Column, value: Column, strict: bool) -> Column:
     """Number of edges with xlo < value (or <= value when ``strict``), by bisection."""
     init = F.struct(F.lit(0).alias("lo"), F.size(edges).alias("hi"))
 
@@ -245,8 +264,8 @@ def trim(kind: Column, edges: Column, reach: Column, lo: Column, hi: Column) ->
     test only ever uses edges overlapping the partner's x range, so the
     result is unchanged; the object's area travels in its own column.
     """
-    i0 = _search(edges, lo - reach, False)
-    i1 = _search(edges, hi, True)
+    i0 = edge_search(edges, lo - reach, False)
+    i1 = edge_search(edges, hi, True)
     sl = F.when(i1 > i0, F.slice(edges, i0 + 1, i1 - i0)).otherwise(F.slice(edges, 1, 0))
     return F.struct(
         kind.alias("kind"),

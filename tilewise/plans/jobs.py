@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilewise.operators import adaptive, clean, clusters, coverage, cutting, extent, heatmap, join, knn, tiling
+from tilewise.operators import adaptive, clean, clusters, cover, coverage, cutting, extent, heatmap, join, knn, tiling
 from tilewise.operators import range as rng
 from tilewise.plans import agreement, batch, partitioned
 from tilewise.session import discard, materialize
@@ -173,11 +173,14 @@ def join_disjoint(spark: SparkSession, root: str, left_algo=LEFT, right_algo=RIG
 
 
 def join_contains(spark: SparkSession, root: str, left_algo="tissue-v1", right_algo=RIGHT) -> DataFrame:
-    return _pair_columns(_join(spark, root, left_algo, right_algo, "contains"))
+    _, L, R = _sides(spark, root, left_algo, right_algo)
+    return _pair_columns(cover.contained(L, R))
 
 
 def join_within(spark: SparkSession, root: str, left_algo=RIGHT, right_algo="tissue-v1") -> DataFrame:
-    return _pair_columns(_join(spark, root, left_algo, right_algo, "within"))
+    _, L, R = _sides(spark, root, left_algo, right_algo)
+    return cover.contained(R, L).select("case_id", *[F.col(f"{inner}_{c}").alias(f"{outer}_{c}") for inner, outer in
+                                                     (("right", "left"), ("left", "right")) for c in ("line_id", "id")])
 
 
 def join_equals(spark: SparkSession, root: str, left_algo="unet-v2", right_algo="unet-v3") -> DataFrame:
@@ -375,7 +378,7 @@ def range_query_rois(spark: SparkSession, root: str, algo=RIGHT) -> DataFrame:
 
 def nuclei_per_region(spark: SparkSession, root: str, region_algo="tissue-v1", algo=RIGHT) -> DataFrame:
     _, regions, nuclei = _sides(spark, root, region_algo, algo)
-    facts = join.spatial_join(regions, nuclei, "intersects", keep=("line_id",), with_facts=True)
+    facts = cover.outline_facts(regions, nuclei, keep=("line_id",))
     return agreement.per_region_counts(regions, facts)
 
 
