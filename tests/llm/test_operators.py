@@ -1,6 +1,7 @@
 """Every corpus operator on small tables, with odd rows, against plain recomputation."""
 
 import hashlib
+import pickle
 import random
 import re
 from collections import Counter, defaultdict
@@ -168,6 +169,17 @@ def test_windows_match_plain_search(spark, docs, texts):
                        for r in found) == want
 
 
+def test_a_full_block_of_benchmark_text_stays_small():
+    draw = random.Random(3)
+    vocabulary = prose(1, 5000).split()
+    items = [(str(i), " ".join(draw.choices(vocabulary, k=300))) for i in range(500)]
+    chars = sum(len(text) for _, text in items)
+    search = decontaminate.WindowSearch(items)
+    assert len(pickle.dumps(search)) < 12 * chars
+    words = decontaminate.split_words(items[7][1])
+    assert search.find([b"x", *words[20:45], b"y"]) == ([(1, 26)], {"7"})
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (1 + i % 40), None if i % 5 == 0 else f"s{i % 5}") for i in range(3000)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
@@ -217,14 +229,21 @@ def test_fingerprints(docs, texts):
     prints = [piecewise_hash.fingerprint(t) for t in texts]
     assert prints[0] == prints[1] and piecewise_hash.likeness(prints[2], prints[3]) > 0.7
     assert piecewise_hash.likeness(prints[8], prints[9]) < 0.3
-    ordered = sorted(rows_of(docs), key=lambda r: (r[0] is not None, r[0] or 0))
-    want = Counter()
-    for (key, text), (_, following) in zip(ordered, [*ordered[1:], ordered[0]]):
-        size = len(text) // 4
-        edited = text[:len(text) - size] + following[:size]
-        want[key, len(text), hashlib.sha256(edited.encode()).hexdigest(), piecewise_hash.fingerprint(text)] += 1
-    found = piecewise_hash.fingerprints_with_next(docs).collect()
-    assert Counter((r.doc_id, r.n_chars, r.edited_sha256, r.fingerprint) for r in found) == want
+    found = piecewise_hash.compare(docs.withColumn("other", F.reverse("text")), others=["other"])
+    assert found.columns == [*(c for c in docs.columns if c != "text"), "fingerprint", "other_fingerprint", "near_other"]
+    want = Counter((key, piecewise_hash.fingerprint(text), piecewise_hash.fingerprint(text[::-1])) for key, text in rows_of(docs))
+    rows = found.collect()
+    assert Counter((r.doc_id, r.fingerprint, r.other_fingerprint) for r in rows) == want
+    assert all(r.near_other == piecewise_hash.likeness(r.fingerprint, r.other_fingerprint) for r in rows)
+
+
+def test_fingerprints_of_rows_of_one_character_stay_short():
+    rows = [c * 200_000 for c in "-=a"]
+    prints = [piecewise_hash.fingerprint(t) for t in rows]
+    assert max(map(len, prints)) < 2000
+    assert piecewise_hash.likeness(prints[0], prints[1]) < 0.3
+    edited = piecewise_hash.fingerprint(rows[0][:150_000] + prose(1, 12_000)[:50_000])
+    assert 0.6 < piecewise_hash.likeness(prints[0], edited) < 0.9
 
 
 def test_fingerprints_of_repeated_phrases():
@@ -339,6 +358,7 @@ def test_grammar_weighs_clauses():
         "what a blorp", "you are a blorp", "this is not a blorp", "she wrote blorp"))
     assert aimed > plain > denied > 0 and quoted < aimed
     assert grammar.evidence("you are not here. she said so") == (0.0, 0.0)
+    assert grammar.evidence("this isn’t a blorp") == grammar.evidence("this isn't a blorp") == grammar.evidence("this is not a blorp")
 
 
 def test_classifiers_without_labels_or_text(spark, docs):
@@ -351,7 +371,7 @@ def test_classifiers_without_labels_or_text(spark, docs):
 
 @pytest.mark.parametrize("job", [
     simhash.keep_one_per_group, repeats.without_repeats, mixing.apply_mix, line_dedup.remove_repeated_units,
-    piecewise_hash.fingerprints_with_next,
+    piecewise_hash.compare,
     lambda d: decontaminate.without_benchmark(d, d.select(F.col("doc_id").alias("item_id"), "text")), lambda d: html_text.extract(d, "text", "lang"),
     lambda d: url_filter.filter_urls(d, "lang"),
 ])

@@ -10,6 +10,9 @@ a fingerprint is therefore the highest that leaves at least ``LEAST_PIECES``
 pieces, none longer than a share of ``WIDEST`` of the text, and all of them are
 kept.  The fingerprint also holds the letters at every higher level with a cut:
 the level of an edited text can be another one, but the higher of both is in both.
+Where even that leaves ``MOST_PIECES`` or more, as in a long row of one character,
+2, 4, 8... neighbouring pieces are joined until there are fewer, and the fingerprint
+holds this and the next coarser row of letters.
 
 Likeness is the edit distance (insertions and deletions) of letters at the lowest
 common level, as a share of their number; letters that share no run of
@@ -20,15 +23,13 @@ Defined results: null texts are empty; the empty fingerprint is like itself only
 
 from __future__ import annotations
 
-import hashlib
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewise.llm import tables
@@ -36,6 +37,7 @@ from tilewise.llm import tables
 WINDOW = 7
 LEAST_PIECES = 32
 WIDEST = 1 / 6
+MOST_PIECES = 1024
 COMMON_RUN = 3
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
@@ -63,6 +65,11 @@ def fingerprint(text: str | None) -> str:
     level = len(levels) - 1
     while level and (len(levels[level]) + 1 < LEAST_PIECES or _widest(levels[level], len(data)) > WIDEST * len(data)):
         level -= 1
+    ends = levels[level]
+    if len(ends) >= MOST_PIECES:
+        joined = (len(ends) // MOST_PIECES).bit_length()
+        return ":".join([str(100 * (level + 1) + joined),
+                         *(_pieces(data, ends[(1 << n) - 1::1 << n]) for n in (joined, joined + 1))])
     return ":".join([str(level), *(_pieces(data, ends) for ends in levels[level:])])
 
 
@@ -76,81 +83,35 @@ def likeness(a: str, b: str) -> float:
     return _similar(letters_a[0], letters_b[0]) if letters_a and letters_b else 0.0
 
 
-def fingerprints_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Fingerprints of every text, of its edited text, and their likeness to both it and the next text.
+def compare(docs: DataFrame, text: str = "text", others: Sequence[str] = ()) -> DataFrame:
+    """``docs`` with the ``fingerprint`` of ``text`` in place of the text.
 
-    The edited text ends in the beginning of the next document in ascending
-    order of the numeric ``key`` (nulls first, equal keys by the hash of their
-    text), which shows how far a fingerprint follows a partial rewrite.
-
-    Documents are dealt into ranges of keys; the first document of a range is
-    also sent to the range before it, so every task sees the successor of each
-    of its documents while it streams them in order.
+    Each of the ``others``, further columns of texts, gives way to its own
+    ``<name>_fingerprint`` and ``near_<name>``, its likeness to ``text``.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("tie"), F.col(text).alias("text"))
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.approxQuantile(key, [i / parts for i in range(1, parts)], 1 / (4 * parts))
-    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
-    bucket = Bucketizer(splits=splits, inputCol="_id", outputCol="_part", handleInvalid="keep")
-
-    def dealt(table: DataFrame) -> DataFrame:
-        out = bucket.transform(table.withColumn("_id", F.col("id").cast("double")))
-        return out.withColumn("part", F.when(F.col("id").isNull(), -1).otherwise(F.col("_part")).cast("int")).drop(
-            "_id", "_part")
-
-    # One row per range: as many as there are cuts.
-    firsts = dealt(rows).groupBy("part").agg(F.min(F.struct("id", "tie")).alias("first")).orderBy("part").collect()
-    before = {row["part"]: firsts[i - 1]["part"] for i, row in enumerate(firsts)}
-    bounds = spark.createDataFrame([(r["part"], r["first"]["id"], r["first"]["tie"], before[r["part"]]) for r in firsts],
-                                   f"part int, first_id {dict(docs.dtypes)[key]}, first_tie bigint, before int")
-    is_first = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("tie") == F.col("first_tie"))
-    own = F.struct("part", F.lit(0).alias("visitor"))
-    visit = F.struct(F.col("before").alias("part"), F.lit(1).alias("visitor"))
-    places = F.explode(F.when(is_first, F.array(own, visit)).otherwise(F.array(own)))
-    placed = dealt(rows).join(F.broadcast(bounds), "part").select(places.alias("at"), "id", "tie", "text")
-    ordered = placed.select("at.*", "id", "tie", "text").repartition("part").sortWithinPartitions(
-        "part", "visitor", F.col("id").asc_nulls_first(), "tie")
-    return tables.map_batches(ordered.select("part", "visitor", "id", "text"), _follow,
-                              _RESULT.format(key, dict(docs.dtypes)[key]))
-
-
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of all documents, before and after a rewrite of their last quarter."""
-    return fingerprints_with_next(tables.read(spark, root, "documents"))
-
-
-_RESULT = ("`{}` {}, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-           "near_edited double, near_next double")
-
-
-def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting = None  # the last document: its range, id, text and fingerprint
-    for batch in batches:
-        rows = []
-        ids = batch.column(2)
-        for i, (part, visitor, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
-                                                      batch.column(3))):
-            text = text.as_py() or ""
-            if visitor and waiting is None:
-                continue  # another copy of the visitor that was already met
-            print_ = fingerprint(text)
-            if waiting is not None and waiting[0] == part:
-                rows.append(_compared(*waiting[1:], text, print_))
-            waiting = None if visitor else (part, ids[i].as_py(), text, print_)
-        if rows:
-            columns = [*zip(*rows)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], ids.type), *(pa.array(c) for c in columns[1:])],
-                ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
-
-
-def _compared(key, text: str, own: str, following: str, next_print: str) -> tuple:
-    size = len(text) // 4
-    edited = text[:len(text) - size] + following[:size]
-    changed = fingerprint(edited)
-    return (key, len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), own, changed,
-            likeness(own, changed), likeness(own, next_print))
+    texts = [text, *others]
+    made = ["fingerprint", *(c for name in others for c in (f"{name}_fingerprint", f"near_{name}"))]
+    rest = [c for c in docs.columns if c not in texts and c not in made]
+    rows = docs.select(*(F.col(f"`{c}`") for c in [*rest, *texts]))
+    width = len(rest)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known: dict[str | None, str] = {}  # a text often stands in several rows of a batch
+            prints = []
+            for column in batch.columns[width:]:
+                values = column.to_pylist()
+                for value in values:
+                    if value not in known:
+                        known[value] = fingerprint(value)
+                prints.append([known[value] for value in values])
+            columns = [pa.array(prints[0], pa.string())]
+            for other in prints[1:]:
+                columns += [pa.array(other, pa.string()), pa.array([*map(likeness, prints[0], other)], pa.float64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:width], *columns], [*rest, *made])
+
+    kinds = ", ".join(f"`{c}` {'double' if i and i % 2 == 0 else 'string'}" for i, c in enumerate(made))
+    return tables.map_batches(rows, run, tables.extended(rows.select(*(F.col(f"`{c}`") for c in rest)), kinds))
 
 
 def _widest(ends: np.ndarray, size: int) -> int:

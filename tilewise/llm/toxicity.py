@@ -60,6 +60,11 @@ GRAMMAR = (ATTACK, AIM, DENIAL, QUOTATION)
 _TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;:\n]")
 
 
+def tokens(text: str | None) -> list[str]:
+    """Lower-case words, typographic apostrophes made plain, and the marks that end a clause."""
+    return _TOKEN.findall((text or "").lower().replace("’", "'"))
+
+
 def compose(transducers: tuple = GRAMMAR) -> dict:
     """One machine that runs all transducers side by side and multiplies their factors."""
     table = {}
@@ -84,7 +89,7 @@ class Grammar:
         """Weights of the clauses that end in an accepting state."""
         found, lexicon, table = [], self.lexicon, self.table
         state, weight, factor = self.start, 0.0, 1.0
-        for token in [*_TOKEN.findall((text or "").lower()), "."]:
+        for token in [*tokens(text), "."]:
             if len(token) == 1 and not token.isalpha():
                 if state[0]:
                     found.append(weight * factor)
@@ -118,7 +123,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int =
         seen: tuple[Counter, Counter] = (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(batch.column("text"), batch.column("label").to_pylist()):
-                words = {t for t in _TOKEN.findall((text.as_py() or "").lower()) if t[0].isalpha()}
+                words = {t for t in tokens(text.as_py()) if t[0].isalpha()}
                 seen[toxic].update(words | {w[:STEM] + "*" for w in words if len(w) > STEM})
                 seen[toxic][""] += 1  # the texts themselves
         terms = [*seen[0].keys() | seen[1].keys()]
