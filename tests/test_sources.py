@@ -163,3 +163,26 @@ def test_heatmap_job_reads_text_files(spark, tmp_path):
     assert text.read_catalog_files(spark, str(tmp_path / "nowhere")).isEmpty()
     found = {(r.algo, r.case_id) for r in text.read_catalog_files(spark, str(tmp_path / "in")).collect()}
     assert found == {tuple(f.split("/")[:2]) for f in files}
+
+
+def test_collections_keep_the_parts_of_their_members(spark):
+    from tilewise.functions.wkb import parse_wkb, to_wkb
+    from tilewise.functions.wkt import members_of, parse_wkt
+
+    texts = {
+        "GEOMETRYCOLLECTION (MULTIPOINT (1 1,2 2),POINT (3 3))": [("MULTIPOINT", 2), ("POINT", 1)],
+        "GEOMETRYCOLLECTION (POINT EMPTY,GEOMETRYCOLLECTION (MULTILINESTRING ((0 0,1 1),(2 2,3 3)),POINT (1 1)))":
+            [("POINT", 0), ("GEOMETRYCOLLECTION(MULTILINESTRING 2,POINT 1)", 3)],
+        "GEOMETRYCOLLECTION (MULTIPOLYGON (((0 0,4 0,4 4,0 0)),((7 7,9 7,9 9,7 7))))": [("MULTIPOLYGON", 2)],
+    }
+    rows = []
+    for i, (text, want) in enumerate(texts.items()):
+        kind, rings = parse_wkt(text)
+        assert [(k, len(r)) for k, r in members_of(kind, rings)] == want
+        again, same = parse_wkb(to_wkb(kind, rings))
+        assert again == kind and [(c, [*x], [*y]) for c, x, y in same] == [(c, [*x], [*y]) for c, x, y in rings]
+        rows.append((i, "a", "c", text))
+    objs = wkbsrc.encode_wkb(objects(spark, rows))
+    read = wkbsrc.parse_wkb_column(objs.select("line_id", "wkb")).collect()
+    assert {r.kind for r in [*objs.collect(), *read]} == {"GEOMETRYCOLLECTION"}
+    assert {r.line_id: r.geom.kind for r in read} == {i: parse_wkt(text)[0] for i, text in enumerate(texts)}

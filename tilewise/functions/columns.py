@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 # The geometry struct: all vertices in written order, the vertex count and
 # the code of every ring (0 point, 1 line path, 2 polygon shell, 3 hole).
+# The kind of a collection also names its members and their numbers of rings.
 GEOM = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("xs", T.ArrayType(T.DoubleType())),

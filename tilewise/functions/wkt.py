@@ -8,6 +8,8 @@ A parsed geometry is ``(kind, rings)`` where ``rings`` is a list of
 * ``2`` the shell of a polygon,
 * ``3`` a hole of the polygon whose shell precedes it.
 
+The kind of a collection also names its members, see :func:`collection`.
+
 This flat ring list is also the column layout of the ``geom`` struct that
 all operators use (see :mod:`tilewise.functions.geometry`).
 """
@@ -165,8 +167,33 @@ class _Parser:
             polys = self.listed(self.polygon_rings)
             return kind, [r for p in polys for r in p]
         # GEOMETRYCOLLECTION
-        members = self.listed(self.geometry)
-        return kind, [r for _, rings in members for r in rings]
+        return collection(self.listed(self.geometry))
+
+
+def collection(members: list[tuple[str, list]]) -> tuple[str, list]:
+    """A collection of (kind, rings); its kind names the members: ``GEOMETRYCOLLECTION(MULTIPOINT 2,POINT 1)``.
+
+    The number behind a member is that of its rings.  Collections nest.
+    """
+    names = ",".join(f"{kind} {len(rings)}" for kind, rings in members)
+    return f"GEOMETRYCOLLECTION({names})", [r for _, rings in members for r in rings]
+
+
+def members_of(kind: str, rings: list) -> list[tuple[str, list]]:
+    """Undo :func:`collection`."""
+    out, depth, start, done = [], 0, kind.find("(") + 1, 0
+    for i in range(start, len(kind)):
+        depth += (kind[i] == "(") - (kind[i] == ")")
+        if start < i and (depth < 0 or depth == 0 and kind[i] == ","):
+            name, n = kind[start:i].rsplit(" ", 1)
+            out.append((name, rings[done:done + int(n)]))
+            start, done = i + 1, done + int(n)
+    return out
+
+
+def plain_kind(kind: str | None) -> str | None:
+    """The geometry type alone, without the members of a collection."""
+    return kind and kind.split("(", 1)[0]
 
 
 def parse_wkt(text: str) -> tuple[str, list]:

@@ -14,7 +14,7 @@ from tilewise.functions.geometry import EDGE_FLAT, EDGE_NEG, EDGE_POS, SHELL, Ge
 # Outlines with more vertices than this also get an edge table, so that joins
 # can send a pair only the edges that can touch the partner.
 EDGE_TABLE_VERTICES = 128
-from tilewise.functions.wkt import check_batch
+from tilewise.functions.wkt import check_batch, plain_kind
 
 PARSED_FIELDS = [
     T.StructField("kind", T.StringType()),
@@ -131,7 +131,7 @@ def _parse_batches(batches, column, checker):
     for batch in batches:
         kinds, parsed, reasons = checker(batch.column(column).to_pylist())
         cols = measured_columns(kinds, parsed)
-        arrays = list(batch.columns) + [pa.array(kinds, pa.string()), pa.array(reasons, pa.string())]
+        arrays = list(batch.columns) + [pa.array([*map(plain_kind, kinds)], pa.string()), pa.array(reasons, pa.string())]
         arrays += [cols[f.name] for f in PARSED_FIELDS[2:]]
         names = list(batch.schema.names) + [f.name for f in PARSED_FIELDS]
         yield pa.RecordBatch.from_arrays(arrays, names=names)
