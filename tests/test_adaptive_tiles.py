@@ -236,3 +236,17 @@ def test_centres_on_split_lines_go_up(spark):
         key = (round(middle if x >= middle else low, 6), round(middle if y >= middle else low, 6))
         want[key] = want.get(key, 0) + 1
     assert {k: n for k, n in found.items() if n} == want
+
+
+def test_quad_tree_places_objects_once(spark, monkeypatch):
+    """Upper tiles are sums of the deepest ones, so depth does not multiply the work on objects."""
+    plans = []
+
+    def recorded(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return df
+
+    monkeypatch.setattr(adaptive, "materialize", recorded)
+    o = objects(spark, [(i, "a", "c1", f"POINT ({i} {i * i})") for i in range(20)])
+    assert sum(r.n_objects for r in adaptive.tiles_quad_tree(o, 4, 8).collect()) == 20
+    assert plans[0].count("Join") == 1 and "Union" not in plans[-1]

@@ -248,17 +248,13 @@ def tiles_quad_tree(objects: DataFrame, size: int = 512, max_depth: int = 8) ->
     cell = c.join(ext, "case_id").select(
         "case_id", _halvings(F.col("cx"), F.col("exmin"), F.col("exmax"), D).alias("qx"),
         _halvings(F.col("cy"), F.col("eymin"), F.col("eymax"), D).alias("qy"))
-    cell = cell.fillna(0, ["qx", "qy"]).groupBy("case_id", "qx", "qy").agg(F.count(F.lit(1)).alias("n"))
-    levels = []
-    cur = cell
-    for d in range(D, -1, -1):
-        levels.append(cur.withColumn("depth", F.lit(d)))
-        if d:
-            cur = (cur.groupBy("case_id", F.shiftright("qx", 1).alias("qx"), F.shiftright("qy", 1).alias("qy"))
-                   .agg(F.sum("n").alias("n")))
-    counts = levels[0]
-    for lv in levels[1:]:
-        counts = counts.unionByName(lv)
+    # objects are counted once, in the deepest cells; all upper tiles are sums of these few counts
+    cell = materialize(cell.fillna(0, ["qx", "qy"]).groupBy("case_id", "qx", "qy").agg(F.count(F.lit(1)).alias("n")),
+                       "quad-cells")
+    up = F.lit(D) - F.col("depth")
+    counts = (cell.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(D))))
+              .groupBy("case_id", "depth", F.call_function("shiftright", "qx", up).alias("qx"),
+                       F.call_function("shiftright", "qy", up).alias("qy")).agg(F.sum("n").alias("n")))
     counts = materialize(counts, "quad-counts")
     split = counts.where((F.col("n") > size) & (F.col("depth") < D))
     kids = split.select("case_id", (F.col("depth") + 1).alias("depth"),
