@@ -91,6 +91,16 @@ def test_binary_space_tiles_are_small_or_unsplittable(spark, objs):
             assert inside
 
 
+def test_binary_space_ends_alike_by_levels_and_at_once(spark, objs):
+    o, rows = objs
+    one_spot = o.limit(1).select(F.lit("spot").alias("case_id"), F.explode(F.sequence(F.lit(1), F.lit(40))).alias("line_id"),
+                                 *[F.lit(5.0).alias(c) for c in ("xmin", "ymin", "xmax", "ymax")])
+    o = o.select(*one_spot.columns).unionByName(one_spot.withColumn("line_id", F.col("line_id").cast("long")))
+    by_levels, at_once = (sorted(map(tuple, adaptive.tiles_binary_space(o, SIZE, gathered=g).collect())) for g in (1, 10**6))
+    assert by_levels == at_once
+    assert [t[-1] for t in at_once if t[0] == "spot"] == [40]
+
+
 def test_quad_tree_matches_recursive_split(spark, objs):
     o, rows = objs
     size, depth_limit = SIZE, 3

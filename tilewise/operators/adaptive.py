@@ -11,6 +11,8 @@ histograms, which are counted map-side and stay tables.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -284,30 +286,35 @@ def tiles_quad_tree(objects: DataFrame, size: int = 512, max_depth: int = 8) ->
 # binary space partition
 # ---------------------------------------------------------------------------
 
-def tiles_binary_space(objects: DataFrame, size: int = 512) -> DataFrame:
+# A tile with at most this many centres is split to its end by one task.
+GATHERED = 1 << 18
+
+_BSP_TILE = ["case_id", "tile", "bx0", "by0", "bx1", "by1"]
+
+
+def tiles_binary_space(objects: DataFrame, size: int = 512, gathered: int = GATHERED) -> DataFrame:
     """Split every tile with more than ``size`` centres at the median of its
-    longer side (x on a tie), level by level, until no tile splits.
+    longer side (x on a tie), until no tile splits.
 
-    The median is the ceil(c/2)-th smallest centre coordinate, found
-    exactly with :func:`rank_within`; the lower child takes centres <= m.
-    A split that would leave a child empty is not made.
+    The median is the ceil(c/2)-th smallest centre coordinate; the lower child
+    takes centres <= m.  A split that would leave a child empty is not made.
+    Tiles with more than ``gathered`` centres are split level by level, their medians
+    found with :func:`rank_within`.  Each smaller tile is then split to its end at once.
     """
-    c = centres(objects)
-    ext = _case_extent(objects)
-    cur = c.join(ext, "case_id").select(
+    most = max(size, gathered)
+    cur = centres(objects).join(_case_extent(objects), "case_id").select(
         "case_id", "line_id", "cx", "cy", F.lit("r").alias("tile"),
         F.col("exmin").alias("bx0"), F.col("eymin").alias("by0"),
         F.col("exmax").alias("bx1"), F.col("eymax").alias("by1"))
     cur = materialize(cur, "bsp")
-    finished = []
+    small, whole = [], []
     while True:  # ends: every split leaves both children smaller
         stats = cur.groupBy("case_id", "tile").agg(F.count(F.lit(1)).alias("c"))
-        big = stats.where(F.col("c") > size)
+        big = materialize(stats.where(F.col("c") > most), "bsp-large")
         if big.isEmpty():
             break
-        work = cur.join(big, ["case_id", "tile"], "left_semi")
-        finished.append(cur.join(big, ["case_id", "tile"], "left_anti"))
-        work = work.join(big, ["case_id", "tile"]).withColumn(
+        small.append(cur.join(big, ["case_id", "tile"], "left_anti"))
+        work = cur.join(big, ["case_id", "tile"]).withColumn(
             "_axis", F.when((F.col("by1") - F.col("by0")) > (F.col("bx1") - F.col("bx0")), F.lit("y"))
             .otherwise(F.lit("x")))
         work = work.withColumn("_v", F.when(F.col("_axis") == "x", F.col("cx")).otherwise(F.col("cy")))
@@ -315,34 +322,53 @@ def tiles_binary_space(objects: DataFrame, size: int = 512) -> DataFrame:
         med = (ranked.where(F.col("_r") == F.ceil(F.col("c") / 2))
                .select("case_id", "tile", F.col("_v").alias("_m")))
         w = ranked.join(med, ["case_id", "tile"])
-        n_low = w.groupBy("case_id", "tile").agg(F.count_if(F.col("_v") <= F.col("_m")).alias("_lo"),
-                                                 F.first("c").alias("_c"))
+        n_low = w.groupBy("case_id", "tile").agg(F.count_if(F.col("_v") <= F.col("_m")).alias("_lo"))
         w = w.join(n_low, ["case_id", "tile"])
-        splittable = (F.col("_lo") > 0) & (F.col("_lo") < F.col("_c"))
+        splittable = F.col("_lo") < F.col("c")
         low = F.col("_v") <= F.col("_m")
         isx = F.col("_axis") == "x"
-        nxt = w.select(
+        nxt = materialize(w.select(
             "case_id", "line_id", "cx", "cy",
-            F.when(~splittable, F.concat(F.col("tile"), F.lit("!")))
-            .otherwise(F.concat(F.col("tile"), F.when(low, F.lit("0")).otherwise(F.lit("1")))).alias("tile"),
+            F.concat("tile", F.when(~splittable, "!").when(low, "0").otherwise("1")).alias("tile"),
             F.when(splittable & ~low & isx, F.col("_m")).otherwise(F.col("bx0")).alias("bx0"),
             F.when(splittable & ~low & ~isx, F.col("_m")).otherwise(F.col("by0")).alias("by0"),
             F.when(splittable & low & isx, F.col("_m")).otherwise(F.col("bx1")).alias("bx1"),
-            F.when(splittable & low & ~isx, F.col("_m")).otherwise(F.col("by1")).alias("by1"))
-        # a tile that cannot split keeps its rows but is finished
-        done_now = nxt.where(F.col("tile").endswith("!"))
-        finished.append(done_now)
-        cur = materialize(nxt.where(~F.col("tile").endswith("!")), "bsp")
-    finished.append(cur)
-    allrows = finished[0]
-    for f in finished[1:]:
-        allrows = allrows.unionByName(f)
-    out = allrows.groupBy("case_id", "tile").agg(
-        F.first("bx0").alias("xmin"), F.first("by0").alias("ymin"),
-        F.first("bx1").alias("xmax"), F.first("by1").alias("ymax"),
-        F.count(F.lit(1)).alias("n_objects"))
-    return out.select("case_id", F.xxhash64("tile").alias("tile_id"), "xmin", "ymin", "xmax", "ymax",
-                      F.col("n_objects").cast("long"))
+            F.when(splittable & low & ~isx, F.col("_m")).otherwise(F.col("by1")).alias("by1")), "bsp")
+        # a tile that cannot split is finished, however many centres it has
+        stuck = F.col("tile").endswith("!")
+        whole.append(nxt.where(stuck))
+        cur = nxt.where(~stuck)
+    for part in small:
+        cur = cur.unionByName(part)
+    columns = "case_id string, tile string, bx0 double, by0 double, bx1 double, by1 double, n_objects bigint"
+    out = cur.select(*_BSP_TILE, "cx", "cy").groupBy("case_id", "tile").applyInArrow(_split_to_end(size), columns)
+    for part in whole:
+        out = out.unionByName(part.groupBy(*_BSP_TILE).agg(F.count(F.lit(1)).alias("n_objects")))
+    return out.select("case_id", F.xxhash64("tile").alias("tile_id"), F.col("bx0").alias("xmin"),
+                      F.col("by0").alias("ymin"), F.col("bx1").alias("xmax"), F.col("by1").alias("ymax"), "n_objects")
+
+
+def _split_to_end(size: int):
+    """A function from the centres of one tile to the final tiles in it."""
+    def run(table: pa.Table) -> pa.Table:
+        case, *first = (table.column(c)[0].as_py() for c in _BSP_TILE)
+        x, y = (table.column(c).to_numpy() for c in ("cx", "cy"))
+        todo, done = [(*first, x, y)], []
+        while todo:
+            tile, x0, y0, x1, y1, x, y = todo.pop()
+            if len(x) > size:
+                tall = y1 - y0 > x1 - x0
+                v, middle = (y if tall else x), (len(x) + 1) // 2 - 1
+                m = float(np.partition(v, middle)[middle])
+                low = v <= m
+                if not low.all():
+                    lower, upper = ((x0, y0, x1, m), (x0, m, x1, y1)) if tall else ((x0, y0, m, y1), (m, y0, x1, y1))
+                    todo += [(f"{tile}0", *lower, x[low], y[low]), (f"{tile}1", *upper, x[~low], y[~low])]
+                    continue
+                tile += "!"
+            done.append((case, tile, x0, y0, x1, y1, len(x)))
+        return pa.table(dict(zip([*_BSP_TILE, "n_objects"], map(list, zip(*done)))))
+    return run
 
 
 # ---------------------------------------------------------------------------
