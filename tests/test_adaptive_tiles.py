@@ -101,6 +101,17 @@ def test_binary_space_ends_alike_by_levels_and_at_once(spark, objs):
     assert [t[-1] for t in at_once if t[0] == "spot"] == [40]
 
 
+def test_hilbert_index_follows_the_curve(spark):
+    n = 2 ** 4
+    cells = spark.range(n * n).select(F.expr(f"id % {n}").alias("x"), F.expr(f"id div {n}").alias("y"))
+    path = [(r.x, r.y) for r in cells.select("x", "y", adaptive.hilbert_index(F.col("x"), F.col("y"), 4).alias("d"))
+            .orderBy("d").collect()]
+    assert len(set(path)) == n * n
+    assert all(abs(a - c) + abs(b - d) == 1 for (a, b), (c, d) in zip(path, path[1:]))
+    far = spark.range(1).select(adaptive.hilbert_index(F.lit(65535), F.lit(0))).first()[0]
+    assert far == 4 ** 16 - 1
+
+
 def test_quad_tree_matches_recursive_split(spark, objs):
     o, rows = objs
     size, depth_limit = SIZE, 3

@@ -378,23 +378,36 @@ def _split_to_end(size: int):
 HILBERT_ORDER = 16
 
 
+def _hilbert_steps() -> str:
+    """Four levels of the curve at once, as numbers in text.
+
+    The entry at ``turn * 256 + x * 16 + y`` holds the distance within these levels,
+    times 4, plus the turn of the next ones.  A turn says whether the lower bits are
+    exchanged (2) and complemented (1).
+    """
+    out = []
+    for key in range(4 * 256):
+        swap, flip, d = key >> 9, key >> 8 & 1, 0
+        for bit in (3, 2, 1, 0):
+            rx, ry = (key >> 4 + bit & 1) ^ flip, (key >> bit & 1) ^ flip
+            if swap:
+                rx, ry = ry, rx
+            d = d * 4 + ((3 * rx) ^ ry)
+            if ry == 0:
+                swap, flip = 1 - swap, flip ^ rx
+        out.append(str(d * 4 + swap * 2 + flip))
+    return ",".join(out)
+
+
 def hilbert_index(x: Column, y: Column, order: int = HILBERT_ORDER) -> Column:
-    """Distance along a Hilbert curve of integer cell (x, y), 0 <= x, y < 2**order."""
-    init = F.struct(x.cast("long").alias("x"), y.cast("long").alias("y"), F.lit(0).cast("long").alias("d"))
-
-    def step(acc, i):
-        s = F.pow(F.lit(2.0), F.lit(order) - i).cast("long")
-        rx = F.when((acc["x"].bitwiseAND(s)) > 0, 1).otherwise(0)
-        ry = F.when((acc["y"].bitwiseAND(s)) > 0, 1).otherwise(0)
-        d = acc["d"] + s * s * ((F.lit(3) * rx).bitwiseXOR(ry))
-        flip = (ry == 0) & (rx == 1)
-        x1 = F.when(flip, s - 1 - acc["x"]).otherwise(acc["x"])
-        y1 = F.when(flip, s - 1 - acc["y"]).otherwise(acc["y"])
-        swap = ry == 0
-        return F.struct(F.when(swap, y1).otherwise(x1).alias("x"),
-                        F.when(swap, x1).otherwise(y1).alias("y"), d.alias("d"))
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(order)), init, step)["d"]
+    """Distance along a Hilbert curve of integer cell (x, y), 0 <= x, y < 2**order; ``order`` is a multiple of 4."""
+    steps = F.split(F.lit(_hilbert_steps()), ",").cast("array<bigint>")
+    turn, d = F.lit(0), F.lit(0).cast("long")
+    for shift in range(order - 4, -1, -4):
+        here = [F.shiftright(v.cast("long"), shift).bitwiseAND(15) for v in (x, y)]
+        step = F.get(steps, (turn * 256 + here[0] * 16 + here[1]).cast("int"))
+        d, turn = d * 256 + F.shiftright(step, 2), step.bitwiseAND(3)
+    return d
 
 
 def tiles_hilbert(objects: DataFrame, size: int = 512) -> DataFrame:
