@@ -4,13 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilewise.operators.join import candidate_pairs
-from tilewise.operators.range import usable_rois
-
-CELL = 512.0  # pixels; boxes are cut at this grid, so that a crowded slide is shared out
+from tilewise.operators.range import CELL, box_pieces, usable_rois
 
 
 def covered_area(boxes: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -20,17 +17,8 @@ def covered_area(boxes: DataFrame, by: Sequence[str]) -> DataFrame:
     above all) collapse.  Each cell is then swept: between neighbouring vertical
     edges, the y ranges of the pieces there are merged by a running maximum.
     """
-    def cells(low: str, high: str) -> Column:
-        return F.explode(F.sequence(F.floor(F.col(low) / CELL), F.floor(F.col(high) / CELL)))
-
-    def clipped(axis: str) -> list[Column]:
-        start = F.col(f"c{axis}") * CELL
-        return [F.greatest(F.col(f"{axis}min"), start).alias(f"{axis}0"),
-                F.least(F.col(f"{axis}max"), start + CELL).alias(f"{axis}1")]
-
     cell = [*by, "cx", "cy"]
-    pieces = (boxes.withColumn("cx", cells("xmin", "xmax")).withColumn("cy", cells("ymin", "ymax"))
-              .select(*cell, *clipped("x"), *clipped("y")).where("x0 < x1 AND y0 < y1").distinct())
+    pieces = _distinct_pieces(boxes, by).where("x0 < x1 AND y0 < y1")
     edges = pieces.select(*cell, F.explode(F.array("x0", "x1")).alias("a")).distinct()
     slabs = edges.withColumn("b", F.lead("a").over(Window.partitionBy(*cell).orderBy("a"))).where("b IS NOT NULL")
     ranges = pieces.join(slabs, cell).where("x0 <= a AND x1 >= b")
@@ -40,6 +28,23 @@ def covered_area(boxes: DataFrame, by: Sequence[str]) -> DataFrame:
             .groupBy(*by).agg(F.sum("area").alias("area_px")))
 
 
+def _distinct_pieces(boxes: DataFrame, by: Sequence[str]) -> DataFrame:
+    return box_pieces(boxes).select(*by, "cx", "cy", "x0", "y0", "x1", "y1").distinct()
+
+
+def covered_points(boxes: DataFrame, points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``by`` and ``n_points``: the points of a case in at least one of a group's boxes, borders included.
+
+    Each point lies in one grid cell and meets only the boxes' pieces there.
+    """
+    x, y = F.col("xmin"), F.col("ymin")
+    placed = points.select("case_id", "line_id", x.alias("x"), y.alias("y"),
+                           F.floor(x / CELL).alias("cx"), F.floor(y / CELL).alias("cy"))
+    met = _distinct_pieces(boxes, by).join(placed, ["case_id", "cx", "cy"]).where(
+        "x0 <= x AND x <= x1 AND y0 <= y AND y <= y1")
+    return met.select(*by, "line_id").distinct().groupBy(*by).agg(F.count("*").alias("n_points"))
+
+
 def density_by_label(rois: DataFrame, images: DataFrame, points: DataFrame) -> DataFrame:
     """Points per square millimetre in the regions of each case and label.
 
@@ -55,10 +60,8 @@ def density_by_label(rois: DataFrame, images: DataFrame, points: DataFrame) -> D
                        F.least("xmax", F.col("width").cast("double")).alias("xmax"),
                        F.least("ymax", F.col("height").cast("double")).alias("ymax")))
     on_slide = regions.where("xmin <= xmax AND ymin <= ymax").drop("mpp").distinct()
-    inside = (candidate_pairs(on_slide, points.select("case_id", "line_id", "xmin", "ymin", "xmax", "ymax"))
-              .select(F.col("l_case_id").alias("case_id"), F.col("l_label").alias("label"), "r_line_id").distinct()
-              .groupBy("case_id", "label").agg(F.count("*").alias("n_nuclei")))
     keys = ["case_id", "label"]
+    inside = covered_points(on_slide, points, keys).withColumnRenamed("n_points", "n_nuclei")
     area_mm2 = F.col("area_px") * F.col("mpp") * F.col("mpp") / 1_000_000
     return (regions.groupBy(*keys).agg(F.max("mpp").alias("mpp"))
             .join(covered_area(on_slide, keys), keys, "left").join(inside, keys, "left")

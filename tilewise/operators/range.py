@@ -11,6 +11,18 @@ from tilewise.operators.join import predicate_column, relate_pairs, spatial_join
 WINDOW_PREDICATES = ("intersects", "within", "contains", "touches", "overlaps", "disjoint",
                      "crosses", "equals")
 
+CELL = 512.0  # pixels; boxes are cut at this grid, so that a crowded slide is shared out
+
+
+def box_pieces(boxes: DataFrame) -> DataFrame:
+    """``boxes`` cut at the grid: cell ``cx``, ``cy`` and the closed piece ``x0``, ``y0``, ``x1``, ``y1`` in it."""
+    out = boxes
+    for axis in ("x", "y"):
+        low, high, cell = F.col(f"{axis}min"), F.col(f"{axis}max"), F.col(f"c{axis}")
+        out = out.withColumn(f"c{axis}", F.explode(F.sequence(F.floor(low / CELL), F.floor(high / CELL)))).withColumns(
+            {f"{axis}0": F.greatest(low, cell * CELL), f"{axis}1": F.least(high, (cell + 1) * CELL)})
+    return out
+
 
 def box_geometry(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
     """A closed axis-aligned box as a ``geom`` struct.
