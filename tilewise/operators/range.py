@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewise.functions.columns import GEOM
-from tilewise.operators.join import predicate_column, relate_pairs, spatial_join
+from tilewise.operators.join import candidate_pairs, predicate_column, relate_pairs, trim
 
 WINDOW_PREDICATES = ("intersects", "within", "contains", "touches", "overlaps", "disjoint",
                      "crosses", "equals")
@@ -83,10 +83,29 @@ def usable_rois(rois: DataFrame) -> DataFrame:
 
 
 def objects_in_rois(rois: DataFrame, objects: DataFrame) -> DataFrame:
-    """Pairs (roi_id, line_id) of usable rois and objects of the same case that meet."""
-    r = usable_rois(rois).select(
-        "case_id", F.col("roi_id").alias("line_id"), F.lit(None).cast("string").alias("id"),
-        "geom", "xmin", "ymin", "xmax", "ymax")
-    pairs = spatial_join(r, objects, "intersects", keep=("line_id",))
-    return pairs.select(F.col("left_line_id").alias("roi_id"), "case_id",
-                        F.col("right_line_id").alias("line_id"))
+    """Pairs (roi_id, line_id) of usable rois and objects of the same case that meet.
+
+    Rois are searched piece by piece, since one is far larger than most objects.  A pair
+    counts in the piece that holds the lower-left corner of their overlap.  Only
+    objects that reach beyond the roi need the exact test.
+    """
+    env = ["xmin", "ymin", "xmax", "ymax"]
+    pieces = box_pieces(usable_rois(rois)).select(
+        "case_id", "roi_id", "cx", "cy", *[F.col(c).alias(f"roi_{c}") for c in env],
+        *[F.col(c).alias(e) for c, e in zip(("x0", "y0", "x1", "y1"), env)])
+    # a large outline carries its edge table instead of its geometry
+    shapes = objects.select("case_id", "line_id", *env, "area", "edges", "edge_reach",
+                            F.when(F.col("edges").isNull(), F.col("geom")).alias("geom"))
+    near = candidate_pairs(pieces, shapes).where(
+        (F.floor(F.greatest("l_roi_xmin", "r_xmin") / CELL) == F.col("l_cx"))
+        & (F.floor(F.greatest("l_roi_ymin", "r_ymin") / CELL) == F.col("l_cy")))
+    inside = ((F.col("l_roi_xmin") <= F.col("r_xmin")) & (F.col("r_xmax") <= F.col("l_roi_xmax"))
+              & (F.col("l_roi_ymin") <= F.col("r_ymin")) & (F.col("r_ymax") <= F.col("l_roi_ymax")))
+    cut = trim(F.lit("POLYGON"), F.col("r_edges"), F.col("r_edge_reach"), F.col("l_roi_xmin"), F.col("l_roi_xmax"))
+    shape = F.when(F.col("r_edges").isNull(), F.col("r_geom")).otherwise(cut.cast(GEOM))
+    pairs = near.select(
+        F.col("l_roi_id").alias("roi_id"), F.col("l_case_id").alias("case_id"), F.col("r_line_id").alias("line_id"),
+        F.when(~inside, box_geometry(*[F.col(f"l_roi_{c}") for c in env])).alias("l_geom"),
+        F.when(~inside, shape).alias("r_geom"), F.lit(None).cast("double").alias("l_area"), "r_area",
+        F.when(inside, F.lit(2)).alias("_inner_dim"))
+    return relate_pairs(pairs).where(predicate_column("intersects")).select("roi_id", "case_id", "line_id")
