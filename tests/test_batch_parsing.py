@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from tilewise.functions import wkt
+from tilewise.functions.geometry import relate
 
 
 def test_ring_checks_need_little_memory():
@@ -36,3 +37,15 @@ def test_plain_shapes_are_read_like_any_other():
         run = slice(ends[i] - count[i], ends[i])
         assert (codes[i], xs[run].tolist(), ys[run].tolist()) == (code, px.tolist(), py.tolist())
     assert not len(wkt.plain_shapes(pa.array([None], pa.string()))[0])
+
+
+def test_pair_tests_need_little_memory():
+    turns = np.linspace(0, 2 * np.pi, 91)
+    turns[-1] = 0
+    one = pa.array([{"kind": "POLYGON", "xs": np.cos(turns), "ys": np.sin(turns), "rlen": [91], "rcode": [wkt.SHELL]}] * 300)
+    tracemalloc.start()
+    facts = relate(one, one)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert facts["intersects"].all() and np.allclose(facts["area_i"], facts["area_a"])
+    assert peak < 40e6
