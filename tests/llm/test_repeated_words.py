@@ -35,3 +35,14 @@ def test_passages_just_over_the_minimum_are_cut_everywhere(spark):
     assert [re.findall(r"[^\x20\x09-\x0D]+", rows[i] or "") for i in range(len(texts))] == without_repeated_words(texts, 50)
     unchanged = [i for i, t in enumerate(texts) if rows[i] == t]
     assert {0, 1, 2} <= set(unchanged) and len(unchanged) > 10
+
+
+def test_only_digests_are_grouped(spark, monkeypatch):
+    """The bytes around an anchor must not travel with every interval that is compared."""
+    grouped, rank = [], repeats._rank
+    monkeypatch.setattr(repeats, "_rank", lambda spots, *rest: grouped.append(spots.dtypes) or rank(spots, *rest))
+    rng = random.Random(8)
+    passage, *others = ("".join(rng.choices("abcdefgh ", k=n)) for n in (700, 300, 400, 500))
+    docs = spark.createDataFrame([(i, o + passage + o[::-1]) for i, o in enumerate(others)], "doc_id long, text string")
+    assert [len(r.removed) for r in repeats.remove_repeats(docs).collect()] == [1, 1, 1]
+    assert grouped and not [t for spots in grouped for _, t in spots if t in ("binary", "string")]
