@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import time
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from helpers import box, objects
 from tilewise.functions.wkb import check_wkb, to_wkb
 from tilewise.functions.wkt import check_geometry
 from tilewise.plans import batch, jobs
-from tilewise.sources import text
+from tilewise.sources import documents, text
 from tilewise.sources import wkb as wkbsrc
 from tilewise.streaming import documents as docstream
 
@@ -186,3 +187,21 @@ def test_collections_keep_the_parts_of_their_members(spark):
     read = wkbsrc.parse_wkb_column(objs.select("line_id", "wkb")).collect()
     assert {r.kind for r in [*objs.collect(), *read]} == {"GEOMETRYCOLLECTION"}
     assert {r.line_id: r.geom.kind for r in read} == {i: parse_wkt(text)[0] for i, text in enumerate(texts)}
+
+
+def test_long_outlines_are_read_once_when_rejects_are_filtered(spark):
+    """Time grows with the points of an outline, not with their square."""
+    points = 20_000
+    spots = " ".join(f"{(i + 1) / (2 * points)} {(i * i % 997 + 1) / 1000}" for i in range(points))
+    texts = [("long", spots), ("odd", "0.1 0.2 0.3"), ("closed", "0 0, 1 0, 1 1, 0 0")]
+    docs = spark.createDataFrame(texts, "doc_id string, t string").selectExpr(
+        "doc_id", "timestamp'2020-01-01' loaded_at", "timestamp'2020-01-01' created_at",
+        "named_struct('analysis_execution_id', 'run', 'image', named_struct('case_id', 'c')) provenance",
+        "named_struct('coordinates', array(array(t))) geometry")
+    images = spark.sql("select 'c' case_id, 1000 width, 2000 height")
+    start = time.monotonic()
+    found = {r.id: r for r in documents.as_objects(documents.import_documents(docs, images)).collect()}
+    assert time.monotonic() - start < 40
+    assert set(found) == {"long", "closed"}
+    assert [list(found["closed"].geom[k]) for k in (1, 2)] == [[0, 1000, 1000, 0], [0, 0, 2000, 0]]
+    assert len(found["long"].geom[1]) == points + 1 and found["long"].ymax == 1994

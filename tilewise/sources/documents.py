@@ -9,6 +9,7 @@ per document.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,37 @@ def _values(text: Column) -> Column:
     return F.split(trimmed, r"[\s,]+")
 
 
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body names it.
+
+    A filter on a computed column repeats the column's expression wherever it is
+    named, also inside loops over arrays, where it would run for every element.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _ring(nums: Column) -> Column:
+    """``xs`` and ``ys`` in pixels with the first point repeated at the end; null unless all are pairs of numbers."""
+    n = F.size(nums)
+    parsable = nums.isNotNull() & (n % 2 == 0) & (n >= 2) & ~F.exists(nums, lambda v: v.isNull() | F.isnan(v))
+    xs = F.transform(F.filter(nums, lambda _, i: i % 2 == 0), lambda v: v * F.col("width"))
+    ys = F.transform(F.filter(nums, lambda _, i: i % 2 == 1), lambda v: v * F.col("height"))
+
+    def closed(ring: Column) -> Column:
+        xs, ys = ring["xs"], ring["ys"]
+        is_open = (F.element_at(xs, 1) != F.element_at(xs, -1)) | (F.element_at(ys, 1) != F.element_at(ys, -1))
+        return F.when(is_open, F.struct(F.concat(xs, F.array(F.element_at(xs, 1))).alias("xs"),
+                                        F.concat(ys, F.array(F.element_at(ys, 1))).alias("ys"))).otherwise(ring)
+
+    return F.when(parsable, _once(F.struct(xs.alias("xs"), ys.alias("ys")), closed))
+
+
+def _three_differ(points: Column) -> Column:
+    """Whether an array holds at least three distinct values."""
+    return _once(F.filter(points, lambda p: p != F.element_at(points, 1)),
+                 lambda rest: F.exists(rest, lambda p: p != F.element_at(rest, 1)))
+
+
 def import_documents(docs: DataFrame, images: DataFrame, execution_id: str | None = None,
                      case_id: str | None = None) -> DataFrame:
     """Pixel polygons of the chosen documents, with a reject reason per document.
@@ -66,27 +98,17 @@ def import_documents(docs: DataFrame, images: DataFrame, execution_id: str | Non
                  F.element_at(F.element_at(F.col("geometry.coordinates"), 1), 1).alias("text"))
     d = d.join(sizes, "case_id", "left")
     raw = F.when(F.regexp_replace(F.col("text"), r"[\s,]", "") != "", _values(F.col("text")))
-    nums = F.transform(raw, lambda v: v.try_cast("double"))
-    d = d.select("*", raw.alias("_raw"), nums.alias("_nums"))
-    n = F.size("_nums")
-    bad_num = F.exists("_nums", lambda v: v.isNull() | F.isnan(v))
-    npts = (n / 2).cast("int")
-    xs = F.transform(F.sequence(F.lit(0), npts - 1), lambda i: F.element_at("_nums", 2 * i + 1) * F.col("width"))
-    ys = F.transform(F.sequence(F.lit(0), npts - 1), lambda i: F.element_at("_nums", 2 * i + 2) * F.col("height"))
-    parsable = F.col("_raw").isNotNull() & (n % 2 == 0) & (n >= 2) & ~bad_num
-    d = d.select("*", F.when(parsable, xs).alias("_xs0"), F.when(parsable, ys).alias("_ys0"))
-    open_ring = ((F.element_at("_xs0", 1) != F.element_at("_xs0", -1))
-                 | (F.element_at("_ys0", 1) != F.element_at("_ys0", -1)))
-    xs_c = F.when(open_ring, F.concat("_xs0", F.array(F.element_at("_xs0", 1)))).otherwise(F.col("_xs0"))
-    ys_c = F.when(open_ring, F.concat("_ys0", F.array(F.element_at("_ys0", 1)))).otherwise(F.col("_ys0"))
-    d = d.select("*", xs_c.alias("_xs"), ys_c.alias("_ys"))
-    distinct = F.size(F.array_distinct(F.arrays_zip("_xs", "_ys")))
-    reason = (F.when(F.col("text").isNull() | (F.regexp_replace(F.col("text"), r"\s", "") == ""),
-                     F.lit("missing_geometry"))
-              .when(F.col("case_id").isNull() | F.col("width").isNull(), F.lit("no_image"))
-              .when(~parsable, F.lit("unparsable"))
-              .when(distinct < 3, F.lit("invalid")))
-    d = d.select("*", reason.alias("reject_reason"))
+    d = d.select("*", _once(F.transform(raw, lambda v: v.try_cast("double")), _ring).alias("_ring"))
+
+    def reason(ring: Column) -> Column:
+        return (F.when(F.col("text").isNull() | (F.regexp_replace(F.col("text"), r"\s", "") == ""),
+                       F.lit("missing_geometry"))
+                .when(F.col("case_id").isNull() | F.col("width").isNull(), F.lit("no_image"))
+                .when(ring.isNull(), F.lit("unparsable"))
+                .when(~_once(F.arrays_zip(ring["xs"], ring["ys"]), _three_differ), F.lit("invalid")))
+
+    d = d.select("*", F.col("_ring.xs").alias("_xs"), F.col("_ring.ys").alias("_ys"),
+                 _once(F.col("_ring"), reason).alias("reject_reason"))
     ok = F.col("reject_reason").isNull()
     geom = F.struct(F.lit("POLYGON").alias("kind"), F.col("_xs").alias("xs"), F.col("_ys").alias("ys"),
                     F.array(F.size("_xs")).alias("rlen"), F.array(F.lit(2)).alias("rcode")).cast(GEOM)
