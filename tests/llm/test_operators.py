@@ -341,6 +341,15 @@ def test_factorisation_machine_uses_the_identity():
     assert machine.score(places, values) == pytest.approx(1 / (1 + np.exp(-linear - pairs)), abs=1e-4)
 
 
+def test_repeated_words_count_as_features():
+    for text, follow, longest in (("", 0, 0), ("a", 0, 1), ("a b a", 0, 1), ("a a b b b a", 3, 3), ("b a A a a", 1, 2)):
+        places, values = quality.features(text)
+        found = dict(zip(places.tolist(), values.tolist()))
+        count = max(1, len(text.split()))
+        assert found[quality.BUCKETS + 9] == pytest.approx(follow / count)
+        assert found[quality.BUCKETS + 10] == pytest.approx(longest / count)
+
+
 @pytest.mark.parametrize("job, label, least", [(quality.document_quality, "quality", 0.97),
                                                (toxicity.document_toxicity, "toxic", 0.95)])
 def test_classifiers_on_held_out_documents(spark, data_dir, job, label, least):

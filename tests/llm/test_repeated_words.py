@@ -46,3 +46,16 @@ def test_only_digests_are_grouped(spark, monkeypatch):
     docs = spark.createDataFrame([(i, o + passage + o[::-1]) for i, o in enumerate(others)], "doc_id long, text string")
     assert [len(r.removed) for r in repeats.remove_repeats(docs).collect()] == [1, 1, 1]
     assert grouped and not [t for spots in grouped for _, t in spots if t in ("binary", "string")]
+
+
+def test_all_words_of_a_text_are_coded_at_once():
+    rng = random.Random(9)
+    words = ["a", "b", "ab", "ba", "abba", "baab", "é", "\x1c", "a\x00", "x" * 4096, "x" * 4097, "x" * 9000,
+             *(f"{rng.randrange(10**9):x}" for _ in range(2000))]
+    text = "".join(rng.choice([" ", "\n", "\t\r", " \x0b\x0c "]) + w for w in words * 2).encode()
+    codes = repeats.word_codes(text)
+    size = repeats.CODE_CHARS
+    found = [codes[i:i + size] for i in range(0, len(codes), size)]
+    assert found[:len(words)] == found[len(words):] and len(set(found)) == len(set(words))
+    assert [repeats.word_codes(w.encode()) for w in words[:12]] == found[:12]
+    assert repeats.word_codes(b"") == repeats.word_codes(b" \n ") == ""

@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import islice
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -44,16 +45,18 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """(places, values) of the non-zero features of ``text``."""
     data = (text or "").encode("utf-8", "surrogatepass")
     words = data.split()
-    distinct = {zlib.crc32(w) % BUCKETS for w in {w.lower() for w in words}}
+    distinct = {zlib.crc32(w) % BUCKETS for w in set(data.lower().split())}
     lines = data.split(b"\n")
     count, size = max(1, len(words)), max(1, len(data))
     kinds = np.bincount(_KINDS[np.frombuffer(data, np.uint8)], minlength=6) / size
     letters = kinds[1] + kinds[2] + kinds[5]
+    same = np.fromiter(map(eq, words, islice(words, 1, None)), bool, max(0, len(words) - 1))
+    # a run of one word ends where the next word differs
+    longest = int(np.diff(np.concatenate(([-1], np.flatnonzero(~same), [len(words) - 1]))).max())
     statistics = [
         *kinds, kinds[2] / letters if letters else 0.0,
         len(set(words)) / count, len(set(lines)) / len(lines),
-        sum(a == b for a, b in zip(words, words[1:])) / count,
-        max((sum(1 for _ in run) for _, run in groupby(words)), default=0) / count,
+        int(same.sum()) / count, longest / count,
         min(1.0, size / count / 20), min(1.0, count / len(lines) / 100),
         sum(not w.isalnum() and w.isascii() for w in words) / count,
     ]

@@ -20,7 +20,7 @@ zero and links like any other; repeated rows each keep a row; a null
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate, combinations
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -50,13 +50,16 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     if not words:
         return 0
     joined = b" ".join(words)
-    ends = list(accumulate((len(w) + 1 for w in words)))
-    starts = [0, *ends]
-    digest = xxhash.xxh64_intdigest
-    hashes = [digest(joined[s:e - 1], SEED) for s, e in zip(starts, ends[shingle_words - 1:] or ends[-1:])]
-    bits = np.unpackbits(np.array(hashes, dtype="<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    majority = bits.sum(axis=0, dtype=np.int64) * 2 > len(hashes)
-    return int(np.packbits(majority, bitorder="little").view("<u8")[0])
+    gaps = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
+    ends = [*gaps.tolist(), len(joined)]
+    starts = [0, *(gaps + 1).tolist()]
+    digest = xxhash.xxh64_digest
+    hashes = b"".join([digest(joined[s:e], SEED) for s, e in zip(starts, ends[shingle_words - 1:] or ends[-1:])])
+    count = len(hashes) // 8
+    # eight bits are counted at a time, in the bytes of one number, for 255 hashes at most
+    bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).view(np.uint64).reshape(count, 8)
+    ones = np.add.reduceat(bits, np.arange(0, count, 255), axis=0).view(np.uint8).reshape(-1, 64)
+    return int(np.packbits(ones.sum(axis=0, dtype=np.int64) * 2 > count).view(">u8")[0])
 
 
 def with_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text",
